@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strataframe.functions.columns import double_sql
+from strataframe.functions.columns import double_sql, quoted, text_sql
 
 
 @dataclass(frozen=True)
@@ -31,23 +31,25 @@ class Bins:
         """Bins labelled by their own edges, such as `(1920, 1930]`."""
         return cls(tuple(edges), tuple(f"({low}, {high}]" for low, high in pairwise(edges)))
 
-    def label(self, value: Column) -> Column:
-        """The label of the value's bin."""
-        return self._choose(value, self.labels).cast("string")
+    def label(self, name: str) -> Column:
+        """The label of the bin that the named column's value falls in."""
+        return self._choose(name, map(text_sql, self.labels), "string")
 
-    def number(self, value: Column) -> Column:
-        """The position of the value's bin, counted from 1."""
-        return self._choose(value, range(1, len(self.edges))).cast("int")
+    def number(self, name: str) -> Column:
+        """The position of that bin, counted from 1."""
+        return self._choose(name, map(str, range(1, len(self.edges))), "int")
 
-    def upper_edge(self, value: Column) -> Column:
+    def upper_edge(self, name: str) -> Column:
         """The value rounded up to the next edge."""
-        return self._choose(value, self.edges[1:])
-
-    def _choose(self, value: Column, outcomes: Iterable) -> Column:
-        chosen = F.when(value.isNull(), None)
-        for (low, high), outcome in zip(pairwise(self.edges), outcomes):
-            chosen = chosen.when((value > low) & (value <= high), outcome)
-        return chosen
+        return self._choose(name, map(double_sql, self.edges[1:]), "double")
+
+    def _choose(self, name: str, outcomes: Iterable[str], dtype: str) -> Column:
+        value = quoted(name)
+        cases = "".join(
+            f" when {value} > {double_sql(low)} and {value} <= {double_sql(high)} then {outcome}"
+            for (low, high), outcome in zip(pairwise(self.edges), outcomes)
+        )
+        return F.expr(f"case when {value} is null then {dtype}(null){cases} end")
 
 
 def equal_width_edges(lowest: float, highest: float, bins: int) -> list[float]:

@@ -6,12 +6,14 @@ building them call by call takes longer than running them on a small table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
+NAN_SQL = "double('NaN')"
+
 
 def quoted(name: str) -> str:
     """SQL text for a column whose name may hold dots, spaces or backticks."""
@@ -28,6 +30,22 @@ def all_quoted(names: Iterable[str]) -> list[str]:
     return [quoted(name) for name in names]
 
 
+def named(expressions: Mapping[str, str]) -> list[Column]:
+    """One column per name and its SQL text, ready for `agg` or `select`."""
+    return [F.expr(f"{sql} as {quoted(name)}") for name, sql in expressions.items()]
+
+
+def partition_sql(names: Iterable[str]) -> str:
+    """SQL text that partitions a window by the named columns, if there are any."""
+    keys = ", ".join(all_quoted(names))
+    return f"partition by {keys}" if keys else ""
+
+
+def array_sql(items: Iterable[str]) -> str:
+    """SQL text for an array of SQL expressions."""
+    return f"array({', '.join(items)})"
+
+
 def text_sql(text: str) -> str:
     """SQL text for a string constant."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

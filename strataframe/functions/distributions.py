@@ -1,46 +1,31 @@
-"""Probability distributions as column expressions."""
+"""Probability distributions as SQL text."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Probabilities and densities below this are reported as zero.
 NEGLIGIBLE = 1e-12
 
 # Past this many degrees of freedom the t distribution changes by less than the precision that
 # df / (df + t²) loses by lying so close to one.
-_MOST_DEGREES_OF_FREEDOM = 1e8
+_MOST_DEGREES_OF_FREEDOM = 100_000_000
 
-# Apache Commons Math is part of every Spark distribution.
-_BETA_FUNCTIONS = "org.apache.commons.math3.special.Beta"
+# The regularised incomplete beta function of Apache Commons Math, which ships with Spark.
+_BETA = "double(java_method('org.apache.commons.math3.special.Beta', 'regularizedBeta', {}))"
 
 
-def two_sided_p(t: Column, df: Column) -> Column:
+def two_sided_p_sql(t: str, df: str) -> str:
     """The chance of a Student t at least as far from zero as `t`; null if either input is null.
 
     This is also the upper tail of F(1, df) at t².
     """
-    freedom = F.least(df.cast("double"), F.lit(_MOST_DEGREES_OF_FREEDOM))
-    squared, half = t * t, F.lit(0.5)
+    freedom = f"least(double({df}), {_MOST_DEGREES_OF_FREEDOM})"
+    squared = f"pow({t}, 2)"
     # Each form keeps its argument away from one on its own side of |t| = 1.
-    near_centre = 1 - _incomplete_beta(squared / (freedom + squared), half, freedom / 2)
-    in_tails = _incomplete_beta(freedom / (freedom + squared), freedom / 2, half)
-    return F.when(df > 0, F.when(squared < 1, near_centre).when(squared >= 1, in_tails))
-
-
-def _incomplete_beta(x: Column, a: Column, b: Column) -> Column:
-    return F.java_method(F.lit(_BETA_FUNCTIONS), F.lit("regularizedBeta"), x, a, b).cast("double")
-
-
-def normal_density(x: Column, mean: Column, deviation: Column) -> Column:
-    """The density of a normal distribution at `x`."""
-    z = (x - mean) / deviation
-    return F.exp(-0.5 * z * z) / (deviation * math.sqrt(2 * math.pi))
+    near_centre = "1 - " + _BETA.format(f"{squared} / ({freedom} + {squared}), 0.5D, {freedom} / 2")
+    in_tails = _BETA.format(f"{freedom} / ({freedom} + {squared}), {freedom} / 2, 0.5D")
+    return f"if({df} > 0 and {t} is not null, if({squared} < 1, {near_centre}, {in_tails}), null)"
 
 
-def zero_if_negligible(value: Column) -> Column:
+def zero_if_negligible_sql(value: str) -> str:
     """Zero in place of a probability or density that is too small to mean anything."""
-    return F.when(value < NEGLIGIBLE, 0.0).otherwise(value)
+    return f"if({value} < {NEGLIGIBLE}, 0D, {value})"

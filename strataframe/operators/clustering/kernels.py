@@ -70,7 +70,8 @@ def starting_centres(
     if is_new.sum() <= k:
         return points[:, is_new].T
     random = np.random.default_rng([seed, k])
-    runs = [_settle(points, weights, _spread_out(points, weights, k, random)) for _ in range(restarts)]
+    starts = [_spread_out(points, weights, k, random) for _ in range(restarts)]
+    runs = [_settle(points, weights, centres) for centres in starts]
     return in_ascending_order(min(runs, key=lambda run: run[1])[0])
 
 

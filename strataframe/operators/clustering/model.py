@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataframe.functions.columns import double_sql, quoted
+from strataframe.functions.columns import NAN_SQL, array_sql, double_sql, quoted
 from strataframe.operators.scaling import Scaler
 from strataframe.workspace import literal_table
 
@@ -47,19 +47,22 @@ class SegmentModel:
 
         Ties go to the lower number. Both are null if the row lacks a feature or fails `where`.
         """
-        axes = {f"_axis_{i}": self.scaler.scaled(name) for i, name in enumerate(self.scaler.axes)}
+        # Carrying a missing feature as NaN spares the generated code a null test for every term.
+        axes = {
+            f"_axis_{i}": F.expr(f"coalesce({self.scaler.scaled_sql(name)}, {NAN_SQL})")
+            for i, name in enumerate(self.scaler.features)
+        }
         each = [squared_distance_sql(list(axes), list(map(double_sql, c))) for c in self.centres]
-        distances = F.expr(f"array({', '.join(each) or double_sql(None)})")
-        if where is not None:
-            distances = F.when(where, distances)
-        results = {cluster: F.expr("int(array_position(_distances, array_min(_distances)) - 1)")}
+        nearest = F.expr("nanvl(array_min(_distances), null)")
+        results = {cluster: F.expr("int(array_position(_distances, _nearest) - 1)")}
         if distance:
-            results[distance] = F.array_min("_distances")
+            results[distance] = F.col("_nearest")
         return (
             table.withColumns(axes)
-            .withColumn("_distances", distances)
+            .withColumn("_distances", F.expr(array_sql(each or [NAN_SQL])))
+            .withColumn("_nearest", nearest if where is None else F.when(where, nearest))
             .withColumns(results)
-            .drop("_distances", *axes)
+            .drop("_distances", "_nearest", *axes)
         )
 
     def centre_table(self, spark: SparkSession, prefix: str = "") -> DataFrame:
@@ -70,13 +73,11 @@ class SegmentModel:
 
     def centre_columns(self, cluster: str, pattern: str) -> dict[str, Column]:
         """The centre of the cluster in a column, one feature each, named like `centre_{}`."""
-        return {
-            pattern.format(name): F.expr(
-                f"double(get(array({', '.join(double_sql(c[axis]) for c in self.centres)}), "
-                f"{quoted(cluster)}))"
-            )
-            for axis, name in enumerate(self.scaler.features)
-        }
+        columns = {}
+        for axis, name in enumerate(self.scaler.features):
+            choices = array_sql(double_sql(centre[axis]) for centre in self.centres)
+            columns[pattern.format(name)] = F.expr(f"double(get({choices}, {quoted(cluster)}))")
+        return columns
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """Scaling and centres together, one row per feature, for saving like any other table."""

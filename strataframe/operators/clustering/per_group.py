@@ -91,7 +91,8 @@ def _starting_models(
 
     def start(rows: pa.Table) -> pa.Table:
         coordinates = np.array([rows[axis].to_numpy() for axis in axes])
-        centres = kernels.starting_centres(coordinates, rows["weight"].to_numpy(), k, restarts, seed)
+        weights = rows["weight"].to_numpy()
+        centres = kernels.starting_centres(coordinates, weights, k, restarts, seed)
         return rows.select(labels).slice(0, 1).append_column("_centres", [[centres.ravel()]])
 
     centres_field = StructField("_centres", ArrayType(DoubleType()))

@@ -7,11 +7,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataframe.functions.columns import all_quoted, column, double_sql
+from strataframe.operators.array_sums import sum_over_batches
 from strataframe.operators.clustering import kernels
 from strataframe.operators.clustering.model import squared_distance_sql
 from strataframe.operators.scaling import Scaler
@@ -23,9 +23,6 @@ SAMPLE_POINTS = 2000
 # Fewer points than this are not worth a task of their own.
 _POINTS_PER_TASK = 20_000
 
-# Tallies of more tasks than this are added up by Spark before they are fetched.
-_MOST_TALLIES_TO_FETCH = 200
-
 
 def weighted_points(
     table: DataFrame, scaler: Scaler, seed: int, by: Sequence[str] = (), weight: str | None = None
@@ -76,7 +73,7 @@ class PointCloud:
         self.rows = int(rows or 0)
         self.mean = np.array(mean, dtype=float)
         self._tasks = max(1, math.ceil(self.distinct / _POINTS_PER_TASK))
-        self._points = points.coalesce(self._tasks)
+        self._points = points
 
     def _distance_sql(self, centres: np.ndarray) -> str:
         each = [squared_distance_sql(self.axes, list(map(double_sql, c))) for c in centres]
@@ -84,8 +81,7 @@ class PointCloud:
 
     def total_inertia(self) -> float:
         """The summed squared distances of all rows to their mean."""
-        distance = self._distance_sql(self.mean[None])
-        return self._points.selectExpr(f"sum(weight * {distance})").first()[0]
+        return float(self.tally([(self.mean[None], None)])[0][0, kernels.INERTIA])
 
     def sample(self, guides: Sequence[tuple[np.ndarray, float]]) -> tuple[np.ndarray, np.ndarray]:
         """Points and weights of a bounded sample that favours points far from the guides.
@@ -103,22 +99,13 @@ class PointCloud:
     def tally(self, models: Sequence[tuple[np.ndarray, np.ndarray | None]]) -> list[np.ndarray]:
         """`kernels.tally` over all points for several (centres, earlier centres), in one pass."""
 
-        def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = None
-            for batch in batches:
-                *axes, weights = (values.to_numpy() for values in batch.columns)
-                points = np.array(axes)
-                counted = np.vstack([kernels.tally(points, weights, *model) for model in models])
-                sums = counted if sums is None else sums + counted
-            if sums is not None:
-                yield pa.record_batch({"slot": np.arange(sums.size), "amount": sums.ravel()})
-
-        partial = self._points.drop("luck").mapInArrow(tally_partition, "slot long, amount double")
-        if self._tasks > _MOST_TALLIES_TO_FETCH:
-            partial = partial.groupBy("slot").agg(F.sum("amount").alias("amount"))
-        slots, amounts = (values.to_numpy() for values in partial.toArrow().columns)
+        def tally_batch(batch: np.ndarray) -> np.ndarray:
+            return np.vstack([kernels.tally(batch[:-1], batch[-1], *model) for model in models])
+
         sizes = [len(centres) for centres, _ in models]
-        return np.split(np.bincount(slots, amounts).reshape(sum(sizes), -1), np.cumsum(sizes)[:-1])
+        shape = (sum(sizes), kernels.SUMS + len(self.axes))
+        sums = sum_over_batches(self._points.drop("luck"), tally_batch, shape, self._tasks)
+        return np.split(sums, np.cumsum(sizes)[:-1])
 
 
 @contextmanager

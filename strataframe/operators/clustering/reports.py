@@ -53,7 +53,8 @@ def cluster_summary(
 def points_with_centres(table: DataFrame, model: SegmentModel) -> DataFrame:
     """The complete rows with scaled features, their `cluster` and its `centre_<feature>`s."""
     assigned = model.assign(complete_rows(table, model.scaler.features))
-    return model.scaler.transform(assigned).withColumns(model.centre_columns("cluster", "centre_{}"))
+    centres = model.centre_columns("cluster", "centre_{}")
+    return model.scaler.transform(assigned).withColumns(centres)
 
 
 def cross_tabulate(table: DataFrame, models: Mapping[str, SegmentModel]) -> DataFrame:
@@ -69,7 +70,8 @@ def cross_tabulate(table: DataFrame, models: Mapping[str, SegmentModel]) -> Data
         product(*[range(len(model.centres)) for model in models.values()]),
         ", ".join(f"{label} int" for label in labels),
     )
-    report = with_absent_rows(table.groupBy(*labels).agg(F.count("*").alias("n")), combinations, ["n"])
+    counts = table.groupBy(*labels).agg(F.count("*").alias("n"))
+    report = with_absent_rows(counts, combinations, ["n"])
     for label, (name, model) in zip(labels, models.items()):
         report = report.withColumns(model.centre_columns(label, name + "_{}"))
     return report

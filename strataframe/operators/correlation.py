@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from strataframe.functions.arithmetic import clamp
 from strataframe.functions.columns import number, number_sql
+from strataframe.operators.reshape import per_pair
 from strataframe.operators.schema import require_columns
-from strataframe.workspace import literal_table
 
 
 def pearson_matrix(table: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def lines_against(table: DataFrame, features: Sequence[str], target: str) -> Dat
 
 
 def with_fitted_values(table: DataFrame, target: str, outputs: Mapping[str, str]) -> DataFrame:
-    """Add the target that each feature's own line predicts; `outputs` names a column per feature."""
+    """Add the target as each feature's own line predicts it; `outputs` names the new columns."""
     lines = lines_against(table, list(outputs), target).collect()
     fitted = {line.feature: number(line.feature) * line.slope + line.intercept for line in lines}
     return table.withColumns({name: fitted[feature] for feature, name in outputs.items()})
@@ -50,28 +50,10 @@ def with_fitted_values(table: DataFrame, target: str, outputs: Mapping[str, str]
 
 def _pair_figures(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Joint moments of each pair of columns, from one pass."""
-    if not pairs:
-        raise ValueError("Name at least two columns")
-    aliases = {name: f"_{i}" for i, name in enumerate(dict.fromkeys(sum(pairs, ())))}
-    require_columns(table, aliases)
-    numbers = table.selectExpr(*[f"{number_sql(name)} as {aliases[name]}" for name in aliases])
-    stacked = ", ".join(f"{i}, {aliases[a]}, {aliases[b]}" for i, (a, b) in enumerate(pairs))
-    figures = (
-        numbers.selectExpr(f"stack({len(pairs)}, {stacked}) as (pair, a, b)")
-        .where("a is not null and b is not null")
-        .groupBy("pair")
-        .agg(
-            F.count("*").alias("n"),
-            F.covar_pop("a", "b").alias("covariance"),
-            *[F.avg(side).alias(f"mean_{side}") for side in "ab"],
-            *[F.stddev_pop(side).alias(f"std_{side}") for side in "ab"],
-            *[(F.min(side) < F.max(side)).alias(f"{side}_varies") for side in "ab"],
-        )
-    )
-    return pair_names(table, pairs).join(figures, "pair", "left").fillna(0, ["n"])
-
-
-def pair_names(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """The two column names behind each `pair` number."""
-    rows = [(position, *pair) for position, pair in enumerate(pairs)]
-    return literal_table(table.sparkSession, rows, "pair int, column_a string, column_b string")
+    require_columns(table, [name for pair in pairs for name in pair])
+    figures = {"n": "count(a)", "covariance": "covar_pop(a, b)"}
+    for side in "ab":
+        figures[f"mean_{side}"] = f"avg({side})"
+        figures[f"std_{side}"] = f"stddev_pop({side})"
+        figures[f"{side}_varies"] = f"min({side}) < max({side})"
+    return per_pair(table, {(a, b): (number_sql(a), number_sql(b)) for a, b in pairs}, figures)

@@ -1,17 +1,28 @@
-"""Gaussian kernel density curves, with Scott's bandwidth."""
+"""Gaussian kernel density curves, with Scott's bandwidth.
+
+Evaluating every value at every point would multiply the rows by the number of points. Instead, the
+values are grouped into cells an eighth of a bandwidth wide, and each cell is reduced to a few power
+sums, from which its kernels can be evaluated anywhere (the fast Gauss transform of Greengard and
+Strain, 1991). For a value d and a point z bandwidths from the middle of the value's cell,
+
+    exp(-(z - d)² / 2) = exp(-z² / 2) * sum over k of z^k / k! * d^k * exp(-d² / 2).
+
+So the values are read twice and only their sums are shuffled.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strataframe.functions.columns import all_quoted, number
-from strataframe.functions.distributions import normal_density, zero_if_negligible
+from strataframe.functions.columns import all_quoted, double_sql, named, number
+from strataframe.functions.distributions import zero_if_negligible_sql
 from strataframe.operators.grouped import moments
 from strataframe.operators.joins import look_up
-from strataframe.workspace import snapshot
+from strataframe.workspace import settle
 
 CURVE_POINTS = 200
 
@@ -21,8 +32,11 @@ _MARGIN = 3
 # Further than this many bandwidths away, a value adds less than 1e-31 of its peak.
 _REACH = 12
 
-# An estimated curve merges values that lie within this fraction of a bandwidth.
-_CELLS_PER_BANDWIDTH = 64
+_CELLS_PER_BANDWIDTH = 8
+
+# Within reach |z * d| is at most 0.75, so these many terms leave every kernel with a relative
+# error under 1e-12, which is that of summing doubles, and under 0.5%.
+_EXACT_TERMS, _ROUGH_TERMS = 14, 5
 
 
 def density_curves(
@@ -31,48 +45,30 @@ def density_curves(
     """One curve of the non-null column `value` per group, each normalised on its own.
 
     A row holds the group, the `point` number, the curve's `n`, `mean` and `bandwidth`, and the
-    `density` at `x`. A group without two different values has no curve.
-
-    Equal values are merged first, and each is paired only with the points within its reach, which
-    are fewer the larger the group is. With `exact=False` close values are merged too, at their
-    mean, so that little is shuffled; this changes a curve by far less than 1% of its height.
+    `density` at `x`. A group without two different values has no curve. With `exact=False` fewer
+    sums are kept, and every density is within 0.5% of its own value.
     """
     if not by or points < 2:
         raise ValueError("Curves need at least one grouping column and two points")
-    group = all_quoted(by)
-    curves = snapshot(_curve_layouts(values, by, points))
+    group, terms = all_quoted(by), _EXACT_TERMS if exact else _ROUGH_TERMS
+    curves = settle(_curve_layouts(values, by, points))
 
     def on_curve(table: DataFrame) -> DataFrame:
         return look_up(table, curves, by, "inner", match_nulls=True)
 
-    weight = F.count("*").alias("weight")
-    if exact:
-        masses = values.groupBy(*group, "value").agg(weight)
-    else:
-        cell = F.expr(f"floor((value - start) / bandwidth * {_CELLS_PER_BANDWIDTH}) as _cell")
-        masses = on_curve(values).groupBy(*group, cell).agg(F.avg("value").alias("value"), weight)
-
-    x = F.expr("start + point * step")
-    share = normal_density(x, F.col("value"), F.col("bandwidth")) * F.expr("weight / n")
-    shares = (
-        on_curve(masses)
-        .selectExpr(
-            "*",
-            f"greatest(ceil((value - start - {_REACH} * bandwidth) / step), 0) as _first",
-            f"least(floor((value - start + {_REACH} * bandwidth) / step), {points - 1}) as _last",
-        )
-        .where("_first <= _last")
-        .withColumn("point", F.expr("explode(sequence(int(_first), int(_last)))"))
-        .select(*group, "point", share.alias("share"))
-    )
-    floor = curves.selectExpr(*group, f"explode(sequence(0, {points - 1})) as point", "0D as share")
-    heights = (
-        shares.union(floor)
-        .groupBy(*group, "point")
-        .agg(zero_if_negligible(F.sum("share")).alias("density"))
-    )
-    return on_curve(heights).select(
-        *group, "point", "n", "mean", "bandwidth", x.alias("x"), "density"
+    cells = on_curve(_power_sums(on_curve(values), by, terms))
+    kernels = _kernel_sums(cells, points, terms).selectExpr(*group, "point", "kernels")
+    zeros = curves.selectExpr(*group, f"explode(sequence(0, {points - 1})) as point", "0D")
+    heights = kernels.union(zeros).groupBy(*group, "point").agg(F.expr("sum(kernels) as kernels"))
+    density = f"kernels / (n * bandwidth * {double_sql(math.sqrt(2 * math.pi))})"
+    return on_curve(heights).selectExpr(
+        *group,
+        "point",
+        "n",
+        "mean",
+        "bandwidth",
+        "start + point * step as x",
+        f"{zero_if_negligible_sql(density)} as density",
     )
 
 
@@ -92,6 +88,37 @@ def _curve_layouts(values: DataFrame, by: Sequence[str], points: int) -> DataFra
     )
 
 
+def _power_sums(values: DataFrame, by: Sequence[str], terms: int) -> DataFrame:
+    """Per cell: its `_middle`, in bandwidths from the curve's start, and the sums `_sum<k>`."""
+    middle = f"(floor(_place * {_CELLS_PER_BANDWIDTH}) + 0.5D) / {_CELLS_PER_BANDWIDTH}"
+    return (
+        values.selectExpr(*all_quoted(by), "coalesce((value - start) / bandwidth, 0) as _place")
+        .withColumn("_middle", F.expr(middle))
+        .withColumn("_offset", F.expr("coalesce(_place - _middle, 0)"))
+        .withColumn("_damping", F.expr("coalesce(exp(-0.5D * _offset * _offset), 0)"))
+        .groupBy(*all_quoted(by), "_middle")
+        .agg(*named({f"_sum{k}": f"sum(_damping{' * _offset' * k})" for k in range(terms)}))
+    )
+
+
+def _kernel_sums(cells: DataFrame, points: int, terms: int) -> DataFrame:
+    """One row per cell and `point` within its reach, with the sum of the cell's `kernels` there."""
+    series = f"_sum{terms - 1}"
+    for k in reversed(range(1, terms)):
+        series = f"(_sum{k - 1} + _z * {double_sql(1 / k)} * {series})"
+    return (
+        cells.selectExpr(
+            "*",
+            f"greatest(ceil((_middle - {_REACH}) * bandwidth / step), 0) as _first",
+            f"least(floor((_middle + {_REACH}) * bandwidth / step), {points - 1}) as _last",
+        )
+        .where("_first <= _last")
+        .withColumn("point", F.expr("explode(sequence(int(_first), int(_last)))"))
+        .withColumn("_z", F.expr("point * step / bandwidth - _middle"))
+        .withColumn("kernels", F.expr(f"exp(-0.5D * _z * _z) * {series}"))
+    )
+
+
 def density_against_population(
     table: DataFrame, measure: str, subgroups: Mapping[str, Column], population: str = "all"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataframe.functions.columns import all_quoted, column, present_sql
+from strataframe.functions.columns import all_quoted, column, present_sql, text_sql
 from strataframe.operators.joins import look_up
 from strataframe.operators.reshape import melt
 from strataframe.operators.schema import DISCRETE, chosen_fields, columns_with_role, is_number
@@ -88,8 +88,8 @@ class OneHotEncoder:
             ],
             "column_name string, value string, place int, active string",
         )
-        blanks = [(source, "0" * len(group)) for source, group in self.indicators.items()]
-        zeros = F.create_map(*[F.lit(text) for pair in blanks for text in pair])[F.col("column_name")]
+        widths = (f"{text_sql(source)}, {len(group)}" for source, group in self.indicators.items())
+        zeros = F.expr(f"repeat('0', map({', '.join(widths)})[column_name])")
         sources = list(self.indicators)
         levels = melt(_as_levels(table, sources), sources, keys, dtype="string", with_missing=True)
         return look_up(levels, places, ["column_name", "value"]).select(

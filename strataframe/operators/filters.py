@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from strataframe.functions.columns import column, present_sql
+from strataframe.functions.columns import column, present_sql, quoted
 from strataframe.operators.schema import chosen_fields
 
 _COMPARISONS = {
@@ -22,11 +22,12 @@ _COMPARISONS = {
 
 def keep_present(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the rows that have a value in every named column."""
-    for field in chosen_fields(table, names):
-        # The plain null test is the part that a file or database scan can apply itself.
-        table = table.where(column(field.name).isNotNull())
-        table = table.where(f"{present_sql(field)} is not null")
-    return table
+    # The plain null test is the part that a file or database scan can apply itself.
+    tests = [
+        f"{quoted(field.name)} is not null and {present_sql(field)} is not null"
+        for field in chosen_fields(table, names)
+    ]
+    return table.where(" and ".join(tests) or "true")
 
 
 def keep_compared(table: DataFrame, name: str, comparison: str, value: object) -> DataFrame:

@@ -9,12 +9,11 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from strataframe.functions.bins import bin_number_sql, equal_width_edges
-from strataframe.functions.columns import number_sql, present_sql, quoted
+from strataframe.functions.columns import named, number_sql, present_sql, quoted
 from strataframe.operators.ranking import with_rank
-from strataframe.operators.reshape import melt, per_column, with_absent_columns
+from strataframe.operators.reshape import melt, with_absent_columns
 from strataframe.operators.scaling import column_ranges
 from strataframe.operators.schema import chosen_fields
 from strataframe.workspace import literal_table
@@ -66,21 +65,19 @@ def distinct_counts(table: DataFrame, names: Sequence[str] | None = None) -> Dat
 def estimate_distinct_counts(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Per column, the exact `non_null` count and a HyperLogLog estimate of `n_distinct`."""
     fields = chosen_fields(table, names)
-
-    def sketch(field: StructField) -> str:
-        value = present_sql(field)
-        hashed = f"if({value} is null, null, xxhash64({value}))"
-        figures = f"count({value}) as n, hll_sketch_agg({hashed}, {_SKETCH_SIZE_BITS}) as sketch"
-        return f"struct({figures}) as {quoted(field.name)}"
-
-    def merged(field: StructField) -> dict[str, str]:
-        count = f"coalesce(sum({quoted(field.name)}.n), 0)"
-        estimate = f"hll_sketch_estimate(hll_union_agg({quoted(field.name)}.sketch))"
-        return {"non_null": count, "n_distinct": f"least({estimate}, {count})"}
-
-    lanes = table.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy("_lane")
-    sketches = lanes.agg(*[F.expr(sketch(field)) for field in fields])
-    return per_column(sketches, [field.name for field in fields], merged)
+    names = [field.name for field in fields]
+    hashed = {f.name: f"nvl2({present_sql(f)}, xxhash64({quoted(f.name)}), null)" for f in fields}
+    hashes = table.select(*named(hashed))
+    estimate = "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n))"
+    report = (
+        melt(hashes, names, dtype="bigint")
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("column_name", "lane")
+        .agg(*named({"n": "count(*)", "sketch": f"hll_sketch_agg(value, {_SKETCH_SIZE_BITS})"}))
+        .groupBy("column_name")
+        .agg(*named({"non_null": "sum(n)", "n_distinct": estimate}))
+    )
+    return with_absent_columns(report, names, ["non_null", "n_distinct"])
 
 
 def histograms(table: DataFrame, bins: Mapping[str, int]) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataframe.functions.bins import Bins
-from strataframe.functions.columns import all_quoted, column, number_sql, quoted
+from strataframe.functions.columns import all_quoted, named, number_sql, quoted
 from strataframe.operators.filters import keep_present
 from strataframe.operators.reshape import melt_levels
 
@@ -32,15 +32,9 @@ def moments_sql(value: str) -> dict[str, str]:
     }
 
 
-def moment_columns(measure: str = "value") -> list[Column]:
-    """The aggregates of `moments_sql` for a named column."""
-    figures = moments_sql(number_sql(measure))
-    return [F.expr(f"{sql} as {name}") for name, sql in figures.items()]
-
-
 def moments(table: DataFrame, measure: str = "value", by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation and extremes of a measure per group."""
-    return table.groupBy(*all_quoted(by)).agg(*moment_columns(measure))
+    return table.groupBy(*all_quoted(by)).agg(*named(moments_sql(number_sql(measure))))
 
 
 def grouped_range(table: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
@@ -48,17 +42,10 @@ def grouped_range(table: DataFrame, measure: str, by: Sequence[str]) -> DataFram
 
     Rows that lack the measure or any of the keys are left out.
     """
-    value = column(measure)
-    return (
-        keep_present(table, [*by, measure])
-        .groupBy(*all_quoted(by))
-        .agg(
-            F.count("*").alias("n"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            (F.max(value) - F.min(value)).alias("value_range"),
-        )
-    )
+    low, high = f"min({quoted(measure)})", f"max({quoted(measure)})"
+    figures = {"n": "count(*)", "min_value": low, "max_value": high}
+    figures["value_range"] = f"{high} - {low}"
+    return keep_present(table, [*by, measure]).groupBy(*all_quoted(by)).agg(*named(figures))
 
 
 def values_by_level(

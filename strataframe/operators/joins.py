@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strataframe.functions.columns import all_quoted, column, quoted
 from strataframe.operators.schema import rename_columns
-from strataframe.workspace import estimated_bytes, is_small, snapshot
+from strataframe.workspace import estimated_bytes, is_small, settle
 
 # A key with more rows than this on one side is spread over several tasks.
 ROWS_PER_SALT = 100_000
@@ -31,23 +31,24 @@ def balanced_join(
     *,
     match_nulls: bool = False,
     left_like: DataFrame | None = None,
+    right_is_unique: bool = False,
 ) -> DataFrame:
     """Inner or left equi-join that salts the keys which are hot on either side.
 
     The rows of a hot key are scattered over as many tasks as their number calls for, and only that
     key's partners on the other side are repeated. No keys are probed if Spark is going to
     broadcast a side. `left_like` is probed in place of a `left` that is a stream or is costly to
-    compute.
+    compute, and a right side that has one row per key is not probed at all.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
     probed = left if left_like is None else left_like
-    can_copy_left = how == "inner" and left_like is None
+    can_copy_left = how == "inner" and not left.isStreaming
     if _fits_broadcast(right) or (can_copy_left and _fits_broadcast(left)):
         return equi_join(left, right, keys, how, match_nulls=match_nulls)
     if not match_nulls:
         right = right.where(" and ".join(f"{quoted(key)} is not null" for key in keys))
-    hot = _hot_keys(probed, right, keys)
+    hot = _hot_keys(probed, right.limit(0) if right_is_unique else right, keys)
     if hot.isEmpty():
         return equi_join(left, right, keys, how, match_nulls=match_nulls)
 
@@ -68,8 +69,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At most `MOST_HOT_KEYS` keys with the number of salts that each side needs for them."""
-    spark = left.sparkSession
-    most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def probe(table: DataFrame, is_left: bool) -> DataFrame:
         sampled = table.select(*all_quoted(keys)).sample(PROBE_FRACTION, seed=0)
@@ -93,7 +93,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
         .limit(MOST_HOT_KEYS)
     )
     # Both sides, and every retry, must see the same list, so it is fixed here.
-    return spark.createDataFrame(hottest.toArrow(), hottest.schema)
+    return settle(hottest)
 
 
 def _salt(
@@ -138,7 +138,9 @@ def look_up(
     """Add a lookup's columns. It is broadcast if its size allows, and salted otherwise."""
     if is_small(lookup):
         return equi_join(table, F.broadcast(lookup), keys, how, match_nulls=match_nulls)
-    return balanced_join(table, lookup, keys, how, match_nulls=match_nulls, left_like=left_like)
+    return balanced_join(
+        table, lookup, keys, how, match_nulls=match_nulls, left_like=left_like, right_is_unique=True
+    )
 
 
 def with_group_figures(table: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -147,7 +149,7 @@ def with_group_figures(table: DataFrame, figures: DataFrame, by: Sequence[str])
     `figures` has one row per group. Without `by`, its single row becomes constants.
     """
     if by:
-        return look_up(table, snapshot(figures), by, match_nulls=True)
+        return look_up(table, settle(figures), by, match_nulls=True)
     row = figures.first()
     return table.withColumns(
         {

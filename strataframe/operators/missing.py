@@ -41,7 +41,8 @@ def nulls_by_row(
     table: DataFrame, names: Sequence[str] | None = None, limit: float = ROW_LIMIT
 ) -> DataFrame:
     """How many rows (`n`) lack how many values, and whether that share is `over_limit`."""
-    percent = F.try_divide(100.0 * F.col("num_cols_missing"), F.lit(len(chosen_fields(table, names))))
+    width = len(chosen_fields(table, names))
+    percent = F.try_divide(100.0 * F.col("num_cols_missing"), F.lit(width))
     return (
         table.groupBy(F.expr(f"{_gaps_sql(table, names)} as num_cols_missing"))
         .agg(F.count("*").alias("n"))
@@ -115,7 +116,8 @@ def prune_missing(
 def drop_mostly_missing_columns(table: DataFrame, limit: float = COLUMN_LIMIT) -> DataFrame:
     """Remove the columns in which strictly more than `limit` percent of the values are missing."""
     counts = _value_counts(table)
-    return table.drop(*[name for name, filled, rows in counts if 100 * (rows - filled) > limit * rows])
+    over_limit = [name for name, filled, rows in counts if 100 * (rows - filled) > limit * rows]
+    return table.drop(*over_limit)
 
 
 def complete_rows(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

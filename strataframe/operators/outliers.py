@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataframe.functions.columns import all_quoted, column, number, quoted
+from strataframe.functions.columns import all_quoted, double_sql, named, number_sql, quoted
 from strataframe.operators.joins import with_group_figures
 from strataframe.operators.profile import describe
 from strataframe.operators.quantiles import column_quantiles
@@ -56,7 +56,7 @@ def count_outliers(
         with_group_figures(melt(table, measures, by), fences, group)
         .groupBy(*all_quoted(group))
         .agg(
-            *[F.max(name).alias(name) for name in _FENCE_FIGURES],
+            *named({name: f"max({name})" for name in _FENCE_FIGURES}),
             F.expr("count_if(value < lower_fence) as n_below"),
             F.expr("count_if(value > upper_fence) as n_above"),
         )
@@ -76,7 +76,7 @@ def outlying_values(
     group = [*by, "column_name"]
     fences = fence_table(table, measures, by, multiple=multiple)
     fences = fences.select(*all_quoted(group), "lower_fence", "upper_fence")
-    excess = _excess(F.col("value"), F.col("lower_fence"), F.col("upper_fence"))
+    excess = F.expr(_excess_sql("value", "lower_fence", "upper_fence"))
     return (
         with_group_figures(melt(table, measures, [*keys, *by]), fences, group)
         .withColumn("distance", F.abs(excess))
@@ -84,8 +84,9 @@ def outlying_values(
     )
 
 
-def _excess(value: Column, lower: Column, upper: Column) -> Column:
-    return F.when(value > upper, value - upper).when(value < lower, value - lower).otherwise(0.0)
+def _excess_sql(value: str, lower: str, upper: str) -> str:
+    """The value less the nearest point between the fences; 0 if it or they are missing."""
+    return f"coalesce({value} - greatest({lower}, least({value}, {upper})), 0)"
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,7 @@ class Fences:
         """
         scores = {}
         for name, (lower, upper) in self.limits.items():
-            excess = _excess(number(name), F.lit(lower), F.lit(upper))
+            excess = F.expr(_excess_sql(number_sql(name), double_sql(lower), double_sql(upper)))
             scores[name + SUFFIX] = excess if signed else F.abs(excess)
         return table.withColumns(scores)
 
@@ -134,5 +135,5 @@ def outlier_rows(scored: DataFrame) -> DataFrame:
 def describe_distances(scored: DataFrame) -> DataFrame:
     """`describe` the positive distances in each score column of a scored table."""
     names = columns_with_suffix(scored, SUFFIX)
-    positive = [F.when(column(name) > 0, column(name)).alias(name) for name in names]
-    return describe(outlier_rows(scored).select(*positive), names)
+    positive = [f"if({name} > 0, {name}, null) as {name}" for name in all_quoted(names)]
+    return describe(scored.selectExpr(*positive), names)

@@ -9,11 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from strataframe.functions.columns import all_quoted, double_sql, number_sql, present_sql, text_sql
-from strataframe.operators.grouped import moment_columns, moments, moments_sql
-from strataframe.operators.joins import equi_join
+from strataframe.functions.columns import (
+    NAN_SQL,
+    all_quoted,
+    array_sql,
+    named,
+    number_sql,
+    present_sql,
+    quoted,
+    text_sql,
+)
+from strataframe.operators.grouped import moments_sql
 from strataframe.operators.missing import COLUMN_LIMIT, missing_figures_sql
-from strataframe.operators.quantiles import QUARTILES, quantiles, sketch_quantiles
+from strataframe.operators.quantiles import QUARTILES, quantiles
 from strataframe.operators.reshape import melt, per_column, with_absent_columns
 from strataframe.operators.schema import chosen_fields, is_number, kind_of, number_columns, role_of
 
@@ -61,13 +69,8 @@ def describe(
     """
     measures = number_columns(table) if measures is None else measures
     group = [*by, "column_name"]
-    values = melt(table, measures, by)
-    if exact:
-        quartiles = quantiles(values, group, QUARTILES).drop("n")
-        report = equi_join(moments(values, by=group), quartiles, group, match_nulls=True)
-    else:
-        report = sketch_quantiles(values, group, QUARTILES, moment_columns())
-    report = report.select(*all_quoted(group), "n", *STATISTICS)
+    report = quantiles(melt(table, measures, by), group, QUARTILES, exact=exact)
+    report = report.selectExpr(*all_quoted(group), "n", *STATISTICS)
     return report if by else with_absent_columns(report, measures)
 
 
@@ -94,14 +97,18 @@ def running_profile(table: DataFrame) -> DataFrame:
 
     Per column: `rows_seen`, its missing values and, for numbers, its mean, deviation and extremes.
     """
-    cells = ", ".join(
-        f"{text_sql(field.name)}, if({present_sql(field)} is null, null, true), "
-        + (number_sql(field.name) if is_number(field) else double_sql(None))
-        for field in chosen_fields(table)
+    fields = chosen_fields(table)
+    # NaN stands for a value that is present but is no number.
+    cells = array_sql(
+        number_sql(f.name) if is_number(f) else f"nvl2({quoted(f.name)}, {NAN_SQL}, null)"
+        for f in fields
     )
-    figures = {"rows_seen": "count(*)", **missing_figures_sql("filled"), **moments_sql("value")}
+    names = array_sql(text_sql(field.name) for field in fields)
+    figures = {"rows_seen": "count(*)", **missing_figures_sql("cell")}
+    figures |= moments_sql(number_sql("cell"))
     return (
-        table.selectExpr(f"stack({len(chosen_fields(table))}, {cells}) as (column_name, filled, value)")
-        .groupBy("column_name")
-        .agg(*[F.expr(f"{sql} as {name}") for name, sql in figures.items() if name != "n"])
+        table.selectExpr(f"posexplode({cells}) as (place, cell)")
+        .groupBy(F.expr(f"{names}[place] as column_name"))
+        .agg(*named(figures))
+        .drop("n")
     )

@@ -4,34 +4,40 @@ The values are first counted in narrow cells of the number line, which pre-aggre
 task. The running count over a group's cells shows which few cells hold the wanted ranks. Only the
 values inside those cells are read again; a cell that is still crowded is cut into finer ones until
 a single task can sort it. The full input is read twice, whatever its size.
+
+A cell is a row with its group, the group's size `n`, the first cell `_cell` that it lies in, its
+`_count` of values from `_low` to `_high`, the number of smaller values `_below`, and the number of
+`_rows` that sorting it would take, which is smaller than its count once ties have been merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataframe.functions.columns import all_quoted
+from strataframe.functions.columns import all_quoted, double_sql, named, partition_sql, quoted
+from strataframe.operators.grouped import moments_sql
 from strataframe.operators.joins import look_up
 from strataframe.operators.reshape import melt
-from strataframe.workspace import snapshot
+from strataframe.workspace import settle, snapshot
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# The most values that one task is asked to sort.
-MOST_VALUES_TO_SORT = 250_000
+# The most rows that one task is asked to sort.
+MOST_ROWS_TO_SORT = 500_000
 
 # A sketched quantile is off by at most one part in this many of the ranks.
-SKETCH_ACCURACY = 5000
+SKETCH_ACCURACY = 2500
 
-# First cells are about 1% of their distance from zero wide; a crowded one is cut into 1024.
-_CELLS_PER_LOG_UNIT = 100
+# A cell number that never falls as the value rises and needs no knowledge of the data. Cells are
+# 1% of their distance from zero wide; adding 750 makes the logarithm of any double positive.
+_FIRST_CELL = "coalesce(floor(signum(value) * (ln(abs(double(value))) + 750) * 100), 0)"
 _PARTS_PER_CELL = 1024
 
-# Added to the logarithm of a magnitude, this is positive even for the smallest double.
-_LOG_OFFSET = 750
+_MOMENTS = ("mean", "std", "min_value", "max_value")
+_MIXED = "_low < _high"
 
 
 def column_quantiles(
@@ -42,14 +48,15 @@ def column_quantiles(
     *,
     exact: bool = True,
 ) -> DataFrame:
-    """`quantiles` of several columns at once: one row per group and `column_name` with values."""
-    return quantiles(melt(table, measures, by), [*by, "column_name"], shares, exact=exact)
+    """`n` and the named quantiles of several columns, per group and `column_name` with values."""
+    found = quantiles(melt(table, measures, by), [*by, "column_name"], shares, exact=exact)
+    return found.drop(*_MOMENTS)
 
 
 def quantiles(
     values: DataFrame, by: Sequence[str], shares: Mapping[str, float], *, exact: bool = True
 ) -> DataFrame:
-    """Per group, the count `n` of the non-null column `value` and one column per named share.
+    """Per group, the `moments` of the non-null column `value` and one column per named share.
 
     Exact quantiles are interpolated at position `share * (n - 1)` of the sorted values. Otherwise
     they come from a one-pass sketch.
@@ -57,94 +64,77 @@ def quantiles(
     if not all(0 <= share <= 1 for share in shares.values()):
         raise ValueError("Quantiles must lie from 0 to 1")
     if not exact:
-        return sketch_quantiles(values, by, shares, [F.count("value").alias("n")])
-
-    def neighbours(n: Column) -> dict[str, Column]:
-        ranks = {}
-        for name, share in shares.items():
-            ranks[f"_under_{name}"] = F.floor((n - 1) * share)
-            ranks[f"_over_{name}"] = F.ceil((n - 1) * share)
-        return ranks
-
-    def interpolated(name: str, share: float) -> Column:
-        under, over = (F.col(side) for side in all_quoted([f"_under_{name}", f"_over_{name}"]))
-        return (under + (over - under) * ((F.col("n") - 1) * share % 1)).alias(name)
+        wanted = ", ".join(map(double_sql, shares.values()))
+        sketch = f"percentile_approx(value, array({wanted}), {SKETCH_ACCURACY})"
+        estimates = {name: f"{sketch}[{position}]" for position, name in enumerate(shares)}
+        return values.groupBy(*all_quoted(by)).agg(*named(moments_sql("value") | estimates))
 
-    found = values_at_ranks(values, by, neighbours)
-    return found.select(*all_quoted(by), "n", *[interpolated(*item) for item in shares.items()])
+    ranks, interpolated = {}, []
+    for i, (name, share) in enumerate(shares.items()):
+        position = f"((n - 1) * {double_sql(share)})"
+        ranks |= {f"_under{i}": f"floor({position})", f"_over{i}": f"ceil({position})"}
+        between = f"_under{i} + (_over{i} - _under{i}) * ({position} % 1)"
+        interpolated.append(f"{between} as {quoted(name)}")
+    return values_at_ranks(values, by, ranks).selectExpr("*", *interpolated).drop(*ranks)
 
 
-def sketch_quantiles(
-    values: DataFrame, by: Sequence[str], shares: Mapping[str, float], beside: Sequence[Column]
-) -> DataFrame:
-    """Estimate quantiles of `value` per group, in the same pass as the aggregates `beside`."""
-    sketch = F.percentile_approx("value", [float(s) for s in shares.values()], SKETCH_ACCURACY)
-    return (
-        values.groupBy(*all_quoted(by))
-        .agg(*beside, sketch.alias("_estimates"))
-        .withColumns({name: F.get("_estimates", position) for position, name in enumerate(shares)})
-        .drop("_estimates")
-    )
+def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """Per group, the `moments` of the non-null column `value` and its values at chosen ranks.
 
-
-def values_at_ranks(
-    values: DataFrame, by: Sequence[str], ranks_of: Callable[[Column], Mapping[str, Column]]
-) -> DataFrame:
-    """Per group, the count `n` of the non-null column `value` and its values at chosen ranks.
-
-    `ranks_of(n)` names the zero-based ranks that are wanted from a group of `n` values.
+    Each rank is zero-based and is given as SQL text in terms of the group's size `n`.
     """
     group = all_quoted(by)
-    ranks = ranks_of(F.col("n"))
-    wanted = F.exists(F.array(*ranks.values()), _holds)
-    mixed = F.col("_low") < F.col("_high")
-    crowded = mixed & (F.col("_count") > MOST_VALUES_TO_SORT)
+    holds = {name: f"({rank}) - _below between 0 and _count - 1" for name, rank in ranks.items()}
+    wanted = " or ".join(holds.values())
+    crowded = f"({_MIXED} and _rows > {MOST_ROWS_TO_SORT})"
 
-    values = values.select(*group, "value", _first_cell(F.col("value")).alias("_cell"))
-    cells = snapshot(_count_first_cells(values, group).where(wanted))
+    values = values.selectExpr(*group, "value", f"{_FIRST_CELL} as _cell", "1L as _copies")
+    first_cells = settle(_count_first_cells(values, by).where(wanted))
+    cells = first_cells.drop(*_MOMENTS)
     while not cells.where(crowded).isEmpty():
-        values = snapshot(_inside(values, cells.where(mixed), by).select(*group, "value", "_cell"))
-        finer = _count_finer_cells(_inside(values, cells.where(crowded), by), group)
-        cells = snapshot(cells.where(~crowded).unionByName(finer.where(wanted)))
-
-    singles = _one_cell_per_value(_inside(values, cells.where(mixed), by), group)
+        candidates = _inside(values, cells.where(_MIXED), by).groupBy(*group, "value", "_cell")
+        values = snapshot(candidates.agg(F.expr("sum(_copies) as _copies")))
+        finer = _count_finer_cells(_inside(values, cells.where(crowded), by), by)
+        cells = settle(cells.where(f"not {crowded}").unionByName(finer.where(wanted)))
+
+    single_values = _one_cell_per_row(_inside(values, cells.where(_MIXED), by), by)
+    figures = {name: f"max({name})" for name in _MOMENTS}
+    picks = {name: f"max(_low) filter (where {held})" for name, held in holds.items()}
     return (
-        cells.where(~mixed)
-        .unionByName(singles)
+        single_values.unionByName(cells.where(f"not {_MIXED}"), allowMissingColumns=True)
+        .unionByName(first_cells.selectExpr(*group, "n", *_MOMENTS), allowMissingColumns=True)
         .groupBy(*group, "n")
-        .agg(*[F.max(F.when(_holds(r), F.col("_low"))).alias(name) for name, r in ranks.items()])
+        .agg(*named(figures | picks))
     )
 
 
-# A cell is a row with its group, the group's size `n`, the first cell `_cell` that it lies in,
-# its `_count` of values from `_low` to `_high`, and the number of smaller values `_below`.
-
-
-def _holds(rank: Column) -> Column:
-    return (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_count"))
-
-
-def _first_cell(value: Column) -> Column:
-    """A cell number that never falls as the value rises, and needs no knowledge of the data."""
-    magnitude = (F.log(F.abs(value.cast("double"))) + _LOG_OFFSET) * _CELLS_PER_LOG_UNIT
-    return F.coalesce(F.floor(F.signum(value) * magnitude), F.lit(0))
-
-
-def _cell_figures() -> list[Column]:
-    return [
-        F.count("*").alias("_count"),
-        F.min("value").alias("_low"),
-        F.max("value").alias("_high"),
-    ]
-
-
-def _count_first_cells(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    cells = values.groupBy(*group, "_cell").agg(*_cell_figures())
-    ascending = Window.partitionBy(*group).orderBy("_cell")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    count = F.sum("_count")
-    return cells.withColumns(
-        {"n": count.over(whole), "_below": count.over(ascending) - F.col("_count")}
+def _count_first_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The first cells, each with the moments of its whole group, which cost no further pass."""
+    cells = values.groupBy(*all_quoted(by), "_cell").agg(
+        F.expr("count(*) as _count"),
+        F.expr("min(value) as _low"),
+        F.expr("max(value) as _high"),
+        F.expr("sum(double(value)) as _sum"),
+        F.expr("var_pop(value) as _variance"),
+    )
+    whole = f"over ({partition_sql(by)})"
+    scatter = f"sum(_count * (_variance + pow(_sum / _count - _mean, 2))) {whole}"
+    return (
+        cells.selectExpr(
+            "*",
+            "_count as _rows",
+            f"sum(_count) over ({partition_sql(by)} order by _cell) - _count as _below",
+            f"sum(_count) {whole} as n",
+            f"sum(_sum) {whole} / sum(_count) {whole} as _mean",
+            f"min(_low) {whole} as min_value",
+            f"max(_high) {whole} as max_value",
+        )
+        .selectExpr(
+            "*",
+            "if(min_value = max_value, min_value, _mean) as mean",
+            f"sqrt(try_divide(if(min_value = max_value, 0, {scatter}), n - 1)) as std",
+        )
+        .drop("_sum", "_variance", "_mean")
     )
 
 
@@ -153,20 +143,24 @@ def _inside(values: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame
     return located.where("value between _low and _high")
 
 
-def _count_finer_cells(inside: DataFrame, group: Sequence[str]) -> DataFrame:
+def _count_finer_cells(inside: DataFrame, by: Sequence[str]) -> DataFrame:
     part = F.expr(f"floor((value - _low) / (_high - _low) * {_PARTS_PER_CELL}) as _part")
-    cells = inside.groupBy(*group, "_cell", "n", "_below", part).agg(*_cell_figures())
-    running = F.sum("_count").over(Window.partitionBy(*group, "_below").orderBy("_part"))
-    return cells.withColumn("_below", F.col("_below") + running - F.col("_count")).drop("_part")
-
-
-def _one_cell_per_value(inside: DataFrame, group: Sequence[str]) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*group, "_below").orderBy("value"))
-    return inside.withColumns(
-        {
-            "_below": F.col("_below") + place - 1,
-            "_count": F.lit(1),
-            "_low": F.col("value"),
-            "_high": F.col("value"),
-        }
-    ).drop("value")
+    cells = inside.groupBy(*all_quoted(by), "_cell", "n", "_below", part).agg(
+        F.expr("sum(_copies) as _count"),
+        F.expr("count(*) as _rows"),
+        F.expr("min(value) as _low"),
+        F.expr("max(value) as _high"),
+    )
+    so_far = f"sum(_count) over ({partition_sql([*by, '_below'])} order by _part)"
+    return cells.withColumn("_below", F.expr(f"_below + {so_far} - _count")).drop("_part")
+
+
+def _one_cell_per_row(inside: DataFrame, by: Sequence[str]) -> DataFrame:
+    ascending = f"{partition_sql([*by, '_below'])} order by value rows unbounded preceding"
+    return inside.selectExpr(
+        *all_quoted(by),
+        "n",
+        "value as _low",
+        "_copies as _count",
+        f"_below + sum(_copies) over ({ascending}) - _copies as _below",
+    )

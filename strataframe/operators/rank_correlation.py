@@ -1,4 +1,4 @@
-"""Spearman's rank correlation, exact or within a guaranteed error.
+"""Spearman's exact rank correlation.
 
 Every pair of measures is ranked among the rows that have both, and ties share their average rank.
 Only distinct values are ranked, once per measure: each carries one count for every partner measure,
@@ -7,32 +7,28 @@ so the work grows with the number of measures and not with the number of pairs.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataframe.functions.arithmetic import clamp
-from strataframe.functions.columns import number_sql, text_sql
+from strataframe.functions.columns import array_sql, number_sql
 from strataframe.operators.joins import look_up
 from strataframe.operators.ranking import running_totals
+from strataframe.operators.reshape import per_pair
 from strataframe.operators.schema import require_columns
 from strataframe.operators.significance import ALPHA, with_verdict
 from strataframe.workspace import snapshot
 
-# Bins of about 1/512 of the rows each move a correlation by at most about 0.004.
-_BINS = 512
-
 
 def spearman(table: DataFrame, measures: Sequence[str]) -> DataFrame:
     """`n` and the exact `rho` for every two measures, `column_a` being the one listed first.
 
     `rho` is null under three rows or if either measure is constant.
     """
-    rows = _numbered(table, measures)
+    rows = numbered_measures(table, measures)
     rows = snapshot(rows.groupBy(*rows.columns).agg(F.count("*").alias("weight")))
     return _correlate(rows, _rank_table(rows, len(measures)), measures)
 
@@ -46,26 +42,8 @@ def spearman_tests(table: DataFrame, measures: Sequence[str], alpha: float = ALP
     return with_verdict(tests, alpha).drop("t")
 
 
-def estimate_spearman(
-    table: DataFrame, measures: Sequence[str], tolerance: float = 0.02
-) -> DataFrame:
-    """`spearman` to within `tolerance`, without shuffling the rows.
-
-    Values are replaced by narrow quantile bins, a frequent value having a bin to itself, and the
-    bins are ranked. The bin counts bound the error. Measures of a pair for which that bound is too
-    wide, because the pair's rows crowd into a few bins, are ranked exactly instead.
-    """
-    rows = _binned(_numbered(table, measures)).withColumn("weight", F.lit(1))
-    ranks = _rank_table(rows, len(measures))
-    estimates = _correlate(rows, ranks, measures)
-    doubtful = [measures[i] for i in _measures_in_doubt(ranks, len(measures), tolerance)]
-    if not doubtful:
-        return estimates
-    replaced = F.col("column_a").isin(doubtful) & F.col("column_b").isin(doubtful)
-    return estimates.where(~replaced).unionByName(spearman(table, doubtful))
-
-
-def _numbered(table: DataFrame, measures: Sequence[str]) -> DataFrame:
+def numbered_measures(table: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The measures as the doubles `x0`, `x1` and so on."""
     if len(measures) < 2:
         raise ValueError("Name at least two columns")
     require_columns(table, measures)
@@ -78,7 +56,7 @@ def _rank_table(rows: DataFrame, width: int) -> DataFrame:
     partners = range(width)
     counts = (
         rows.selectExpr(
-            f"stack({width}, {', '.join(f'{i}, x{i}' for i in partners)}) as (measure, value)",
+            f"posexplode({array_sql(f'x{i}' for i in partners)}) as (measure, value)",
             *[f"if(x{j} is null, 0, weight) as with{j}" for j in partners],
         )
         .where("value is not null")
@@ -98,58 +76,11 @@ def _correlate(rows: DataFrame, ranks: DataFrame, measures: Sequence[str]) -> Da
         lookup = ranks.where(f"measure = {i}").selectExpr(f"value as x{i}", *own)
         ranked = look_up(ranked, lookup, [f"x{i}"], left_like=rows).drop(f"x{i}")
 
-    pairs = list(combinations(positions, 2))
-    stacked = ", ".join(f"{p}, rank{i}_{j}, rank{j}_{i}" for p, (i, j) in enumerate(pairs))
-    present = ranked.selectExpr("weight", f"stack({len(pairs)}, {stacked}) as (pair, a, b)").dropna()
-    weightless = rows.sparkSession.range(len(pairs), numPartitions=1).selectExpr(
-        "0 as weight", "int(id) as pair", "0D as a", "0D as b"
-    )
-    rho = F.expr("try_divide(sum(a * b * weight), sqrt(sum(a * a * weight) * sum(b * b * weight)))")
-    names = [", ".join(text_sql(measures[pair[side]]) for pair in pairs) for side in (0, 1)]
-    return (
-        present.union(weightless)
-        .groupBy("pair")
-        .agg(F.sum("weight").alias("n"), clamp(rho, -1.0, 1.0).alias("rho"))
-        .selectExpr(
-            f"array({names[0]})[pair] as column_a",
-            f"array({names[1]})[pair] as column_b",
-            "n",
-            "if(n < 3, null, rho) as rho",
-        )
-    )
-
-
-def _binned(rows: DataFrame) -> DataFrame:
-    """Replace values by bin numbers. An odd bin holds one exact value, an even bin a range."""
-    shares = [step / _BINS for step in range(_BINS + 1)]
-    splits = []
-    for cuts in rows.approxQuantile(rows.columns, shares, 1 / _BINS):
-        # Edges of the bin that holds only `cut`. Neighbouring doubles would share an edge.
-        edges = [-math.inf]
-        for cut in sorted(set(cuts)) or [0.0]:
-            if cut > edges[-1]:
-                edges += [cut + 0.0, math.nextafter(cut, math.inf) + 0.0]
-        splits.append([*edges, math.inf])
-    bins = [f"{name}_bin" for name in rows.columns]
-    bucketizer = Bucketizer(splitsArray=splits, inputCols=rows.columns, outputCols=bins)
-    unsigned_zeros = rows.selectExpr(*[f"{name} + 0D as {name}" for name in rows.columns])
-    return bucketizer.transform(unsigned_zeros).selectExpr(
-        *[f"int({name}_bin) as {name}" for name in rows.columns]
-    )
-
-
-def _measures_in_doubt(ranks: DataFrame, width: int, tolerance: float) -> list[int]:
-    """Positions of the measures in any pair whose binned correlation may be off by `tolerance`.
-
-    True ranks are bin ranks plus offsets within the bins. The offsets are uncorrelated with the bin
-    ranks and their squares sum to at most (c³ - c) / 12 in a bin of c rows. That limits the angle
-    between true and binned ranks, and a correlation moves by no more than its two angles.
-    """
-    partners = range(width)
-    hidden = "sum(if(value % 2 = 0, (pow(with{0}, 3) - with{0}) / 12, 0))"
-    seen = "sum(with{0} * rank{0} * rank{0})"
-    angle = f"atan2(sqrt({hidden}), sqrt({seen}))"
-    found = ranks.groupBy("measure").agg(*[F.expr(angle.format(j)) for j in partners]).collect()
-    angles = {measure: by_partner for measure, *by_partner in found}
-    wide = [(i, j) for i, j in combinations(angles, 2) if angles[i][j] + angles[j][i] > tolerance]
-    return sorted({position for pair in wide for position in pair})
+    pairs = {
+        (measures[i], measures[j]): (f"rank{i}_{j}", f"rank{j}_{i}")
+        for i, j in combinations(positions, 2)
+    }
+    rho = "try_divide(sum(a * b * weight), sqrt(sum(a * a * weight) * sum(b * b * weight)))"
+    figures = {"n": "coalesce(sum(weight), 0)", "rho": f"if(sum(weight) < 3, null, {rho})"}
+    report = per_pair(ranked, pairs, figures, keep=["weight"])
+    return report.withColumn("rho", clamp(F.col("rho"), -1.0, 1.0))

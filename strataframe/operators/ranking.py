@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strataframe.functions.columns import all_quoted
+from strataframe.functions.columns import all_quoted, named, partition_sql
 from strataframe.operators.joins import look_up
-from strataframe.workspace import snapshot
+from strataframe.workspace import settle, snapshot
 
 
 def running_totals(
@@ -27,17 +27,13 @@ def running_totals(
         table.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     )
 
-    slices = Window.partitionBy(*group).orderBy("_slice")
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*group, "_slice")
-        .agg(*[F.sum(name).alias(name) for name in counts])
-        .select(
-            *group,
-            "_slice",
-            *[(F.sum(name).over(slices) - F.col(name)).alias(f"{name}_before") for name in counts],
-            *[F.sum(name).over(all_slices).alias(f"{name}_total") for name in counts],
-        )
+    subtotals = sliced.groupBy(*group, "_slice").agg(*named({c: f"sum({c})" for c in counts}))
+    whole = partition_sql(by)
+    offsets = subtotals.selectExpr(
+        *group,
+        "_slice",
+        *[f"sum({c}) over ({whole} order by _slice) - {c} as {c}_offset" for c in counts],
+        *[f"sum({c}) over ({whole}) as {c}_total" for c in counts],
     )
 
     so_far = (
@@ -45,12 +41,9 @@ def running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    before = {
-        f"{name}_before": F.col(f"{name}_before") + F.sum(name).over(so_far) - F.col(name)
-        for name in counts
-    }
-    placed = look_up(sliced, snapshot(offsets), [*by, "_slice"], match_nulls=True)
-    return placed.withColumns(before).drop("_slice")
+    before = {f"{c}_before": F.sum(c).over(so_far) + F.expr(f"{c}_offset - {c}") for c in counts}
+    placed = look_up(sliced, settle(offsets), [*by, "_slice"], match_nulls=True)
+    return placed.withColumns(before).drop("_slice", *[f"{c}_offset" for c in counts])
 
 
 def with_rank(table: DataFrame, by: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:

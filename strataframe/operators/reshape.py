@@ -5,10 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from strataframe.functions.columns import all_quoted, column, present_sql, quoted, text_sql
+from strataframe.functions.columns import (
+    all_quoted,
+    array_sql,
+    named,
+    present_sql,
+    quoted,
+    text_sql,
+)
 from strataframe.operators.schema import chosen_fields
 from strataframe.workspace import literal_table
 
@@ -28,17 +34,14 @@ def melt(
     """
     if not names:
         raise ValueError("Name at least one column")
-    label, value = into
-    kept = {f"_kept_{position}": name for position, name in enumerate(keep)}
-    narrow = table.selectExpr(
-        *[f"{quoted(name)} as {alias}" for alias, name in kept.items()],
-        *[
-            f"cast({present_sql(field)} as {dtype}) as {quoted(field.name)}"
-            for field in chosen_fields(table, names)
-        ],
-    )
-    long = narrow.unpivot(list(kept), None, "_label", "_value").toDF(*keep, label, value)
-    return long if with_missing else long.where(column(value).isNotNull())
+    label, value = all_quoted(into)
+    cells = (f"cast({present_sql(field)} as {dtype})" for field in chosen_fields(table, names))
+    # One array compiles to far less code than `unpivot`, and is faster on a wide table.
+    long = table.selectExpr(*all_quoted(keep), f"posexplode({array_sql(cells)}) as (_place, _cell)")
+    if not with_missing:
+        long = long.where("_cell is not null")
+    name = f"{array_sql(map(text_sql, names))}[_place]"
+    return long.selectExpr(*all_quoted(keep), f"{name} as {label}", f"_cell as {value}")
 
 
 def melt_levels(
@@ -48,6 +51,41 @@ def melt_levels(
     return melt(table, categories, keep, into=("category", "level"), dtype=dtype)
 
 
+def per_pair(
+    table: DataFrame,
+    pairs: Mapping[tuple[str, str], tuple[str, str]],
+    figures: Mapping[str, str],
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """One row per pair, from a single pass: `column_a`, `column_b` and the aggregates in `figures`.
+
+    `pairs` maps two names to the SQL text of two doubles. The aggregates see these as `a` and `b`,
+    beside the `keep` columns, in the rows that have both. A pair without such rows is still listed.
+    """
+    if not pairs:
+        raise ValueError("Name at least two columns")
+    sources = list(dict.fromkeys(sql for pair in pairs.values() for sql in pair))
+    a, b = (
+        f"_values[{array_sql(str(sources.index(pair[side])) for pair in pairs.values())}[_pair]]"
+        for side in (0, 1)
+    )
+    every_pair = f"explode(sequence(0, {len(pairs) - 1})) as _pair"
+    complete = (
+        table.selectExpr(*all_quoted(keep), f"{array_sql(sources)} as _values")
+        .selectExpr("*", every_pair)
+        .selectExpr(*all_quoted(keep), "_pair", f"{a} as a", f"{b} as b")
+        .where("a is not null and b is not null")
+    )
+    blanks = literal_table(table.sparkSession, [(i,) for i in range(len(pairs))], "_pair int")
+    name_a, name_b = (array_sql(text_sql(names[side]) for names in pairs) for side in (0, 1))
+    return (
+        complete.unionByName(blanks, allowMissingColumns=True)
+        .groupBy("_pair")
+        .agg(*named(figures))
+        .selectExpr(f"{name_a}[_pair] as column_a", f"{name_b}[_pair] as column_b", *figures)
+    )
+
+
 def per_column(
     table: DataFrame,
     names: Sequence[str] | None,
@@ -65,8 +103,8 @@ def per_column(
     for field in fields:
         entries = {"column_name": text_sql(field.name), **figures(field)}
         records.append(", ".join(f"{sql} as {quoted(name)}" for name, sql in entries.items()))
-    report = ", ".join(f"struct({record})" for record in records)
-    return table.selectExpr(f"array({report}) as report").selectExpr("inline(report)")
+    report = array_sql(f"struct({record})" for record in records)
+    return table.selectExpr(f"{report} as report").selectExpr("inline(report)")
 
 
 def with_absent_rows(report: DataFrame, expected: DataFrame, counts: Sequence[str]) -> DataFrame:
@@ -78,7 +116,7 @@ def with_absent_rows(report: DataFrame, expected: DataFrame, counts: Sequence[st
     return (
         report.unionByName(expected, allowMissingColumns=True)
         .groupBy(*all_quoted(expected.columns))
-        .agg(*[F.max(column(name)).alias(name) for name in figures])
+        .agg(*named({name: f"max({quoted(name)})" for name in figures}))
         .fillna(0, list(counts))
     )
 

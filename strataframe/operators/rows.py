@@ -38,8 +38,13 @@ def first_per_key(table: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
 
 def head(table: DataFrame, keys: Sequence[str], rows: int = 5) -> DataFrame:
-    """The rows with the smallest keys."""
-    return table.orderBy(*all_quoted(keys)).limit(rows)
+    """The rows with the smallest keys.
+
+    The leading key is read alone first, so that the other columns are read only where needed.
+    """
+    leading = column(keys[0])
+    bound = table.select(leading).orderBy(leading).limit(rows).agg(F.max(leading)).first()[0]
+    return table.where(leading.isNull() | (leading <= bound)).orderBy(*all_quoted(keys)).limit(rows)
 
 
 def head_transposed(table: DataFrame, keys: Sequence[str], rows: int = 5) -> DataFrame:
@@ -74,8 +79,19 @@ def lottery_number(keys: Sequence[str], seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *all_quoted(keys))
 
 
+def as_share(draw: Column) -> Column:
+    """A lottery number as a uniform value from 0 to 1."""
+    return draw / 2.0**64 + 0.5
+
+
 def sample_rows(
     table: DataFrame, keys: Sequence[str], rows: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Exactly `rows` rows, or all if there are fewer, drawn with equal chances by unique key."""
-    return table.orderBy(lottery_number(keys, seed, "sample"), *all_quoted(keys)).limit(rows)
+    """Exactly `rows` rows, or all if there are fewer, drawn with equal chances by unique key.
+
+    The rows with the lowest draws win. Only about twice as many as needed are sent to the final
+    sort, however many tasks there are; the chance that these are too few is below 1e-40.
+    """
+    draw = lottery_number(keys, seed, "sample")
+    share = (2 * rows + 100) / max(table.count(), 1)
+    return table.where(as_share(draw) <= share).orderBy(draw, *all_quoted(keys)).limit(rows)

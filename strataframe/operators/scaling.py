@@ -89,6 +89,7 @@ def min_max_within_groups(
     for position, name in enumerate(features):
         low, high = f"_low_{position}", f"_high_{position}"
         extremes |= {low: F.min(number(name)), high: F.max(number(name))}
-        scaled[name] = (number(name) - F.col(low)) / F.expr(f"if({low} = {high}, 1, {high} - {low})")
+        unit = f"if({low} = {high}, 1, {high} - {low})"
+        scaled[name] = F.expr(f"({number_sql(name)} - {low}) / {unit}")
     ranges = table.groupBy(*all_quoted(by)).agg(*[v.alias(name) for name, v in extremes.items()])
     return with_group_figures(table, ranges, by).withColumns(scaled).drop(*extremes)

@@ -12,54 +12,46 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataframe.functions.columns import all_quoted, quoted
-from strataframe.functions.distributions import two_sided_p, zero_if_negligible
-from strataframe.operators.grouped import moment_columns, moments, values_by_level
+from strataframe.functions.columns import all_quoted, double_sql, named, quoted
+from strataframe.functions.distributions import two_sided_p_sql, zero_if_negligible_sql
+from strataframe.operators.grouped import moments, moments_sql, values_by_level
 from strataframe.operators.joins import equi_join, level_pairs, with_group_figures
 from strataframe.operators.quantiles import quantiles
-from strataframe.workspace import literal_table, snapshot
+from strataframe.workspace import literal_table, settle
 
 ALPHA = 0.05
 
-PAIR_COLUMNS = ("level_a", "level_b", "n_a", "n_b")
-OUTCOME_COLUMNS = ("t", "df", "p_value", "reject")
-
-
-class _Sample(NamedTuple):
-    n: Column
-    mean: Column
-    variance: Column
+_PAIR = ("level_a", "level_b", "n_a", "n_b")
+_OUTCOME = ("t", "df", "p_value", "reject")
+_LARGE_ENOUGH = "n_a >= 2 and n_b >= 2"
 
 
 def t_tests(
     values: DataFrame, family: Sequence[str] = (), *, pooled: bool, alpha: float = ALPHA
 ) -> DataFrame:
     """Compare the means of every two levels with Student's (`pooled`) or Welch's t-test."""
-    levels = snapshot(moments(values, by=[*family, "level"]))
-    t, df = (_student if pooled else _welch)(*_samples("mean", "std"))
-    tested = with_verdict(level_pairs(levels, family).withColumns({"t": t, "df": df}), alpha)
-    return tested.select(*all_quoted(family), *PAIR_COLUMNS, "mean_a", "mean_b", *OUTCOME_COLUMNS)
+    pairs = level_pairs(settle(moments(values, by=[*family, "level"])), family)
+    tested = with_verdict(_with_statistic(pairs, "mean", "std", pooled=str(pooled)), alpha)
+    return tested.selectExpr(*all_quoted(family), *_PAIR, "mean_a", "mean_b", *_OUTCOME)
 
 
 def levene_tests(
     values: DataFrame, family: Sequence[str] = (), *, alpha: float = ALPHA
 ) -> DataFrame:
     """Compare the spread of every two levels with Levene's test, centred on exact medians."""
-    t, df = _student(*_samples("spread", "spread_std"))
-    pairs = level_pairs(snapshot(_level_figures(values, family)), family)
-    return with_verdict(pairs.withColumns({"t": t, "df": df}), alpha).selectExpr(
+    pairs = level_pairs(settle(_level_figures(values, family)), family)
+    return _with_levene(pairs, alpha).selectExpr(
         *all_quoted(family),
-        *PAIR_COLUMNS,
+        *_PAIR,
         "median_a",
         "median_b",
-        "t * t as w",
-        "p_value",
-        "not reject as equal_variance",
+        "w",
+        "levene_p as p_value",
+        "equal_variance",
     )
 
 
@@ -81,26 +73,16 @@ def compare_levels(
         figures = equi_join(levels, figures, [*family, "level"], "left", match_nulls=True)
         figures = figures.fillna(0, ["n"])
     order = "position" if "position" in figures.columns else "level"
-
-    levene_p = zero_if_negligible(two_sided_p(F.col("_levene_t"), F.col("_levene_df")))
-    levene_t, levene_df = _student(*_samples("spread", "spread_std"))
-    a, b = _samples("mean", "std")
-    (student_t, student_df), (welch_t, welch_df) = _student(a, b), _welch(a, b)
-    pooled = F.col("levene_p") > alpha
-    chosen = (
-        level_pairs(snapshot(figures), family, order)
-        .withColumns({"_levene_t": levene_t, "_levene_df": levene_df})
-        .withColumn("levene_p", levene_p)
-        .withColumns(
-            {
-                "test": F.when(_large_enough(a, b), F.when(pooled, "student").otherwise("welch")),
-                "t": F.when(pooled, student_t).otherwise(welch_t),
-                "df": F.when(pooled, student_df).otherwise(welch_df),
-            }
-        )
-    )
-    return with_verdict(chosen, alpha).select(
-        *all_quoted(family), *PAIR_COLUMNS, "mean_a", "mean_b", "levene_p", "test", *OUTCOME_COLUMNS
+    pairs = _with_levene(level_pairs(settle(figures), family, order), alpha)
+    tested = with_verdict(_with_statistic(pairs, "mean", "std", pooled="equal_variance"), alpha)
+    return tested.selectExpr(
+        *all_quoted(family),
+        *_PAIR,
+        "mean_a",
+        "mean_b",
+        "levene_p",
+        f"case when equal_variance then 'student' when {_LARGE_ENOUGH} then 'welch' end as test",
+        *_OUTCOME,
     )
 
 
@@ -118,70 +100,69 @@ def subgroup_tests(
     """Test every `level` of each `category` against the mean of the whole table."""
     levels = moments(values_by_level(table, measure, categories), by=["category", "level"])
     overall = moments(table, measure).selectExpr("mean as overall_mean", "std as overall_std")
-    return against_overall_mean(levels, overall, alpha).drop("min_value", "max_value", "df")
+    return against_overall_mean(levels, overall, alpha)
 
 
 def against_overall_mean(levels: DataFrame, overall: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Add a one-sample t-test to per-level `moments`; `overall` is one row with `overall_mean`."""
-    statistic = {
-        "t": F.expr("if(std > 0, (mean - overall_mean) / (std / sqrt(n)), null)"),
-        "df": F.expr("if(std > 0, double(n - 1), null)"),
-    }
-    return with_verdict(with_group_figures(levels, overall, ()).withColumns(statistic), alpha)
+    tests = with_group_figures(levels, overall, ()).selectExpr(
+        "*", "if(std > 0, (mean - overall_mean) / (std / sqrt(n)), null) as t", "n - 1 as df"
+    )
+    return with_verdict(tests, alpha).drop("min_value", "max_value", "df")
 
 
 def with_verdict(tests: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Add `p_value` and `reject` to rows that hold a statistic `t` and its `df`."""
-    p_value = zero_if_negligible(two_sided_p(F.col("t"), F.col("df")))
-    return tests.withColumn("p_value", p_value).withColumn("reject", F.col("p_value") <= alpha)
+    return (
+        tests.withColumn("p_value", F.expr(two_sided_p_sql("t", "df")))
+        .withColumn("p_value", F.expr(zero_if_negligible_sql("p_value")))
+        .withColumn("reject", F.expr(f"p_value <= {double_sql(alpha)}"))
+    )
 
 
 def _level_figures(values: DataFrame, family: Sequence[str]) -> DataFrame:
     """Per level: its moments, its median, and the moments of the distances to that median."""
     group = [*family, "level"]
-    medians = quantiles(values, group, {"median": 0.5}).drop("n")
-    distance = F.abs(F.col("value") - F.col("median"))
+    medians = quantiles(values, group, {"median": 0.5}).selectExpr(*all_quoted(group), "median")
     # Two values lie equally far from their midpoint, but for the rounding of that midpoint.
-    rounding = 4 * sys.float_info.epsilon * F.max(F.abs("value"))
-    varies = F.max(distance) - F.min(distance) > rounding
+    rounding = f"{double_sql(4 * sys.float_info.epsilon)} * max(abs(value))"
+    spreads = {
+        "median": "max(median)",
+        "spread": "avg(distance)",
+        "spread_std": f"if(max(distance) - min(distance) > {rounding}, stddev_samp(distance), 0)",
+    }
     return (
         with_group_figures(values, medians, group)
+        .withColumn("distance", F.expr("abs(value - median)"))
         .groupBy(*all_quoted(group))
-        .agg(
-            *moment_columns(),
-            F.max("median").alias("median"),
-            F.avg(distance).alias("spread"),
-            F.when(varies, F.stddev_samp(distance)).otherwise(0.0).alias("spread_std"),
-        )
+        .agg(*named(moments_sql("value") | spreads))
     )
 
 
-def _samples(mean: str, std: str) -> list[_Sample]:
-    return [
-        _Sample(F.expr(f"double(n_{side})"), F.col(f"{mean}_{side}"), F.col(f"{std}_{side}") ** 2)
-        for side in "ab"
-    ]
-
-
-def _large_enough(a: _Sample, b: _Sample) -> Column:
-    return (a.n >= 2) & (b.n >= 2)
+def _with_levene(pairs: DataFrame, alpha: float) -> DataFrame:
+    """For two levels, Levene's statistic is the square of Student's t on the distances."""
+    tested = with_verdict(_with_statistic(pairs, "spread", "spread_std", pooled="true"), alpha)
+    results = ["t * t as w", "p_value as levene_p", "not reject as equal_variance"]
+    return tested.selectExpr("*", *results).drop(*_OUTCOME)
 
 
-def _where_defined(a: _Sample, b: _Sample, t: Column, df: Column) -> tuple[Column, Column]:
-    defined = _large_enough(a, b) & (a.variance + b.variance > 0)
-    return F.when(defined, t), F.when(defined, df)
+def _with_statistic(pairs: DataFrame, mean: str, std: str, pooled: str) -> DataFrame:
+    """Add `t` and `df`: Student's where the SQL condition `pooled` holds, and Welch's elsewhere."""
+    variance_a, variance_b = f"pow({std}_a, 2)", f"pow({std}_b, 2)"
+    student_df = "(n_a + n_b - 2)"
+    common_variance = f"((n_a - 1) * {variance_a} + (n_b - 1) * {variance_b}) / {student_df}"
+    student_error = f"{common_variance} * (1 / n_a + 1 / n_b)"
 
+    error_a, error_b = f"{variance_a} / n_a", f"{variance_b} / n_b"
+    welch_error = f"({error_a} + {error_b})"
+    share_a, share_b = f"{error_a} / {welch_error}", f"{error_b} / {welch_error}"
+    welch_df = f"1 / (pow({share_a}, 2) / (n_a - 1) + pow({share_b}, 2) / (n_b - 1))"
 
-def _student(a: _Sample, b: _Sample) -> tuple[Column, Column]:
-    df = a.n + b.n - 2
-    variance = ((a.n - 1) * a.variance + (b.n - 1) * b.variance) / df
-    t = F.try_divide(a.mean - b.mean, F.sqrt(variance * (1 / a.n + 1 / b.n)))
-    return _where_defined(a, b, t, df)
-
-
-def _welch(a: _Sample, b: _Sample) -> tuple[Column, Column]:
-    error_a, error_b = a.variance / a.n, b.variance / b.n
-    error = error_a + error_b
-    share_a, share_b = F.try_divide(error_a, error), F.try_divide(error_b, error)
-    df = 1 / (share_a**2 / (a.n - 1) + share_b**2 / (b.n - 1))
-    return _where_defined(a, b, F.try_divide(a.mean - b.mean, F.sqrt(error)), df)
+    defined = f"if({_LARGE_ENOUGH}, least({student_error}, {welch_error}) > 0, false)"
+    t = f"({mean}_a - {mean}_b) / sqrt(if({pooled}, {student_error}, {welch_error}))"
+    df = f"if({pooled}, {student_df}, {welch_df})"
+    return (
+        pairs.withColumn("_defined", F.expr(defined))
+        .selectExpr("*", f"if(_defined, {t}, null) as t", f"if(_defined, {df}, null) as df")
+        .drop("_defined")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strataframe.functions.columns import all_quoted
 from strataframe.operators.joins import with_group_figures
 from strataframe.operators.quantiles import values_at_ranks
-from strataframe.operators.rows import DEFAULT_SEED, lottery_number
+from strataframe.operators.rows import DEFAULT_SEED, as_share, lottery_number
 from strataframe.operators.schema import drop_columns, select_columns
 
 TRAIN, VALIDATE, TEST = SPLITS = ("train", "validate", "test")
@@ -42,20 +42,14 @@ def split_exact(
     """
     _check_shares(test_share, validate_share)
     draw = lottery_number(keys, seed, "split")
-
-    def last_ranks(n: Column) -> dict[str, Column]:
-        test = _share_rounded_up(n, test_share)
-        validate = _share_rounded_up(n - test, validate_share)
-        return {"_last_test": test - 1, "_last_validate": test + validate - 1}
+    test = _share_rounded_up_sql("n", test_share)
+    validate = _share_rounded_up_sql(f"(n - {test})", validate_share)
+    last_ranks = {"_last_test": f"{test} - 1", "_last_validate": f"{test} + {validate} - 1"}
 
     draws = table.select(*all_quoted(stratify), draw.alias("value"))
-    cuts = values_at_ranks(draws, stratify, last_ranks).drop("n")
+    cuts = values_at_ranks(draws, stratify, last_ranks).select(*all_quoted(stratify), *last_ranks)
     split = _split_at(draw, F.col("_last_test"), F.col("_last_validate"))
-    return (
-        with_group_figures(table, cuts, stratify)
-        .withColumn("split", split)
-        .drop("_last_test", "_last_validate")
-    )
+    return with_group_figures(table, cuts, stratify).withColumn("split", split).drop(*last_ranks)
 
 
 def split_stable(
@@ -72,7 +66,7 @@ def split_stable(
     fitted, and a stream can be split too.
     """
     _check_shares(test_share, validate_share)
-    uniform = lottery_number(keys, seed, "split") / 2.0**64 + 0.5
+    uniform = as_share(lottery_number(keys, seed, "split"))
     held_out = test_share + (1 - test_share) * validate_share
     return table.withColumn("split", _split_at(uniform, F.lit(test_share), F.lit(held_out)))
 
@@ -82,10 +76,10 @@ def _check_shares(*shares: float) -> None:
         raise ValueError("Shares must lie from 0 to 1")
 
 
-def _share_rounded_up(rows: Column, share: float) -> Column:
-    """Whole-number arithmetic, because 0.2 * 15 is a little over 3 in floating point."""
+def _share_rounded_up_sql(rows: str, share: float) -> str:
+    """Whole-number arithmetic, because 0.07 * 100 is a little over 7 in floating point."""
     parts, whole = Fraction(share).limit_denominator(100_000).as_integer_ratio()
-    return F.call_function("div", rows * parts + (whole - 1), F.lit(whole))
+    return f"(({rows} * {parts} + {whole - 1}) div {whole})"
 
 
 def _split_at(draw: Column, last_test: Column, last_validate: Column) -> Column:

@@ -93,3 +93,6 @@ def choose_cluster_count(
         ),
     }
     return reduce(DataFrame.union, side_by_side(spark, steps).values())
+
+
+JOBS = (mall_flower_elbow_curves, choose_cluster_count)

@@ -36,7 +36,7 @@ def fit_scaler(customers: DataFrame) -> Scaler:
 def sweep_raw_and_scaled(customers: DataFrame, sizes: Sequence[int]) -> dict[str, dict[int, Fit]]:
     """Fit every size twice: on the `raw` numbers and on the `scaled` ones."""
     scalers = {"raw": Scaler.identity(NUMBERS), "scaled": fit_scaler(customers)}
-    sweeps = {name: partial(sweep_kmeans, customers, scaler, sizes) for name, scaler in scalers.items()}
+    sweeps = {name: partial(sweep_kmeans, customers, scalers[name], sizes) for name in scalers}
     return side_by_side(customers.sparkSession, sweeps)
 
 
@@ -96,4 +96,15 @@ def compare_clusterings(spark: SparkSession, source_dir: str) -> DataFrame:
     """How scaling changes the segments: customers counted by raw and by scaled cluster."""
     customers = CUSTOMERS.read(spark, source_dir)
     sweeps = sweep_raw_and_scaled(customers, [SEGMENTS])
-    return cross_tabulate(customers, {space: fits[SEGMENTS].model for space, fits in sweeps.items()})
+    models = {space: fits[SEGMENTS].model for space, fits in sweeps.items()}
+    return cross_tabulate(customers, models)
+
+
+JOBS = (
+    mall_segments,
+    mall_feature_segments,
+    kmeans_centroids,
+    assign_to_given_centres,
+    kmeans_from_given_centres,
+    compare_clusterings,
+)

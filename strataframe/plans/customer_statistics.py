@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataframe.functions.bins import Bins
-from strataframe.functions.text import line_equation
+from strataframe.functions.text import line_equation, verdict_sentence
 from strataframe.operators.correlation import line_fits, with_fitted_values
 from strataframe.operators.density import density_curves
 from strataframe.operators.grouped import group_means, grouped_range, values_by_level
@@ -34,8 +34,8 @@ def with_categories(customers: DataFrame) -> DataFrame:
     return customers.withColumns(
         {
             "male": F.col("gender").eqNullSafe("Male").cast("int"),
-            "age_binned": AGE_BANDS.label(F.col("age")),
-            "income_binned": INCOME_BANDS.label(F.col("annual_income")),
+            "age_binned": AGE_BANDS.label("age"),
+            "income_binned": INCOME_BANDS.label("annual_income"),
         }
     )
 
@@ -89,6 +89,15 @@ def mall_group_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     return _group_tests(CUSTOMERS.read(spark, source_dir))
 
 
+def mall_test_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The outcome of each of `mall_group_tests` as a sentence for a report."""
+    tests = mall_group_tests(spark, source_dir)
+    pair = ["category", "level_a", "level_b"]
+    claim = F.format_string(f"mean {TARGET} is the same for %s %s and %s", *pair)
+    sentence = verdict_sentence(claim, F.col("t"), F.col("p_value"), F.col("reject"))
+    return tests.select(*pair, sentence.alias("verdict"))
+
+
 def density_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
     """The density curve of spending for each gender, age band and income band."""
     return _densities(CUSTOMERS.read(spark, source_dir)).drop("mean")
@@ -116,6 +125,18 @@ def mall_explore(spark: SparkSession, source_dir: str, output_dir: str | None =
         },
     )
     verdict = ["df", "p_value", "reject"]
-    ranks = done["ranks"].selectExpr("'spearman'", "column_a", "column_b", "n", "n", "rho", *verdict)
-    groups = done["groups"].select("category", "level_a", "level_b", "n_a", "n_b", "t", *verdict)
-    return groups.union(ranks).toDF("family", "side_a", "side_b", "n_a", "n_b", "statistic", *verdict)
+    ranks = ["'spearman'", "column_a", "column_b", "n", "n", "rho", *verdict]
+    groups = ["category", "level_a", "level_b", "n_a", "n_b", "t", *verdict]
+    tests = done["groups"].selectExpr(*groups).union(done["ranks"].selectExpr(*ranks))
+    return tests.toDF("family", "side_a", "side_b", "n_a", "n_b", "statistic", *verdict)
+
+
+JOBS = (
+    mall_grouped_range,
+    mall_spearman_tests,
+    fitted_values,
+    mall_group_tests,
+    mall_test_verdicts,
+    density_by_group,
+    mall_explore,
+)

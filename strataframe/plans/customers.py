@@ -15,6 +15,7 @@ from strataframe.plans.extracts import mall_acquire
 from strataframe.plans.outputs import Outputs
 from strataframe.plans.preparation import prepare
 from strataframe.sources.tables import CUSTOMERS
+from strataframe.workspace import snapshot
 
 KEY = "customer_id"
 TARGET = "spending_score"
@@ -30,7 +31,7 @@ def mall_summary(spark: SparkSession, source_dir: str, output_dir: str | None =
     customers = CUSTOMERS.read(spark, source_dir)
     Outputs.of(spark, "mall_summary", output_dir).save_all(
         {
-            "first_rows": head(customers, [KEY]),
+            "first_rows": lambda: head(customers, [KEY]),
             "columns": column_info(customers),
             "statistics": lambda: describe(customers),
             **_null_reports(customers),
@@ -43,6 +44,11 @@ def mall_summary(spark: SparkSession, source_dir: str, output_dir: str | None =
     return binned.unionByName(genders, allowMissingColumns=True)
 
 
+def mall_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten-bin histograms of the customers' age, income and spending."""
+    return frequencies.histograms(CUSTOMERS.read(spark, source_dir), TEN_BINS_EACH)
+
+
 def _null_reports(customers: DataFrame) -> dict[str, DataFrame]:
     return {
         "nulls_by_column": missing.nulls_by_column(customers),
@@ -68,7 +74,8 @@ def mall_prepare_regression(
     of all customers, and `encoded`, `features`, `scaled_features` and `target` by split. Outliers
     are reported, not removed.
     """
-    customers = mall_acquire(spark, source_dir, output_dir)
+    # The copy is CSV, which is too slow to parse again for each of the passes below.
+    customers = snapshot(mall_acquire(spark, source_dir, output_dir))
     pruned = missing.prune_missing(customers)
     prepared = prepare(restore_columns(pruned, StructType([customers.schema[TARGET]])), KEY, TARGET)
     Outputs.of(spark, "mall_prepare_regression", output_dir).save_all(
@@ -93,3 +100,12 @@ def read_prepared_split(spark: SparkSession, source_dir: str) -> DataFrame:
 def split_stable_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split the customers about 60/20/20, so that nobody changes split when the table grows."""
     return split_stable(CUSTOMERS.read(spark, source_dir).select(KEY), [KEY])
+
+
+JOBS = (
+    mall_summary,
+    mall_histograms,
+    outlier_distance_signed,
+    mall_prepare_regression,
+    split_stable_shares,
+)

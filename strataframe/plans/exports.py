@@ -11,7 +11,9 @@ from strataframe.sources import csv_files
 from strataframe.sources.tables import PROPERTIES, SALES
 
 
-def csv_round_trip(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_round_trip(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export all `properties` as CSV with the row key first, and read the export back."""
     export = Outputs.of(spark, "csv_round_trip", output_dir).table("properties", "csv")
     return export.read(export.write(PROPERTIES.read(spark, source_dir)))
@@ -42,3 +44,6 @@ def write_by_error_band(
         F.min("logerror").alias("min_logerror"),
         F.max("logerror").alias("max_logerror"),
     )
+
+
+JOBS = (csv_round_trip, import_csv, write_by_error_band)

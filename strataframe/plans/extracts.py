@@ -31,7 +31,9 @@ class Extract:
     file_format: str = "parquet"
     revision: int = 1
 
-    def load(self, spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    def load(
+        self, spark: SparkSession, source_dir: str, output_dir: str | None = None
+    ) -> DataFrame:
         """Scan the saved copy, building it first unless a complete and current one is there.
 
         Copies lie in `<output_dir>/extracts`, or else under the shared folder. Every extract has
@@ -48,12 +50,14 @@ class Extract:
 
         A source that cannot be found says nothing, so a saved copy outlives its sources.
         """
-        paths = {source.name: source.path(source_dir) for source in self.sources}
-        return {
+        inputs = {
             "extract": f"{self.name}:{self.revision}",
             "source": files.full_uri(spark, source_dir),
-            **{n: files.listing_digest(spark, p) for n, p in paths.items() if files.exists(spark, p)},
         }
+        for source in self.sources:
+            if files.exists(spark, source.path(source_dir)):
+                inputs[source.name] = files.listing_digest(spark, source.path(source_dir))
+        return inputs
 
 
 def _house_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,8 +70,10 @@ def _house_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def _described_sales(spark: SparkSession, source_dir: str, wanted: str) -> DataFrame:
     # A resold property has several rows here, so its id is no row key.
     properties = clear_row_key(PROPERTIES.read(spark, source_dir)).where(wanted)
-    sales = housing.distinct_study_sales(SALES.read(spark, source_dir))
-    sold = balanced_join(properties, sales, ["parcelid"])
+    sales = SALES.read(spark, source_dir)
+    distinct = housing.distinct_study_sales(sales)
+    sold = balanced_join(distinct, properties, ["parcelid"], left_like=sales)
+    sold = sold.selectExpr(*properties.columns, housing.TARGET, "transactiondate")
     return housing.with_descriptions(sold, source_dir, LOOKUPS)
 
 
@@ -121,7 +127,10 @@ def extract_summary(
     extract = extract_geolocated(spark, source_dir, output_dir)
     outputs = Outputs.of(spark, "extract_summary", output_dir)
     saved = outputs.save_all(
-        {"first_rows": head(extract, ["id", housing.TARGET]), "nulls_by_row": nulls_by_row(extract)}
+        {
+            "first_rows": lambda: head(extract, ["id", housing.TARGET]),
+            "nulls_by_row": nulls_by_row(extract),
+        }
     )
     outputs.save("mostly_empty_rows", saved["nulls_by_row"].where("over_limit"))
     return summarize(extract)
@@ -130,3 +139,12 @@ def extract_summary(
 def mall_acquire(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """All customers, unchanged, from a CSV copy that is fetched once."""
     return CUSTOMER_COPY.load(spark, source_dir, output_dir)
+
+
+JOBS = (
+    extract_single_family_narrow,
+    extract_single_family_enriched,
+    extract_geolocated,
+    extract_summary,
+    mall_acquire,
+)

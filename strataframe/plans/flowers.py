@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strataframe.operators.clustering.kmeans import fit_kmeans, sweep_kmeans
 from strataframe.operators.clustering.reports import inertia_curve, points_with_centres
 from strataframe.operators.filters import keep_present
+from strataframe.operators.joins import with_group_figures
 from strataframe.operators.missing import complete_rows
 from strataframe.operators.reshape import melt
 from strataframe.operators.scaling import Scaler
@@ -14,6 +16,7 @@ from strataframe.operators.significance import t_tests
 from strataframe.operators.splits import in_train, split_exact
 from strataframe.plans.outputs import Outputs
 from strataframe.sources.tables import FLOWERS
+from strataframe.workspace import settle
 
 MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 SEGMENTS = 3
@@ -26,7 +29,9 @@ def measured(flowers: DataFrame) -> tuple[DataFrame, Scaler]:
     return complete, Scaler.fit_min_max(complete, MEASURES)
 
 
-def flower_segments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def flower_segments(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Three clusters of the scaled train flowers, beside the species, which plays no part.
 
     Saves `scaled_train`, the `inertia_curve` and the `centres`.
@@ -51,8 +56,21 @@ def cluster_points(spark: SparkSession, source_dir: str) -> DataFrame:
     return points_with_centres(flowers, fit_kmeans(flowers, scaler, SEGMENTS))
 
 
+def flower_species_by_cluster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the clusters recover the species: each species' count and `share` per cluster."""
+    flowers = complete_rows(FLOWERS.read(spark, source_dir), MEASURES)
+    assigned = fit_kmeans(*measured(flowers), SEGMENTS).assign(flowers)
+    counts = settle(assigned.groupBy("cluster", "species").agg(F.count("*").alias("n")))
+    sizes = counts.groupBy("cluster").agg(F.sum("n").alias("size"))
+    sized = with_group_figures(counts, sizes, ["cluster"])
+    return sized.selectExpr(*counts.columns, "n / size as share")
+
+
 def student_t_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each measure differs, for every two species, assuming equal variances."""
     labelled = keep_present(FLOWERS.read(spark, source_dir), ["species"])
     values = melt(labelled, MEASURES, ["species"], into=("measure", "value"))
     return t_tests(values.withColumnRenamed("species", "level"), ["measure"], pooled=True)
+
+
+JOBS = (flower_segments, cluster_points, flower_species_by_cluster, student_t_tests)

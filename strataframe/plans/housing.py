@@ -64,13 +64,8 @@ TAX_MEASURES = (
     "landtaxvaluedollarcnt",
     "taxamount",
 )
-CONTINUOUS_MEASURES = (
-    "basementsqft",
-    "calculatedfinishedsquarefeet",
-    "garagetotalsqft",
-    "lotsizesquarefeet",
-    *TAX_MEASURES,
-)
+AREAS = ("basementsqft", "calculatedfinishedsquarefeet", "garagetotalsqft", "lotsizesquarefeet")
+CONTINUOUS_MEASURES = (*AREAS, *TAX_MEASURES)
 SIZE_AND_TAX_MEASURES = (
     "bathroomcnt",
     "bedroomcnt",
@@ -147,7 +142,8 @@ def latest_sale_first() -> list[Column]:
 def with_sold_flag(properties: DataFrame, sales: DataFrame, name: str) -> DataFrame:
     """Add whether each property's parcel occurs in `sales`."""
     sold = sales.select("parcelid").distinct().withColumn(name, F.lit(True))
-    return balanced_join(properties, sold, ["parcelid"], "left").fillna(False, [name])
+    flagged = balanced_join(properties, sold, ["parcelid"], "left", right_is_unique=True)
+    return flagged.fillna(False, [name])
 
 
 def fit_error_bands(sales: DataFrame) -> Bins:
@@ -157,7 +153,7 @@ def fit_error_bands(sales: DataFrame) -> Bins:
 
 def with_error_band(sales: DataFrame) -> DataFrame:
     """Add `logerror_bin`, by the mean and deviation of these rows."""
-    return sales.withColumn("logerror_bin", fit_error_bands(sales).label(F.col(TARGET)))
+    return sales.withColumn("logerror_bin", fit_error_bands(sales).label(TARGET))
 
 
 def fill_absent(properties: DataFrame) -> DataFrame:

@@ -50,14 +50,15 @@ class CurrentExtract:
     def merge(self, loads: Iterable[tuple[str, DataFrame]], properties: DataFrame) -> None:
         """Merge named loads of sales in turn, passing over those that are merged already."""
         first_day, last_day = housing.STUDY_YEAR
-        located = properties.where(housing.HAS_COORDINATES).select("id", "parcelid", *PROPERTY_FACTS)
+        facts = properties.select("id", "parcelid", *PROPERTY_FACTS)
+        located = facts.where(housing.HAS_COORDINATES)
         for name, sales in loads:
             if name in self.table.merged_loads():
                 continue
             # Dates only move forward, so one before the year can neither add nor remove a sale.
             relevant = sales.where(F.col("transactiondate") >= first_day)
             dated = latest_per_key(relevant, ["parcelid", housing.TARGET], "transactiondate")
-            changes = balanced_join(dated, located, ["parcelid"]).select(
+            changes = balanced_join(dated, located, ["parcelid"], left_like=relevant).select(
                 *KEYS,
                 "parcelid",
                 "transactiondate",
@@ -97,7 +98,11 @@ def extract_incremental_merge(
     load_starts: Sequence[date] = LOAD_STARTS,
 ) -> DataFrame:
     """Merge the loads of sales that are new into the saved `extract`, and return it."""
-    extract = CurrentExtract(Outputs.of(spark, "extract_incremental_merge", output_dir).table("extract"))
+    outputs = Outputs.of(spark, "extract_incremental_merge", output_dir)
+    extract = CurrentExtract(outputs.table("extract"))
     loads = loads_by_arrival(SALES.read(spark, source_dir), load_starts)
     extract.merge(loads, PROPERTIES.read(spark, source_dir))
     return extract.read()
+
+
+JOBS = (extract_incremental_merge,)

@@ -34,7 +34,9 @@ def _parse_and_set_aside(lines: DataFrame, outputs: Outputs) -> DataFrame:
     return parsed.drop("line")
 
 
-def delimited_scan(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def delimited_scan(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every listing line in typed columns, with a `status` that says whether it fits.
 
     Empty lines and headers are skipped. Saves the `bad_lines` with their text and reason.
@@ -56,3 +58,6 @@ def listing_prepare_classification(
     prepared = prepare(listings, "line_no", "target", stratify=["target"])
     outputs.save_all(prepared.tables())
     return prepared.long_form()
+
+
+JOBS = (delimited_scan, listing_prepare_classification)

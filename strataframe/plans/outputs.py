@@ -41,7 +41,7 @@ class Outputs:
         return SavedTable(self.spark, self.path(name), file_format)
 
     def save(self, name: str, table: DataFrame) -> DataFrame:
-        """Save a table and return a scan of it. Each `split`, if it has any, gets its own folder."""
+        """Save a table, with a folder per `split` if it has any, and return a scan of it."""
         saved = self.table(name)
         by_split = ["split"] if "split" in table.columns else []
         return saved.read(saved.write(table, partition_by=by_split))

@@ -42,7 +42,9 @@ class Prepared:
             f"{number_sql(field)} as value, {self.scaler.scaled_sql(field)} as scaled)"
             for field in self.scaler.features
         )
-        typed = F.expr(f"array({cells})").cast("array<struct<feature string, value double, scaled double>>")
+        # The cast gives the array its type even when no feature is left.
+        cell_type = "struct<feature string, value double, scaled double>"
+        typed = F.expr(f"cast(array({cells}) as array<{cell_type}>)")
         key, target = all_quoted([self.key, self.target])
         return self.encoded.select(key, target, "split", F.inline(typed)).select(
             key, "feature", "value", target, "split", "scaled"

@@ -10,8 +10,8 @@ from strataframe.functions.arithmetic import antilog
 from strataframe.operators import missing
 from strataframe.operators.filters import keep_any_of, keep_compared
 from strataframe.operators.frequencies import value_counts
-from strataframe.operators.outliers import Fences, describe_distances, outlier_rows
-from strataframe.operators.profile import column_info
+from strataframe.operators.outliers import Fences, count_outliers, describe_distances, outlier_rows
+from strataframe.operators.profile import column_info, summarize
 from strataframe.operators.rows import first_per_key
 from strataframe.operators.schema import drop_columns, mark_discrete, restore_columns
 from strataframe.plans import housing
@@ -77,7 +77,7 @@ def derive_columns(extract: DataFrame) -> DataFrame:
     derived = {
         "fips": housing.county_name(),
         **housing.census_parts(),
-        "logerror_bin": housing.fit_error_bands(errors).label(F.col(housing.TARGET)),
+        "logerror_bin": housing.fit_error_bands(errors).label(housing.TARGET),
     }
     # Only the date is carried through the choice of sale before it is dropped like the others.
     narrow = drop_columns(extract, [name for name in UNUSED_COLUMNS if name != "transactiondate"])
@@ -99,13 +99,17 @@ def published_columns(clean: DataFrame, derived: StructType) -> DataFrame:
     return restore_columns(clean, derived).select(*names, *later)
 
 
-def load_clean_properties(spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
+def load_clean_properties(
+    spark: SparkSession, source_dir: str, output_dir: str | None
+) -> DataFrame:
     """The rows of `property_clean`, without its reports."""
     derived = snapshot(derive_columns(extract_geolocated(spark, source_dir, output_dir)))
     return published_columns(keep_complete(derived), derived.schema)
 
 
-def property_clean(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def property_clean(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One complete row per sold property, with county, census parts, error band and error ratio.
 
     Saves `nulls_before`, `nulls_after` and `column_roles`.
@@ -148,3 +152,22 @@ def property_outlier_audit(
         }
     )
     return outliers
+
+
+def clean_property_summary(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The profile of the cleaned properties, to set beside `extract_summary`."""
+    return summarize(load_clean_properties(spark, source_dir, output_dir))
+
+
+def clean_property_outliers(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fences and outlier counts of the houses and condominiums that are left after cleaning."""
+    clean = load_clean_properties(spark, source_dir, output_dir)
+    measures = [name for name in housing.SIZE_AND_TAX_MEASURES if name in clean.columns]
+    return count_outliers(keep_any_of(clean, "propertylandusedesc", SINGLE_UNIT_USES), measures)
+
+
+JOBS = (property_clean, property_outlier_audit, clean_property_summary, clean_property_outliers)

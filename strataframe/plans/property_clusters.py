@@ -39,8 +39,7 @@ SEGMENTS_PER_ZIP = 3
 
 def sale_features(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Scaler]:
     """The sales that have all segment features, and the scaler that standardises them."""
-    sources = ["lotsizesquarefeet", "calculatedfinishedsquarefeet", "basementsqft", "garagetotalsqft"]
-    pairs = housing.read_sale_pairs(spark, source_dir, ["id", *sources, "taxamount"])
+    pairs = housing.read_sale_pairs(spark, source_dir, ["id", *housing.AREAS, "taxamount"])
     features = housing.with_space_features(pairs).select("id", *housing.SEGMENT_FEATURES)
     complete = snapshot(complete_rows(features))
     return complete, Scaler.fit_standard(complete, housing.SEGMENT_FEATURES)
@@ -84,7 +83,7 @@ def house_details_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every property's cluster by the indicators of its decade, cooling, heating and land use."""
     descriptions = housing.DETAIL_DESCRIPTIONS
     properties = housing.read_properties(spark, source_dir, ["id", "yearbuilt", *descriptions])
-    decade = housing.DECADES.upper_edge(F.col("yearbuilt")).alias("decade")
+    decade = housing.DECADES.upper_edge("yearbuilt").cast("int").alias("decade")
     details = housing.fill_absent(properties).select("id", decade, *descriptions)
     return cluster_categories(details, ["decade", *descriptions], SEGMENTS)
 
@@ -92,9 +91,9 @@ def house_details_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 def segments_per_zip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three clusters of living area and tax value inside every zip, scaled within the zip."""
     names = {"calculatedfinishedsquarefeet": "area_scaled", "taxvaluedollarcnt": "value_scaled"}
-    properties = complete_rows(housing.read_properties(spark, source_dir, ["id", "regionidzip", *names]))
-    features = list(names.values())
-    scaled = min_max_within_groups(rename_columns(properties, names), features, ["regionidzip"])
+    properties = housing.read_properties(spark, source_dir, ["id", "regionidzip", *names])
+    measured, features = rename_columns(complete_rows(properties), names), list(names.values())
+    scaled = min_max_within_groups(measured, features, ["regionidzip"])
     return cluster_within_groups(scaled, features, ["regionidzip"], SEGMENTS_PER_ZIP)
 
 
@@ -121,6 +120,19 @@ def segment_model_scoring(
     sold = complete_rows(flagged.where("sold"), features)
     model = fit_kmeans(sold, Scaler.fit_standard(sold, features), SEGMENTS)
 
-    saved = Outputs.of(spark, "segment_model_scoring", output_dir).save("model", model.to_table(spark))
-    scored = SegmentModel.from_table(saved).assign(flagged, distance="squared_distance")
-    return scored.selectExpr("id", "sold and cluster is not null as fitted", "cluster", "squared_distance")
+    outputs = Outputs.of(spark, "segment_model_scoring", output_dir)
+    saved = SegmentModel.from_table(outputs.save("model", model.to_table(spark)))
+    return saved.assign(flagged, distance="squared_distance").selectExpr(
+        "id", "sold and cluster is not null as fitted", "cluster", "squared_distance"
+    )
+
+
+JOBS = (
+    property_elbow_curve,
+    cluster_profile,
+    feature_group_segments,
+    house_details_segments,
+    segments_per_zip,
+    segment_error_tests,
+    segment_model_scoring,
+)

@@ -15,7 +15,7 @@ from strataframe.plans.outputs import Outputs
 from strataframe.sources.tables import PROPERTIES, SALES
 from strataframe.workspace import snapshot
 
-ENCODED_DESCRIPTIONS = ("heatingorsystemdesc", "propertylandusedesc")
+ENCODED_COLUMNS = ("propertycountylandusecode", "heatingorsystemdesc", "propertylandusedesc")
 MIN_MAX_MEASURES = (
     "bathroomcnt",
     "bedroomcnt",
@@ -38,27 +38,27 @@ def prune_missing(spark: SparkSession, source_dir: str, output_dir: str | None =
     return restore_columns(pruned, candidates.schema).select(*candidates.columns, columns_kept)
 
 
-def one_hot_encode(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def one_hot_encode(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each property's indicators for use code, heating and land use, spelled as text.
 
-    Saves the wide `encoded` table, which has one column per indicator.
+    Saves the wide `encoded` table, which has the id and one column per indicator.
     """
-    properties = PROPERTIES.read(spark, source_dir)
-    described = housing.with_descriptions(properties, source_dir, ENCODED_DESCRIPTIONS)
-    encoder = OneHotEncoder.fit(described, ["propertycountylandusecode", *ENCODED_DESCRIPTIONS])
+    described = housing.read_properties(spark, source_dir, ["id", *ENCODED_COLUMNS])
+    encoder = OneHotEncoder.fit(described, ENCODED_COLUMNS)
     Outputs.of(spark, "one_hot_encode", output_dir).save("encoded", encoder.transform(described))
     return encoder.spell(described, ["id"])
 
 
 def decade_bins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every property's decade of construction and class of garage size, as label and number."""
-    year, garage = F.col("yearbuilt"), F.col("garagetotalsqft")
     return PROPERTIES.read(spark, source_dir).select(
         "id",
-        housing.DECADES.label(year).alias("decade"),
-        housing.DECADES.number(year).alias("decade_no"),
-        housing.GARAGE_SIZES.label(garage).alias("garage_bin"),
-        housing.GARAGE_SIZES.number(garage).alias("garage_no"),
+        housing.DECADES.label("yearbuilt").alias("decade"),
+        housing.DECADES.number("yearbuilt").alias("decade_no"),
+        housing.GARAGE_SIZES.label("garagetotalsqft").alias("garage_bin"),
+        housing.GARAGE_SIZES.number("garagetotalsqft").alias("garage_no"),
     )
 
 
@@ -89,3 +89,13 @@ def standard_scale(spark: SparkSession, source_dir: str) -> DataFrame:
     features = ["lot_by_sqft", "basement_plus_garage", "taxamount"]
     rows = housing.with_space_features(PROPERTIES.read(spark, source_dir)).select("id", *features)
     return Scaler.fit_standard(rows, features).transform(rows, suffix="_z").drop("taxamount")
+
+
+JOBS = (
+    prune_missing,
+    one_hot_encode,
+    decade_bins,
+    split_stratified,
+    min_max_fit_apply,
+    standard_scale,
+)

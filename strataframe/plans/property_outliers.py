@@ -9,7 +9,12 @@ from strataframe.operators.filters import keep_present
 from strataframe.plans.housing import SIZE_AND_TAX_MEASURES
 from strataframe.sources.tables import PROPERTIES
 
-ZIP_MEASURES = ("calculatedfinishedsquarefeet", "lotsizesquarefeet", "taxvaluedollarcnt", "taxamount")
+ZIP_MEASURES = (
+    "calculatedfinishedsquarefeet",
+    "lotsizesquarefeet",
+    "taxvaluedollarcnt",
+    "taxamount",
+)
 
 
 def iqr_fences(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,3 +43,6 @@ def zip_outlier_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.withColumnRenamed("column_name", "measure").select(
         "id", "measure", "regionidzip", "value", "lower_fence", "upper_fence", "distance"
     )
+
+
+JOBS = (iqr_fences, approx_outlier_counts, outlier_summary, zip_outlier_rows)

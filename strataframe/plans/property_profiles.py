@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataframe.operators import frequencies, missing, profile, rows
-from strataframe.operators.rank_correlation import estimate_spearman
+from strataframe.operators.binned_ranks import estimate_spearman
+from strataframe.operators.filters import keep_compared
 from strataframe.operators.schema import mark_discrete
 from strataframe.plans import housing
 from strataframe.plans.property_cleaning import DISCRETE_NUMBERS
@@ -58,10 +59,10 @@ def nulls_by_row(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_null_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shape of each main source table and the share of its cells that are missing."""
-    rates = [
-        missing.null_rate(table.read(spark, source_dir)).select(F.lit(table.name).alias("table_name"), "*")
-        for table in (PROPERTIES, SALES, CUSTOMERS, FLOWERS)
-    ]
+    rates = []
+    for table in (PROPERTIES, SALES, CUSTOMERS, FLOWERS):
+        rate = missing.null_rate(table.read(spark, source_dir))
+        rates.append(rate.select(F.lit(table.name).alias("table_name"), "*"))
     return reduce(DataFrame.union, rates)
 
 
@@ -71,6 +72,14 @@ def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return frequencies.rank_by_frequency(frequencies.value_counts(texts, TEXT_COLUMNS))
 
 
+def garage_size_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every garage area, counted and ranked, which shows the standard sizes to bin on."""
+    garages = keep_compared(PROPERTIES.read(spark, source_dir), "garagetotalsqft", ">", 0)
+    counts = frequencies.value_counts(garages, ["garagetotalsqft"], "double")
+    ranked = frequencies.rank_by_frequency(counts)
+    return ranked.selectExpr("value as garagetotalsqft", "n", "frequency_rank")
+
+
 def histograms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten-bin histograms of the size and tax measures, and a finer one of the garages' areas."""
     garages = F.expr("if(garagetotalsqft > 0, garagetotalsqft, null)")
@@ -97,4 +106,23 @@ def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_spearman(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rank correlation of every two size and tax measures, to within 0.02."""
-    return estimate_spearman(PROPERTIES.read(spark, source_dir), sorted(housing.SIZE_AND_TAX_MEASURES))
+    measures = sorted(housing.SIZE_AND_TAX_MEASURES)
+    return estimate_spearman(PROPERTIES.read(spark, source_dir), measures)
+
+
+JOBS = (
+    head_transposed,
+    column_roles,
+    describe_numeric,
+    approx_describe,
+    nulls_by_column,
+    nulls_by_row,
+    table_null_rates,
+    value_counts,
+    garage_size_counts,
+    histograms,
+    distinct_values,
+    distinct_counts,
+    approx_distinct_counts,
+    approx_spearman,
+)

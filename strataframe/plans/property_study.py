@@ -33,7 +33,9 @@ CATEGORIES = ("bathroomcnt", "bedroomcnt", *housing.DETAIL_DESCRIPTIONS, "county
 _FAMILY = ("category", "measure")
 
 
-def property_split(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def property_split(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split the cleaned properties exactly 60/20/20 into train, validate and test.
 
     Saves the `rows`, `features` and `target` of each split, and their `shapes`.
@@ -41,7 +43,8 @@ def property_split(spark: SparkSession, source_dir: str, output_dir: str | None
     outputs = Outputs.of(spark, "property_split", output_dir)
     rows = outputs.save("rows", _load_split(spark, source_dir, output_dir))
     features, target = features_and_target(rows, ["id", "split"], TARGET)
-    outputs.save_all({"features": features, "target": target, "shapes": shapes(separate_splits(rows))})
+    split_shapes = shapes(separate_splits(rows))
+    outputs.save_all({"features": features, "target": target, "shapes": split_shapes})
     return rows.select("id", TARGET, "split")
 
 
@@ -60,7 +63,7 @@ def property_explore(
     """
     outputs = Outputs.of(spark, "property_explore", output_dir)
     rows = _load_split(spark, source_dir, output_dir)
-    rows = outputs.save("split", rows.withColumn("decade", housing.DECADES.label(F.col("yearbuilt"))))
+    rows = outputs.save("split", rows.withColumn("decade", housing.DECADES.label("yearbuilt")))
     train = rows.where(in_train())
     values = _tested_values(train)
     garages = train.where("garagetotalsqft > 0")
@@ -69,7 +72,7 @@ def property_explore(
         for category, level in housing.SUBGROUPS_OF_INTEREST.items()
     )
     findings = {
-        "sample": sample_rows(train, ["id"], housing.PLOT_SAMPLE_ROWS),
+        "sample": lambda: sample_rows(train, ["id"], housing.PLOT_SAMPLE_ROWS),
         "correlations": pearson_matrix(train, MEASURES),
         "lines": lines_against(train, housing.CONTINUOUS_MEASURES, TARGET),
         "densities": lambda: density_curves(values, [*_FAMILY, "level"]),
@@ -161,7 +164,8 @@ def property_study_run(
         stage("model", lambda: fit_kmeans(*_segment_inputs(rows), housing.SEGMENTS).to_table(spark))
     )
     segments = stage("segments", lambda: _segments(rows, model))
-    centres = stage("centres", lambda: cluster_summary(segments.where(in_train()), model).where("n > 0"))
+    train = segments.where(in_train())
+    centres = stage("centres", lambda: cluster_summary(train, model).where("n > 0"))
 
     stages = {
         "extract": extract,
@@ -172,3 +176,6 @@ def property_study_run(
         "centres": centres.select(*housing.SEGMENT_FEATURES),
     }
     return shapes(stages, "stage")
+
+
+JOBS = (property_split, property_explore, property_segments, property_study_run)

@@ -10,6 +10,7 @@ from strataframe.operators.filters import keep_present
 from strataframe.operators.grouped import group_means, grouped_range, sigma_range
 from strataframe.operators.joins import balanced_join, side_by_side_on_key, with_group_figures
 from strataframe.operators.profile import describe
+from strataframe.operators.quantiles import column_quantiles
 from strataframe.operators.rows import first_per_key, sample_rows
 from strataframe.operators.schema import rename_columns
 from strataframe.plans import housing
@@ -55,7 +56,7 @@ def scatter_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     measures = housing.CONTINUOUS_MEASURES
     sales = keep_present(SALES.read(spark, source_dir), [TARGET]).select("parcelid", TARGET)
     properties = housing.read_properties(spark, source_dir, ["id", "parcelid", *measures])
-    population = balanced_join(properties, sales.distinct(), ["parcelid"])
+    population = balanced_join(sales.distinct(), properties, ["parcelid"], left_like=sales)
     keys = ["id", TARGET]
     return sample_rows(population.select(*keys, *measures), keys, housing.PLOT_SAMPLE_ROWS)
 
@@ -67,12 +68,20 @@ def describe_error_by_zip(spark: SparkSession, source_dir: str) -> DataFrame:
     return describe(pairs, [TARGET], ["regionidzip"]).drop("column_name")
 
 
+def county_error_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact percentiles of the error in each county, out into the tails that quartiles hide."""
+    pairs = housing.read_priced_pairs(spark, source_dir, ["fips"])
+    errors = snapshot(pairs.select(housing.county_name().alias("county_name"), TARGET))
+    shares = {f"p{percent:02d}": percent / 100 for percent in (1, 5, 25, 50, 75, 95, 99)}
+    return column_quantiles(errors, [TARGET], shares, ["county_name"]).drop("column_name")
+
+
 def county_error_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per county, how many properties' last 2017 sale was estimated too low, right or too high."""
     sales = housing.distinct_study_sales(keep_present(SALES.read(spark, source_dir), [TARGET]))
     last_sales = first_per_key(sales, ["parcelid"], housing.latest_sale_first())
     properties = housing.read_properties(spark, source_dir, ["parcelid", "fips"])
-    sold = balanced_join(properties, last_sales, ["parcelid"])
+    sold = balanced_join(properties, last_sales, ["parcelid"], right_is_unique=True)
     errors = snapshot(sold.select(housing.county_name().alias("county_name"), TARGET))
     report = grouped_range(housing.with_error_band(errors), TARGET, ["county_name", "logerror_bin"])
     return rename_columns(report, _ERROR_RANGE_NAMES)
@@ -86,19 +95,21 @@ def property_grouped_range(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     binned = housing.with_error_band(snapshot(housing.fill_absent(pairs))).withColumns(
         {
-            "decade": housing.DECADES.label(F.col("yearbuilt")),
-            "garage_bin": housing.GARAGE_SIZES.label(F.col("garagetotalsqft")),
+            "decade": housing.DECADES.label("yearbuilt"),
+            "garage_bin": housing.GARAGE_SIZES.label("garagetotalsqft"),
         }
     )
     by = ["logerror_bin", "regionidzip", "decade", "garage_bin", *traits]
-    return rename_columns(grouped_range(binned, TARGET, by), _ERROR_RANGE_NAMES).drop("logerror_range")
+    report = rename_columns(grouped_range(binned, TARGET, by), _ERROR_RANGE_NAMES)
+    return report.drop("logerror_range")
 
 
 def group_means_sigma_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mean error per kind of cooling, heating and land use, beside the three-sigma range."""
     categories = housing.DETAIL_DESCRIPTIONS
     pairs = snapshot(housing.fill_absent(housing.read_priced_pairs(spark, source_dir, categories)))
-    return with_group_figures(group_means(pairs, TARGET, categories), sigma_range(pairs, TARGET), ())
+    means = group_means(pairs, TARGET, categories)
+    return with_group_figures(means, sigma_range(pairs, TARGET), by=())
 
 
 def tract_error_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,3 +128,17 @@ def tract_error_summary(spark: SparkSession, source_dir: str) -> DataFrame:
             F.avg(antilog(F.col(TARGET))).alias("mean_error"),
         )
     )
+
+
+JOBS = (
+    parcels_with_sales,
+    align_on_key,
+    first_sale_per_parcel,
+    scatter_sample,
+    describe_error_by_zip,
+    county_error_percentiles,
+    county_error_bands,
+    property_grouped_range,
+    group_means_sigma_range,
+    tract_error_summary,
+)

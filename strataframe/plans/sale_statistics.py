@@ -46,7 +46,8 @@ def sale_spearman_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def levene_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the error is equally spread, for every two land uses."""
-    return significance.levene_tests(snapshot(_errors_by(spark, source_dir, "propertylandusetypeid")))
+    errors = snapshot(_errors_by(spark, source_dir, "propertylandusetypeid"))
+    return significance.levene_tests(errors)
 
 
 def welch_t_tests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def _errors_by(spark: SparkSession, source_dir: str, category: str) -> DataFrame
 def category_test_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the mean error differs, for every two levels of seven property categories."""
     pairs = housing.read_priced_pairs(spark, source_dir, [*CODED_CATEGORIES, "yearbuilt"])
-    decade = housing.DECADES.upper_edge(F.col("yearbuilt"))
+    decade = housing.DECADES.upper_edge("yearbuilt")
     pairs = snapshot(pairs.withColumn("decade", decade).drop("yearbuilt"))
     values = values_by_level(pairs, TARGET, [*CODED_CATEGORIES, "decade"], "double")
     return significance.compare_levels(values, ["category"])
@@ -72,7 +73,8 @@ def category_test_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
 def band_test_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each measure differs between sales estimated too low, about right and too high."""
     pairs = housing.fill_absent(housing.read_priced_pairs(spark, source_dir, CONTINUOUS_MEASURES))
-    levels = significance.listed_levels(spark, "measure", dict.fromkeys(pairs.columns, SIGMA_LABELS))
+    bands = dict.fromkeys(pairs.columns, SIGMA_LABELS)
+    levels = significance.listed_levels(spark, "measure", bands)
     values = _measures_by_band(pairs).withColumnRenamed("logerror_bin", "level")
     return significance.compare_levels(values, ["measure"], levels=levels)
 
@@ -96,11 +98,26 @@ def subgroup_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def density_vs_population(spark: SparkSession, source_dir: str) -> DataFrame:
     """Density curves of the error for condominiums, for county 059 and for all sales."""
-    subgroups = {level: F.col(name) == level for name, level in housing.SUBGROUPS_OF_INTEREST.items()}
-    return density_against_population(_land_uses_and_counties(spark, source_dir), TARGET, subgroups)
+    chosen = {level: F.col(name) == level for name, level in housing.SUBGROUPS_OF_INTEREST.items()}
+    return density_against_population(_land_uses_and_counties(spark, source_dir), TARGET, chosen)
 
 
 def _land_uses_and_counties(spark: SparkSession, source_dir: str) -> DataFrame:
-    pairs = housing.read_priced_pairs(spark, source_dir, ["propertylandusedesc", "censustractandblock"])
+    columns = ["propertylandusedesc", "censustractandblock"]
+    pairs = housing.read_priced_pairs(spark, source_dir, columns)
     county = housing.census_parts()["county"].alias("county")
     return snapshot(pairs.select(TARGET, "propertylandusedesc", county))
+
+
+JOBS = (
+    pearson_matrix,
+    target_line_fits,
+    sale_spearman_tests,
+    levene_tests,
+    welch_t_tests,
+    category_test_sweep,
+    band_test_sweep,
+    approx_density_sweep,
+    subgroup_tests,
+    density_vs_population,
+)

@@ -1,5 +1,6 @@
 SELECT column_name,
-       CASE max(type) WHEN 'VARCHAR' THEN 'text' WHEN 'DOUBLE' THEN 'float' ELSE 'integer' END AS kind,
+       CASE max(type) WHEN 'VARCHAR' THEN 'text' WHEN 'DOUBLE' THEN 'float'
+            ELSE 'integer' END AS kind,
        CASE WHEN column_name = 'id' THEN 'key'
             WHEN kind = 'text' OR column_name IN (
                 'parcelid', 'bathroomcnt', 'bedroomcnt', 'fips', 'garagecarcnt', 'latitude',

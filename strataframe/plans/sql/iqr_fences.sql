@@ -1,4 +1,2 @@
-SELECT column_name, count(value) AS n, q1, q3, q3 - q1 AS iqr, lower_fence, upper_fence,
-       count(*) FILTER (excess < 0) AS n_below, count(*) FILTER (excess > 0) AS n_above
-FROM (SELECT *, ${fences} FROM (${size_and_tax_values}) WINDOW peers AS (PARTITION BY column_name))
-GROUP BY column_name, q1, q3, lower_fence, upper_fence
+WITH numbers AS (${size_and_tax_values})
+${outlier_counts}

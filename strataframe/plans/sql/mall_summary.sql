@@ -3,7 +3,8 @@ WITH numbers AS (
     FROM mall_customers UNPIVOT (value FOR column_name IN (age, annual_income, spending_score))
 ), ranges AS (
     SELECT column_name,
-           if(min(value) < max(value), 0, 0.001 * coalesce(nullif(abs(min(value)), 0), 1)) AS margin,
+           if(min(value) < max(value), 0, 0.001 * coalesce(nullif(abs(min(value)), 0), 1))
+               AS margin,
            min(value) - margin AS low, max(value) + margin AS high
     FROM numbers GROUP BY column_name
 ), bins AS (

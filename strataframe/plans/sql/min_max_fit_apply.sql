@@ -2,7 +2,8 @@ WITH flagged AS (
     SELECT id,
            parcelid IN (SELECT parcelid FROM predictions_2017 WHERE year(transactiondate) = 2017)
                AS fitted,
-           bathroomcnt, bedroomcnt, calculatedfinishedsquarefeet, lotsizesquarefeet, taxvaluedollarcnt
+           bathroomcnt, bedroomcnt, calculatedfinishedsquarefeet, lotsizesquarefeet,
+           taxvaluedollarcnt
     FROM (${properties})
 )
 SELECT id, fitted,

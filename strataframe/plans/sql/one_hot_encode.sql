@@ -10,7 +10,8 @@ WITH cells AS (
 )
 SELECT id, column_name,
        coalesce(
-           array_to_string(list_transform(levels, lambda known: if(known = level, '1', '0')), ''), ''
+           array_to_string(list_transform(levels, lambda known: if(known = level, '1', '0')), ''),
+           ''
        ) AS indicators,
        if(list_contains(levels, level), column_name || '_' || level, NULL) AS active
 FROM cells JOIN encoded USING (column_name)

@@ -1,11 +1,14 @@
 -- One complete row per sold property. A dropped column is null.
 WITH latest AS (
     SELECT * FROM (${geolocated_sales})
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY transactiondate DESC, logerror NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY transactiondate DESC, logerror NULLS LAST
+    ) = 1
 ), derived AS (
     SELECT id, parcelid, coalesce(basementsqft, 0) AS basementsqft, bathroomcnt, bedroomcnt,
            calculatedfinishedsquarefeet, ${county_name} AS fips,
-           coalesce(garagecarcnt, 0) AS garagecarcnt, coalesce(garagetotalsqft, 0) AS garagetotalsqft,
+           coalesce(garagecarcnt, 0) AS garagecarcnt,
+           coalesce(garagetotalsqft, 0) AS garagetotalsqft,
            latitude, longitude, lotsizesquarefeet, rawcensustractandblock, regionidzip, yearbuilt,
            structuretaxvaluedollarcnt, taxvaluedollarcnt, landtaxvaluedollarcnt, taxamount,
            censustractandblock, logerror,

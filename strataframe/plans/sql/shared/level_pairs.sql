@@ -14,7 +14,8 @@ WITH centred AS (
 SELECT family, a.level AS level_a, b.level AS level_b, a.n AS n_a, b.n AS n_b,
        a.mean AS mean_a, b.mean AS mean_b, a.median AS median_a, b.median AS median_b,
        a.n > 1 AND b.n > 1 AS enough,
-       if(enough AND a.variance + b.variance > 0, CAST(a.n + b.n - 2 AS DOUBLE), NULL) AS student_df,
+       if(enough AND a.variance + b.variance > 0, CAST(a.n + b.n - 2 AS DOUBLE), NULL)
+           AS student_df,
        (a.mean - b.mean) / sqrt(
            ((a.n - 1) * a.variance + (b.n - 1) * b.variance) / student_df * (1 / a.n + 1 / b.n)
        ) AS student_t,

@@ -12,7 +12,8 @@ WITH ranked AS (
            if(n > 2 AND min(a) < max(a) AND min(b) < max(b), corr(rank_a, rank_b), NULL) AS rho,
            if(min(a) < max(a), regr_slope(b, a), NULL) AS slope,
            if(min(a) < max(a), regr_intercept(b, a), NULL) AS intercept
-    FROM (SELECT DISTINCT column_a, column_b FROM paired) LEFT JOIN ranked USING (column_a, column_b)
+    FROM (SELECT DISTINCT column_a, column_b FROM paired)
+        LEFT JOIN ranked USING (column_a, column_b)
     GROUP BY column_a, column_b
 ), tested AS (
     SELECT *, ${p_value} AS p_value

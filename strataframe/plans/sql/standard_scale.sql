@@ -1,6 +1,7 @@
 WITH features AS (
     SELECT id, lotsizesquarefeet / nullif(calculatedfinishedsquarefeet, 0) AS lot_by_sqft,
-           coalesce(basementsqft, 0) + coalesce(garagetotalsqft, 0) AS basement_plus_garage, taxamount
+           coalesce(basementsqft, 0) + coalesce(garagetotalsqft, 0) AS basement_plus_garage,
+           taxamount
     FROM (${properties})
 )
 SELECT * EXCLUDE (taxamount),

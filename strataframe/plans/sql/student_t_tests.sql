@@ -1,6 +1,7 @@
 WITH observations AS (
     SELECT family, species AS level, value
-    FROM flowers UNPIVOT (value FOR family IN (sepal_length, sepal_width, petal_length, petal_width))
+    FROM flowers
+    UNPIVOT (value FOR family IN (sepal_length, sepal_width, petal_length, petal_width))
     WHERE species IS NOT NULL AND NOT isnan(value)
 ), levels AS (${observed_levels}),
 tested AS (

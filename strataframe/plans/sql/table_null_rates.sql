@@ -8,11 +8,13 @@ WITH gaps AS (
     UNION ALL
     SELECT 'flowers', 5, 5 - ${filled_cells}
     FROM (
-        SELECT species, CASE WHEN NOT isnan(COLUMNS('length|width')) THEN COLUMNS('length|width') END
+        SELECT species,
+               CASE WHEN NOT isnan(COLUMNS('length|width')) THEN COLUMNS('length|width') END
         FROM flowers
     ) subject
 )
-SELECT table_name, count(*) AS row_count, column_count, CAST(sum(missing) AS BIGINT) AS missing_cells,
+SELECT table_name, count(*) AS row_count, column_count,
+       CAST(sum(missing) AS BIGINT) AS missing_cells,
        100 * missing_cells / (row_count * column_count) AS percent_missing,
        count(*) FILTER (missing = 0) AS complete_rows
 FROM gaps

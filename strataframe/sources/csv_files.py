@@ -5,10 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from strataframe.functions.columns import quoted, text_sql
-from strataframe.operators.reshape import per_column
+from strataframe.functions.columns import array_sql, quoted, text_sql
+from strataframe.operators.reshape import melt, with_absent_columns
 from strataframe.operators.schema import rename_columns, set_row_key
 
 _DIALECT = {
@@ -21,9 +22,18 @@ _DIALECT = {
 # A file with line breaks inside quotes cannot be split between tasks, so files are kept short.
 WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "500000"}
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-_LONGEST_DECIMAL = 38
+_INTEGER = text_sql(r"\A[+-]?[0-9]+\z")
+_NUMBER = text_sql(r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z")
+_FITS_BIGINT = "(length(value) < 19 or try_cast(value as bigint) is not null)"
+
+# From narrow to wide: the test that a value passes, its kind, and a type that holds it.
+_WIDTHS = (
+    (f"value rlike {_INTEGER} and {_FITS_BIGINT}", "integer", "bigint"),
+    (f"length(value) between 19 and 38 and value rlike {_INTEGER}", "integer", "decimal(38,0)"),
+    (f"length(value) > 38 and value rlike {_INTEGER}", "integer", "double"),
+    (f"value rlike {_NUMBER}", "float", "double"),
+    ("value is not null", "text", "string"),
+)
 
 
 def read_options() -> dict[str, str]:
@@ -64,28 +74,28 @@ def read_csv_as_text(
 def infer_kinds(texts: DataFrame) -> DataFrame:
     """Judge every value of each text column, in one pass.
 
-    `kind` is `integer`, `float` or `text`, whichever is the narrowest that fits all values, and null
-    without values. `dtype` is a Spark type that holds them. Spark's own inference is not used
-    because it takes codes such as `010D` for numbers.
+    `kind` is the narrowest of `integer`, `float` and `text` that fits all values, and null without
+    values. `dtype` is a Spark type that holds them. Spark's own inference is not used because it
+    takes codes such as `010D` for numbers.
     """
-
-    def figures(field: StructField) -> dict[str, str]:
-        text = quoted(field.name)
-        width = (
-            f"max(case when {text} is null then null when {text} rlike {text_sql(_INTEGER)} "
-            f"then case when length({text}) < 19 or try_cast({text} as bigint) is not null then 0 "
-            f"when length({text}) <= {_LONGEST_DECIMAL} then 1 else 2 end "
-            f"when {text} rlike {text_sql(_NUMBER)} then 3 else 4 end)"
+    tests, kinds, dtypes = zip(*_WIDTHS)
+    width = " ".join(f"when {test} then {place}" for place, test in enumerate(tests))
+    found = (
+        melt(texts, texts.columns, dtype="string", with_missing=True)
+        .groupBy("column_name")
+        .agg(
+            F.expr(f"max(case {width} end) as width"),
+            F.expr("count(value) as non_null"),
+            F.expr("count(*) as row_count"),
         )
-        dtypes = f"array('bigint', 'decimal({_LONGEST_DECIMAL},0)', 'double', 'double', 'string')"
-        return {
-            "kind": f"array('integer', 'integer', 'integer', 'float', 'text')[{width}]",
-            "dtype": f"coalesce({dtypes}[{width}], 'string')",
-            "non_null": f"count({text})",
-            "row_count": "count(*)",
-        }
-
-    return per_column(texts, texts.columns, figures)
+    )
+    return with_absent_columns(found, texts.columns, ["non_null", "row_count"]).selectExpr(
+        "column_name",
+        f"get({array_sql(map(text_sql, kinds))}, width) as kind",
+        f"coalesce(get({array_sql(map(text_sql, dtypes))}, width), 'string') as dtype",
+        "non_null",
+        "row_count",
+    )
 
 
 def apply_kinds(texts: DataFrame, kinds: DataFrame) -> DataFrame:

@@ -70,26 +70,27 @@ class DelimitedLayout:
         ]
         return (
             lines.withColumn("_fields", _once(self._fields(line)))
-            .withColumn("_texts", _once(self._texts(F.col("_fields"))))
+            .withColumn("_texts", _once(self._texts()))
             .withColumn("status", _once(status))
             .select(*all_quoted(lines.columns), "status", *fields)
         )
 
     def _fields(self, line: Column) -> Column:
-        """The line's fields with their quotes; null unless it has just the right number."""
+        """The line's fields with their quotes; null if its quotes are out of place."""
         separator = re.escape(self.separator)
         field = f'"(?:[^"]++|"")*+"|[^"{separator}]*+'
         closed = F.concat(line, F.lit(self.separator))
-        well_formed = closed.rlike(rf"\A(?:(?:{field}){separator}){{{len(self.types)}}}\z")
-        return F.when(well_formed, F.regexp_extract_all(closed, F.lit(f"({field}){separator}")))
-
-    def _texts(self, fields: Column) -> Column:
-        def unquoted(field: Column) -> Column:
-            inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-            return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+        return F.when(~line.contains('"'), F.split(line, separator)).when(
+            closed.rlike(rf"\A(?:(?:{field}){separator}){{{len(self.types)}}}\z"),
+            F.regexp_extract_all(closed, F.lit(f"({field}){separator}")),
+        )
 
-        texts = [unquoted(F.get(fields, position)) for position in range(len(self.types))]
-        return F.when(fields.isNotNull(), F.array(*texts))
+    def _texts(self) -> Column:
+        """The values in `_fields`; null unless there are just as many as the layout has."""
+        inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+        value = f"""nullif(if(startswith(field, '"'), {inner}, field), '')"""
+        fits = f"array_size(_fields) = {len(self.types)}"
+        return F.expr(f"if({fits}, transform(_fields, field -> {value}), null)")
 
 
 def _once(value: Column) -> Column:

@@ -2,8 +2,8 @@
 
 An upsert writes only the load's own rows, so it costs what the load costs, however large the table
 has grown. Readers combine the stored rows with the loads that came since, and after a few loads
-these are folded into a new copy. A load and the record of its name are published together, so a stop
-can neither lose nor double it. There must be one writer at a time.
+these are folded into a new copy. A load and the record of its name are published together, so a
+stop can neither lose nor double it. There must be one writer at a time.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Saved tables that are replaced in one step and never served half written.
 
 Every write goes to a new numbered folder, and a manifest is added to it last. Readers take the
-highest folder that has a manifest. Nothing is overwritten or deleted, so a stop at any moment leaves
-the previous version in force and a reader that is under way is not disturbed.
+highest folder that has a manifest. Nothing is overwritten or deleted, so a stop at any moment
+leaves the previous version in force and a reader that is under way is not disturbed.
 """
 
 from __future__ import annotations
@@ -30,13 +30,14 @@ class Version:
     """One complete write of a table, with the `notes` that its writer left."""
 
     name: str
+    file_format: str
     schema: StructType
     notes: Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class SavedTable:
-    """A table in the folder `path`, as `parquet` or as `csv` with headers."""
+    """A table in the folder `path`, written as `parquet` or as `csv` with headers."""
 
     spark: SparkSession
     path: str
@@ -48,7 +49,8 @@ class SavedTable:
             manifest = files.join_path(self.path, name, _MANIFEST)
             if files.exists(self.spark, manifest):
                 content = json.loads(files.read_text(self.spark, manifest))
-                return Version(name, StructType.fromJson(content["schema"]), content["notes"])
+                schema = StructType.fromJson(content["schema"])
+                return Version(name, content["format"], schema, content["notes"])
         return None
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -57,7 +59,7 @@ class SavedTable:
         if version is None:
             raise FileNotFoundError(f"No complete table has been saved in {self.path}")
         folder = self.folder(version)
-        if self.file_format == "csv":
+        if version.file_format == "csv":
             return csv_files.read_csv(self.spark, folder, version.schema)
         stored = self.spark.read.schema(version.schema).parquet(folder)
         if stored.columns == version.schema.names:
@@ -80,12 +82,14 @@ class SavedTable:
             raise ValueError("Only Parquet tables can be partitioned")
         numbers = [int(_VERSION_NAME.fullmatch(name)[1]) for name in self._version_names()]
         name = f"v{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
-        version = Version(name, table.schema, notes or {})
+        version = Version(name, self.file_format, table.schema, notes or {})
         if self.file_format == "csv":
             csv_files.write_csv(table, self.folder(version))
         else:
             table.write.partitionBy(*partition_by).parquet(self.folder(version))
-        manifest = json.dumps({"schema": version.schema.jsonValue(), "notes": version.notes})
+        manifest = json.dumps(
+            {"format": self.file_format, "schema": table.schema.jsonValue(), "notes": version.notes}
+        )
         files.publish_text(self.spark, files.join_path(self.folder(version), _MANIFEST), manifest)
         return version
 

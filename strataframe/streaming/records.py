@@ -67,7 +67,8 @@ def stream_delimited_ingest(
     """
     run = StreamRun.of(spark, "stream_delimited_ingest", source_dir, output_dir, batch_limit)
     complete = F.expr(" and ".join(f"{name} is not null" for name in listings.LAYOUT.types))
-    outcome = F.when(F.col("status") != OK, F.col("status")).when(complete, KEPT).otherwise(INCOMPLETE)
+    status = F.col("status")
+    outcome = F.when(status != OK, status).when(complete, KEPT).otherwise(INCOMPLETE)
     kept = F.col("outcome") == KEPT
     judged = (
         listings.LAYOUT.parse(run.arriving(LISTING_LINES))
@@ -81,3 +82,6 @@ def stream_delimited_ingest(
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
     )
+
+
+JOBS = (stream_column_profile, stream_segment_assignment, stream_delimited_ingest)

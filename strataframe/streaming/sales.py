@@ -111,3 +111,6 @@ def stream_outlier_scores(
         F.abs(excess).alias("logerror_outlier"),
     )
     return run.append(flagged, "flagged")
+
+
+JOBS = (stream_enrich_sales, stream_latest_sales, stream_subgroup_tests, stream_outlier_scores)

@@ -20,6 +20,9 @@ from strataframe import files
 # A table whose files or rows take at most this much may be copied to every executor.
 SMALL_TABLE_BYTES = 10 * 1024 * 1024
 
+# Figures of up to this many groups are kept in the plan rather than written out.
+MOST_INLINE_ROWS = 20_000
+
 Result = TypeVar("Result")
 
 
@@ -51,6 +54,17 @@ def snapshot(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def settle(figures: DataFrame) -> DataFrame:
+    """Compute a table of per-group figures, which is usually tiny, for repeated use.
+
+    Up to `MOST_INLINE_ROWS` rows become part of the plan. A longer table gets a `snapshot`.
+    """
+    rows = figures.limit(MOST_INLINE_ROWS + 1).toArrow()
+    if rows.num_rows > MOST_INLINE_ROWS:
+        return snapshot(figures)
+    return figures.sparkSession.createDataFrame(rows, figures.schema)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for the passes of one block, then release it."""

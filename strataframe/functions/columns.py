@@ -47,8 +47,9 @@ def array_sql(items: Iterable[str]) -> str:
 
 
 def text_sql(text: str) -> str:
-    """SQL text for a string constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """SQL text for a string constant. `$` is escaped, or Spark would expand `${setting}`."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
 
 
 def double_sql(number: float | None) -> str:

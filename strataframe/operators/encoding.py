@@ -127,6 +127,8 @@ def _sorted_levels(table: DataFrame, names: Sequence[str]) -> dict[str, list[str
 
 
 def _claim(name: str, taken: set[str]) -> str:
+    # The name comes from the data, and Spark expands `${setting}` even inside a quoted name.
+    name = name.replace("${", "$_{")
     variants = (name if copy == 1 else f"{name}_{copy}" for copy in count(1))
     free = next(variant for variant in variants if variant.lower() not in taken)
     taken.add(free.lower())

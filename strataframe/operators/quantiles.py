@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strataframe.functions.columns import all_quoted, double_sql, named, partition_sql, quoted
 from strataframe.operators.grouped import moments_sql
-from strataframe.operators.joins import look_up
+from strataframe.operators.joins import look_up, with_group_figures
 from strataframe.operators.reshape import melt
 from strataframe.workspace import settle, snapshot
 
@@ -90,6 +90,7 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, st
 
     values = values.selectExpr(*group, "value", f"{_FIRST_CELL} as _cell", "1L as _copies")
     first_cells = settle(_count_first_cells(values, by).where(wanted))
+    group_moments = _sharpened(first_cells.selectExpr(*group, "n", *_MOMENTS), values, by)
     cells = first_cells.drop(*_MOMENTS)
     while not cells.where(crowded).isEmpty():
         candidates = _inside(values, cells.where(_MIXED), by).groupBy(*group, "value", "_cell")
@@ -102,7 +103,7 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, st
     picks = {name: f"max(_low) filter (where {held})" for name, held in holds.items()}
     return (
         single_values.unionByName(cells.where(f"not {_MIXED}"), allowMissingColumns=True)
-        .unionByName(first_cells.selectExpr(*group, "n", *_MOMENTS), allowMissingColumns=True)
+        .unionByName(group_moments, allowMissingColumns=True)
         .groupBy(*group, "n")
         .agg(*named(figures | picks))
     )
@@ -138,6 +139,20 @@ def _count_first_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _sharpened(moments: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Measure a deviation again, from the minimum, where it is too small beside the values to
+    have kept nine digits. That takes one more pass and is rarely needed."""
+    blurred = "std > 0 and std < 1e-6 * abs(mean)"
+    if moments.where(blurred).isEmpty():
+        return moments
+    origins = moments.where(blurred).selectExpr(*all_quoted(by), "min_value").distinct()
+    sharp = with_group_figures(values, origins, by).groupBy(*all_quoted(by)).agg(
+        F.expr("count(*) as n"), F.expr("stddev_samp(value - min_value) as std")
+    )
+    others = moments.withColumn("std", F.expr(f"if({blurred}, null, std)"))
+    return others.unionByName(sharp, allowMissingColumns=True)
+
+
 def _inside(values: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:
     located = look_up(values, cells, [*by, "_cell"], "inner", match_nulls=True)
     return located.where("value between _low and _high")

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from strataframe.functions.columns import all_quoted, quoted
+from strataframe.functions.columns import all_quoted, column, quoted
 
 KEY, DISCRETE, CONTINUOUS = "key", "discrete", "continuous"
 _ROLE = "role"
@@ -74,12 +74,14 @@ def mark_discrete(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _with_role(table: DataFrame, names: Sequence[str], role: str | None) -> DataFrame:
-    require_columns(table, names)
-    schema = table.schema
-    for name in names:
-        metadata = {key: value for key, value in schema[name].metadata.items() if key != _ROLE}
-        table = table.withMetadata(name, {**metadata, _ROLE: role} if role else metadata)
-    return table
+    marked = {}
+    for field in chosen_fields(table, names):
+        metadata = {key: value for key, value in field.metadata.items() if key != _ROLE}
+        metadata |= {_ROLE: role} if role else {}
+        marked[field.name] = column(field.name).alias(field.name, metadata=metadata)
+    if not marked:
+        return table
+    return table.select(*[marked.get(name, quoted(name)) for name in table.columns])
 
 
 def role_of(field: T.StructField) -> str:

@@ -41,6 +41,13 @@ def shared_folder(spark: SparkSession, *names: str) -> str:
     return files.join_path(root, "strataframe", *names)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder under the shared folder, to be removed when the application ends."""
+    path = shared_folder(spark, "scratch", uuid.uuid4().hex)
+    files.make_temporary_folder(spark, path)
+    return path
+
+
 def snapshot(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder and return a scan of that copy.
 
@@ -48,8 +55,7 @@ def snapshot(table: DataFrame) -> DataFrame:
     measured size. It is removed when the application ends.
     """
     spark = table.sparkSession
-    path = shared_folder(spark, "scratch", uuid.uuid4().hex)
-    files.make_temporary_folder(spark, path)
+    path = scratch_folder(spark)
     table.write.mode("append").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 

@@ -1,4 +1,4 @@
-"""Comparing tables regardless of row order."""
+"""Reading expected and saved tables, and comparing tables regardless of row order."""
 
 from __future__ import annotations
 
@@ -7,8 +7,12 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from strataframe.sources.saved import SavedTable
+from strataframe.specifications import with_shared_parts
 
 
 def run_sql(sql: str, source_dir: str) -> pa.Table:
@@ -20,6 +24,18 @@ def run_sql(sql: str, source_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def frame_of(sql: str, source_dir: str, arrow: bool = False) -> pd.DataFrame | pa.Table:
+    """`run_sql` with the specifications' shared parts at hand, by default as a pandas frame."""
+    result = run_sql(with_shared_parts(sql), source_dir)
+    return result if arrow else result.to_pandas()
+
+
+def saved_tables(spark: SparkSession, folder: Path) -> dict[str, pd.DataFrame]:
+    """Every table that a job has saved in its folder."""
+    tables = {path.name: SavedTable(spark, str(path)) for path in folder.iterdir()}
+    return {name: table.read().toPandas() for name, table in tables.items() if table.latest()}
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """A table's rows as plain tuples."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table

@@ -51,7 +51,7 @@ def assert_encoded_and_scaled(long, key, features):
         pd.testing.assert_frame_equal(found, wanted, check_like=True, check_names=False)
 
 
-def test_customers_are_pruned_encoded_split_and_scaled(spark, members, prepared_job, prepared_split):
+def test_customers_are_prepared_for_regression(spark, members, prepared_job, prepared_split):
     long, folder = prepared_job
     kept = members.dropna(thresh=3)
     assert_encoded_and_scaled(long, "customer_id", kept.drop(columns="spending_score"))

@@ -45,7 +45,8 @@ def test_more_columns_take_no_more_spark_jobs(spark):
     def jobs_for(width):
         group = uuid.uuid4().hex
         spark.sparkContext.setJobGroup(group, "counting jobs")
-        describe(spark.range(100).selectExpr(*[f"id + {i} as c{i}" for i in range(width)])).collect()
+        wide = spark.range(100).selectExpr(*[f"id + {i} as c{i}" for i in range(width)])
+        describe(wide).collect()
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert jobs_for(20) == jobs_for(2)

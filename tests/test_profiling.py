@@ -110,7 +110,7 @@ def test_distinct_counts_compare_values_in_their_own_type(table):
 
 def test_estimated_distinct_counts_are_close_and_never_above_the_rows(spark):
     rows = spark.range(300_000).selectExpr("id", "id % 40000 as repeated")
-    found = {r.column_name: r.n_distinct for r in frequencies.estimate_distinct_counts(rows).take(2)}
+    found = dict(frequencies.estimate_distinct_counts(rows).drop("non_null").collect())
     assert found == pytest.approx({"id": 300_000, "repeated": 40_000}, rel=0.03)
     assert found["id"] <= 300_000
 

@@ -309,7 +309,7 @@ def test_every_zip_is_scaled_and_clustered_on_its_own(spark, rough_dir, properti
 
 
 def test_errors_are_compared_between_clusters_of_location(spark, rough_dir):
-    sales = frame_of("SELECT latitude, longitude, logerror FROM (${sale_pairs})", rough_dir).dropna()
+    sales = frame_of("${sale_pairs}", rough_dir)[["latitude", "longitude", "logerror"]].dropna()
     tests = property_clusters.segment_error_tests(spark, rough_dir).collect()
     centres = {t.cluster_a: t[2:4] for t in tests} | {t.cluster_b: t[4:6] for t in tests}
     places = sales[["latitude", "longitude"]]

@@ -63,7 +63,8 @@ def test_fences_stay_as_they_were_first_fitted(interrupted, rough_dir):
 
 def test_the_model_stays_as_it_was_first_fitted(spark, interrupted, rough_dir, tmp_path):
     rows = interrupted("stream_segment_assignment", CUSTOMERS).toPandas()
-    assert sorted(rows.customer_id) == sorted(frame_of("FROM mall_customers", rough_dir).customer_id)
+    everyone = frame_of("FROM mall_customers", rough_dir)
+    assert sorted(rows.customer_id) == sorted(everyone.customer_id)
     folder = tmp_path / "stream_segment_assignment"
     assert len(list((folder / "model").iterdir())) == 1
     model = saved_tables(spark, folder)["model"].set_index("feature")

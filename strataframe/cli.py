@@ -1,20 +1,25 @@
-"""The command line: list the jobs, run some of them, or print a saved table."""
+"""The command line: fetch source tables, list and run jobs, and print saved tables."""
 
 from __future__ import annotations
 
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strataframe import plans, streaming
+from strataframe.plans.fetching import fetch_table
 from strataframe.plans.outputs import Outputs
 from strataframe.session import build_session
+from strataframe.sources.database import Database
 from strataframe.sources.saved import SavedTable
+from strataframe.sources.tables import SOURCE_TABLES
 
 Job = Callable[..., DataFrame]
 
@@ -40,35 +45,56 @@ def run_job(spark: SparkSession, job: Job, source: str, output_dir: str) -> Save
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command."""
-    jobs = find_jobs()
-    options = _parser(jobs).parse_args(arguments)
-    if options.command == "list":
-        for name, job in sorted(jobs.items()):
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        return
-
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("strataframe").setLevel(logging.INFO)
-    spark = build_session(options.master)
-    if options.command == "show":
-        SavedTable(spark, options.table).read().show(options.rows)
-        return
+    options.action(options)
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, job in sorted(find_jobs().items()):
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    spark, jobs = build_session(options.master), find_jobs()
     for name in options.jobs:
         print(run_job(spark, jobs[name], options.source, options.output).path)
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+def _show(options: argparse.Namespace) -> None:
+    SavedTable(build_session(options.master), options.table).read().show(options.rows)
+
+
+def _fetch(options: argparse.Namespace) -> None:
+    spark, table = build_session(options.master), SOURCE_TABLES[options.table]
+    database = Database(json.loads(options.connection.read_text("utf-8")), options.readers)
+    copied = fetch_table(spark, database, table, options.source, options.remote_name)
+    print(f"{'Fetched' if copied else 'Already there:'} {table.path(options.source)}")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="strataframe", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe every job")
+    commands.add_parser("list", help="name and describe every job").set_defaults(action=_list)
 
     run = commands.add_parser("run", help="run jobs and save their results")
-    run.add_argument("jobs", nargs="+", choices=sorted(jobs), metavar="job")
+    run.add_argument("jobs", nargs="+", choices=sorted(find_jobs()), metavar="job")
     run.add_argument("--source", required=True, help="folder of the source tables")
     run.add_argument("--output", required=True, help="folder for results; reuse it to resume")
+    run.set_defaults(action=_run)
 
     show = commands.add_parser("show", help="print the first rows of a saved table")
     show.add_argument("table", help="the table's folder, as printed by run")
     show.add_argument("--rows", type=int, default=20)
+    show.set_defaults(action=_show)
+
+    fetch = commands.add_parser("fetch", help="copy a source table from a database")
+    fetch.add_argument("table", choices=sorted(SOURCE_TABLES), metavar="table")
+    fetch.add_argument("--connection", type=Path, required=True, help="JSON file of JDBC options")
+    fetch.add_argument("--source", required=True, help="folder of the source tables")
+    fetch.add_argument("--remote-name", help="the table's name in the database, if it differs")
+    fetch.add_argument("--readers", type=int, default=Database.readers)
+    fetch.set_defaults(action=_fetch)
     return parser

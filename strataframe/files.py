@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +52,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not publish {path}")
 
 
+@contextmanager
+def published_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a draft path to write a folder to, which becomes `path` if the block succeeds."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
+    yield draft.toString()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise OSError(f"Could not publish {path}")
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the application ends."""
     file_system, location = _locate(spark, path)

@@ -57,14 +57,25 @@ def double_sql(number: float | None) -> str:
     return "double(null)" if number is None else f"double('{float(number)!r}')"
 
 
+def is_float(field: StructField) -> bool:
+    """Tell whether a column can hold NaN."""
+    return isinstance(field.dataType, (DoubleType, FloatType))
+
+
 def present_sql(field: StructField) -> str:
     """SQL text for a column's value, with NaN read as null."""
     name = quoted(field.name)
-    if isinstance(field.dataType, (DoubleType, FloatType)):
+    if is_float(field):
         return f"nanvl({name}, {field.dataType.simpleString()}(null))"
     return name
 
 
+def cast_sql(field: StructField, dtype: str) -> str:
+    """SQL text for a column's value in another type, with NaN as null and zero without a sign."""
+    unsigned = " + 0" if is_float(field) and dtype == "string" else ""
+    return f"cast({present_sql(field)}{unsigned} as {dtype})"
+
+
 def number_sql(name: str) -> str:
     """SQL text for a column's value as a double, with NaN read as null."""
     return f"nanvl(double({quoted(name)}), double(null))"
@@ -73,3 +84,8 @@ def number_sql(name: str) -> str:
 def number(name: str) -> Column:
     """A column's value as a double, with NaN read as null."""
     return F.expr(number_sql(name))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value that Spark will not copy into every later filter that uses it."""
+    return F.explode(F.array(value))

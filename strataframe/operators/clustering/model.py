@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataframe.functions.columns import NAN_SQL, array_sql, double_sql, quoted
+from strataframe.functions.columns import NAN_SQL, array_sql, computed_once, double_sql, quoted
 from strataframe.operators.scaling import Scaler
 from strataframe.workspace import literal_table
 
@@ -59,7 +59,7 @@ class SegmentModel:
             results[distance] = F.col("_nearest")
         return (
             table.withColumns(axes)
-            .withColumn("_distances", F.expr(array_sql(each or [NAN_SQL])))
+            .withColumn("_distances", computed_once(F.expr(array_sql(each or [NAN_SQL]))))
             .withColumn("_nearest", nearest if where is None else F.when(where, nearest))
             .withColumns(results)
             .drop("_distances", "_nearest", *axes)

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataframe.functions.columns import all_quoted, column, present_sql, text_sql
+from strataframe.functions.columns import all_quoted, cast_sql, quoted, text_sql
 from strataframe.operators.joins import look_up
 from strataframe.operators.reshape import melt
 from strataframe.operators.schema import DISCRETE, chosen_fields, columns_with_role, is_number
@@ -66,12 +66,12 @@ class OneHotEncoder:
     def transform(self, table: DataFrame) -> DataFrame:
         """Replace the encoded columns with their indicators."""
         flags = [
-            column(source).eqNullSafe(one.level).cast("int").alias(one.field)
-            for source, group in self.indicators.items()
-            for one in group
+            f"int({cast_sql(source, 'string')} <=> {text_sql(one.level)}) as {quoted(one.field)}"
+            for source in chosen_fields(table, list(self.indicators))
+            for one in self.indicators[source.name]
         ]
         others = [name for name in table.columns if name not in self.indicators]
-        return _as_levels(table, list(self.indicators)).select(*all_quoted(others), *flags)
+        return table.selectExpr(*all_quoted(others), *flags)
 
     def spell(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The encoding under a fixed schema: one row per key and `column_name`.
@@ -90,8 +90,7 @@ class OneHotEncoder:
         )
         widths = (f"{text_sql(source)}, {len(group)}" for source, group in self.indicators.items())
         zeros = F.expr(f"repeat('0', map({', '.join(widths)})[column_name])")
-        sources = list(self.indicators)
-        levels = melt(_as_levels(table, sources), sources, keys, dtype="string", with_missing=True)
+        levels = melt(table, list(self.indicators), keys, dtype="string", with_missing=True)
         return look_up(levels, places, ["column_name", "value"]).select(
             *all_quoted(keys),
             "column_name",
@@ -100,20 +99,10 @@ class OneHotEncoder:
         )
 
 
-def _as_levels(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn columns into the text of their levels. Adding zero removes the sign of -0.0."""
-    return table.withColumns(
-        {
-            field.name: F.expr(f"string({present_sql(field)}{' + 0' if is_number(field) else ''})")
-            for field in chosen_fields(table, names)
-        }
-    )
-
-
 def _sorted_levels(table: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
     if not names:
         return {}
-    distinct = melt(_as_levels(table, names), names, dtype="string").distinct()
+    distinct = melt(table, names, dtype="string").distinct()
     found = distinct.take(MOST_LEVELS + 1)
     if len(found) > MOST_LEVELS:
         raise ValueError(f"{', '.join(names)} have more than {MOST_LEVELS} levels to encode")

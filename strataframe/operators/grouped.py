@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataframe.functions.bins import Bins
-from strataframe.functions.columns import all_quoted, named, number_sql, quoted
+from strataframe.functions.columns import all_quoted, double_sql, named, number_sql, quoted
 from strataframe.operators.filters import keep_present
+from strataframe.operators.joins import with_group_figures
 from strataframe.operators.reshape import melt_levels
+from strataframe.workspace import settle
 
 SIGMA_LABELS = ("<-1sig", "-1sig~1sig", ">1sig")
 
@@ -57,17 +59,34 @@ def values_by_level(
     return levels.withColumnRenamed("_value", "value")
 
 
-def group_means(table: DataFrame, measure: str, categories: Sequence[str]) -> DataFrame:
-    """`n` and `mean` of a measure for every `level` of each `category`."""
-    values = values_by_level(table, measure, categories)
-    return moments(values, by=["category", "level"]).select("category", "level", "n", "mean")
+def subgroup_moments(table: DataFrame, measure: str, categories: Sequence[str]) -> DataFrame:
+    """`moments` for every `level` of each `category`, with `overall_mean` and `overall_std`.
+
+    The whole table is treated as one more category, so that a single pass gives both.
+    """
+    values = values_by_level(table.withColumn("_all", F.lit("")), measure, [*categories, "_all"])
+    figures = settle(moments(values, by=["category", "level"]))
+    overall = figures.where("category = '_all'").selectExpr(
+        "mean as overall_mean", "std as overall_std"
+    )
+    return with_group_figures(figures.where("category != '_all'"), overall, by=())
 
 
-def sigma_range(table: DataFrame, measure: str, sigmas: float = 3.0) -> DataFrame:
-    """One row: `range_low` and `range_high`, the mean minus and plus some sample deviations."""
-    reach = sigmas * F.col("std")
-    return moments(table, measure).select(
-        (F.col("mean") - reach).alias("range_low"), (F.col("mean") + reach).alias("range_high")
+def group_means(
+    table: DataFrame, measure: str, categories: Sequence[str], sigmas: float = 3.0
+) -> DataFrame:
+    """`n` and `mean` of a measure for every `level` of each `category`.
+
+    `range_low` and `range_high` lie some deviations either side of the whole table's mean.
+    """
+    reach = f"{double_sql(sigmas)} * overall_std"
+    return subgroup_moments(table, measure, categories).selectExpr(
+        "category",
+        "level",
+        "n",
+        "mean",
+        f"overall_mean - {reach} as range_low",
+        f"overall_mean + {reach} as range_high",
     )
 
 
@@ -75,7 +94,7 @@ def fit_sigma_bands(
     table: DataFrame, measure: str, lowest: float = -math.inf, highest: float = math.inf
 ) -> Bins:
     """Three bands, cut one deviation below and above the mean; none under two values."""
-    low, high = sigma_range(table, measure, sigmas=1.0).first()
-    if low is None:
+    mean, std = moments(table, measure).select("mean", "std").first()
+    if std is None:
         return Bins((), ())
-    return Bins((lowest, low, high, highest), SIGMA_LABELS)
+    return Bins((lowest, mean - std, mean + std, highest), SIGMA_LABELS)

@@ -99,15 +99,15 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 def _salt(
     table: DataFrame, hot: DataFrame, keys: Sequence[str], scatter: str, repeat: str
 ) -> DataFrame:
-    # The partition number separates exact copies of a row. Unlike a random number, neither it nor
-    # the hash depends on row order, so a retried task sends every row the same way.
-    draw = F.xxhash64(*all_quoted(table.columns), F.spark_partition_id())
-    own, other = (F.coalesce(f"{salt}s", F.lit(1)) for salt in (scatter, repeat))
-    return (
-        equi_join(table, F.broadcast(hot), keys, "left", match_nulls=True)
-        .withColumn(scatter, F.pmod(draw, own).cast("int"))
-        .withColumn(repeat, F.explode(F.sequence(F.lit(0), other - 1)))
-    )
+    salted = equi_join(table, F.broadcast(hot), keys, "left", match_nulls=True)
+    own_salt = "0"
+    if not hot.where(f"{scatter}s > 1").isEmpty():
+        # The partition number separates exact copies of a row. Unlike a random number, neither it
+        # nor the hash depends on row order, so a retried task sends every row the same way.
+        draw = f"xxhash64({', '.join(all_quoted(table.columns))}, spark_partition_id())"
+        own_salt = f"if({scatter}s > 1, int(pmod({draw}, {scatter}s)), 0)"
+    every_salt = f"explode(sequence(0, coalesce({repeat}s, 1) - 1))"
+    return salted.withColumn(scatter, F.expr(own_salt)).withColumn(repeat, F.expr(every_salt))
 
 
 def equi_join(
@@ -159,7 +159,7 @@ def with_group_figures(table: DataFrame, figures: DataFrame, by: Sequence[str])
     )
 
 
-def side_by_side_on_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def align_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put two tables with one row per key side by side, keeping keys that only one of them has."""
     return left.join(right, list(keys), "full")
 

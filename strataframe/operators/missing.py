@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataframe.functions.columns import present_sql
+from strataframe.operators.filters import keep_present
 from strataframe.operators.reshape import per_column
 from strataframe.operators.schema import chosen_fields, drop_columns
 
@@ -122,7 +123,7 @@ def drop_mostly_missing_columns(table: DataFrame, limit: float = COLUMN_LIMIT) -
 
 def complete_rows(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Keep the rows that lack nothing."""
-    return drop_sparse_rows(table, 1.0, names)
+    return keep_present(table, [field.name for field in chosen_fields(table, names)])
 
 
 def fill_constants(table: DataFrame, constants: Mapping[str, object]) -> DataFrame:

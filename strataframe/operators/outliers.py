@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataframe.functions.columns import all_quoted, double_sql, named, number_sql, quoted
-from strataframe.operators.joins import with_group_figures
+from strataframe.operators.joins import look_up
 from strataframe.operators.profile import describe
 from strataframe.operators.quantiles import column_quantiles
 from strataframe.operators.reshape import melt, with_absent_columns
 from strataframe.operators.schema import columns_with_suffix, number_columns
+from strataframe.workspace import settle
 
 SUFFIX = "_outlier"
 TUKEY_MULTIPLE = 1.5
 
-_FENCE_FIGURES = ("n", "q1", "q3", "iqr", "lower_fence", "upper_fence")
-
 
 def fence_table(
     table: DataFrame,
@@ -51,15 +50,14 @@ def count_outliers(
 ) -> DataFrame:
     """`fence_table` with `n_below` and `n_above`, the exact counts strictly beyond each fence."""
     group = [*by, "column_name"]
-    fences = fence_table(table, measures, by, multiple=multiple, exact=exact)
+    fences = settle(fence_table(table, measures, by, multiple=multiple, exact=exact))
+    figures = {name: f"max({name})" for name in fences.columns if name not in group}
+    counts = {"n_below": "count_if(excess < 0)", "n_above": "count_if(excess > 0)"}
     report = (
-        with_group_figures(melt(table, measures, by), fences, group)
+        _beyond_fences(melt(table, measures, by), fences, group)
+        .unionByName(fences, allowMissingColumns=True)
         .groupBy(*all_quoted(group))
-        .agg(
-            *named({name: f"max({name})" for name in _FENCE_FIGURES}),
-            F.expr("count_if(value < lower_fence) as n_below"),
-            F.expr("count_if(value > upper_fence) as n_above"),
-        )
+        .agg(*named(figures | counts))
     )
     return report if by else with_absent_columns(report, measures, ["n", "n_below", "n_above"])
 
@@ -73,14 +71,17 @@ def outlying_values(
     multiple: float = TUKEY_MULTIPLE,
 ) -> DataFrame:
     """One row per value beyond the fences of its own group, with them and its `distance`."""
-    group = [*by, "column_name"]
-    fences = fence_table(table, measures, by, multiple=multiple)
-    fences = fences.select(*all_quoted(group), "lower_fence", "upper_fence")
-    excess = F.expr(_excess_sql("value", "lower_fence", "upper_fence"))
+    fences = settle(fence_table(table, measures, by, multiple=multiple))
+    found = _beyond_fences(melt(table, measures, [*keys, *by]), fences, [*by, "column_name"])
+    return found.withColumn("distance", F.abs("excess")).drop("excess")
+
+
+def _beyond_fences(values: DataFrame, fences: DataFrame, group: Sequence[str]) -> DataFrame:
+    limits = fences.select(*all_quoted(group), "lower_fence", "upper_fence")
     return (
-        with_group_figures(melt(table, measures, [*keys, *by]), fences, group)
-        .withColumn("distance", F.abs(excess))
-        .where("distance > 0")
+        look_up(values, limits, group, "inner", match_nulls=True)
+        .where("value < lower_fence or value > upper_fence")
+        .withColumn("excess", F.expr(_excess_sql("value", "lower_fence", "upper_fence")))
     )
 
 

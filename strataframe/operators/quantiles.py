@@ -32,7 +32,8 @@ MOST_ROWS_TO_SORT = 500_000
 SKETCH_ACCURACY = 2500
 
 # A cell number that never falls as the value rises and needs no knowledge of the data. Cells are
-# 1% of their distance from zero wide; adding 750 makes the logarithm of any double positive.
+# 1% of their distance from zero wide; adding 750 makes the logarithm of any double positive. There
+# are under 300,000 cells in all, so a window over a group's cells is small whatever its rows.
 _FIRST_CELL = "coalesce(floor(signum(value) * (ln(abs(double(value))) + 750) * 100), 0)"
 _PARTS_PER_CELL = 1024
 
@@ -98,7 +99,7 @@ def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, st
         finer = _count_finer_cells(_inside(values, cells.where(crowded), by), by)
         cells = settle(cells.where(f"not {crowded}").unionByName(finer.where(wanted)))
 
-    single_values = _one_cell_per_row(_inside(values, cells.where(_MIXED), by), by)
+    single_values = _one_cell_per_value(_inside(values, cells.where(_MIXED), by), by)
     figures = {name: f"max({name})" for name in _MOMENTS}
     picks = {name: f"max(_low) filter (where {held})" for name, held in holds.items()}
     return (
@@ -166,16 +167,15 @@ def _count_finer_cells(inside: DataFrame, by: Sequence[str]) -> DataFrame:
         F.expr("min(value) as _low"),
         F.expr("max(value) as _high"),
     )
-    so_far = f"sum(_count) over ({partition_sql([*by, '_below'])} order by _part)"
-    return cells.withColumn("_below", F.expr(f"_below + {so_far} - _count")).drop("_part")
-
-
-def _one_cell_per_row(inside: DataFrame, by: Sequence[str]) -> DataFrame:
-    ascending = f"{partition_sql([*by, '_below'])} order by value rows unbounded preceding"
-    return inside.selectExpr(
-        *all_quoted(by),
-        "n",
-        "value as _low",
-        "_copies as _count",
-        f"_below + sum(_copies) over ({ascending}) - _copies as _below",
-    )
+    return _placed_by(cells, by, "_part").drop("_part")
+
+
+def _one_cell_per_value(inside: DataFrame, by: Sequence[str]) -> DataFrame:
+    cells = inside.groupBy(*all_quoted(by), "n", "_below", F.expr("value as _low"))
+    return _placed_by(cells.agg(F.expr("sum(_copies) as _count")), by, "_low")
+
+
+def _placed_by(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Raise `_below`, which the parts of a cell share, by the counts of the earlier parts."""
+    so_far = f"sum(_count) over ({partition_sql([*by, '_below'])} order by {order})"
+    return parts.withColumn("_below", F.expr(f"_below + {so_far} - _count"))

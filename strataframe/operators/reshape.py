@@ -7,14 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
-from strataframe.functions.columns import (
-    all_quoted,
-    array_sql,
-    named,
-    present_sql,
-    quoted,
-    text_sql,
-)
+from strataframe.functions.columns import all_quoted, array_sql, cast_sql, named, quoted, text_sql
 from strataframe.operators.schema import chosen_fields
 from strataframe.workspace import literal_table
 
@@ -35,7 +28,7 @@ def melt(
     if not names:
         raise ValueError("Name at least one column")
     label, value = all_quoted(into)
-    cells = (f"cast({present_sql(field)} as {dtype})" for field in chosen_fields(table, names))
+    cells = (cast_sql(field, dtype) for field in chosen_fields(table, names))
     # One array compiles to far less code than `unpivot`, and is faster on a wide table.
     long = table.selectExpr(*all_quoted(keep), f"posexplode({array_sql(cells)}) as (_place, _cell)")
     if not with_missing:

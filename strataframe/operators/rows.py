@@ -6,9 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
-from strataframe.functions.columns import all_quoted, column, present_sql, quoted, text_sql
+from strataframe.functions.columns import (
+    all_quoted,
+    column,
+    is_float,
+    present_sql,
+    quoted,
+    text_sql,
+)
 from strataframe.functions.text import plain_decimal
 
 DEFAULT_SEED = 123
@@ -53,7 +59,7 @@ def head_transposed(table: DataFrame, keys: Sequence[str], rows: int = 5) -> Dat
     texts = ", ".join(f"string({present_sql(field)})" for field in table.schema)
     labels = ", ".join(
         f"struct({position} as position, {text_sql(field.name)} as column_name, "
-        f"{isinstance(field.dataType, (DoubleType, FloatType))} as is_float)"
+        f"{is_float(field)} as is_float)"
         for position, field in enumerate(table.schema)
     )
 

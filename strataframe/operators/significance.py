@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strataframe.functions.columns import all_quoted, double_sql, named, quoted
 from strataframe.functions.distributions import two_sided_p_sql, zero_if_negligible_sql
-from strataframe.operators.grouped import moments, moments_sql, values_by_level
+from strataframe.operators.grouped import moments, moments_sql, subgroup_moments
 from strataframe.operators.joins import equi_join, level_pairs, with_group_figures
 from strataframe.operators.quantiles import quantiles
 from strataframe.workspace import literal_table, settle
@@ -98,14 +98,12 @@ def subgroup_tests(
     table: DataFrame, measure: str, categories: Sequence[str], *, alpha: float = ALPHA
 ) -> DataFrame:
     """Test every `level` of each `category` against the mean of the whole table."""
-    levels = moments(values_by_level(table, measure, categories), by=["category", "level"])
-    overall = moments(table, measure).selectExpr("mean as overall_mean", "std as overall_std")
-    return against_overall_mean(levels, overall, alpha)
+    return against_overall_mean(subgroup_moments(table, measure, categories), alpha)
 
 
-def against_overall_mean(levels: DataFrame, overall: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Add a one-sample t-test to per-level `moments`; `overall` is one row with `overall_mean`."""
-    tests = with_group_figures(levels, overall, ()).selectExpr(
+def against_overall_mean(levels: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Add a one-sample t-test to per-level `moments` that stand beside an `overall_mean`."""
+    tests = levels.selectExpr(
         "*", "if(std > 0, (mean - overall_mean) / (std / sqrt(n)), null) as t", "n - 1 as df"
     )
     return with_verdict(tests, alpha).drop("min_value", "max_value", "df")

@@ -15,12 +15,12 @@ from strataframe.plans import customer_clusters, flowers, housing
 from strataframe.plans.outputs import Outputs
 from strataframe.plans.property_clusters import sale_features
 from strataframe.sources.tables import CUSTOMERS, FLOWERS
-from strataframe.workspace import side_by_side
+from strataframe.workspace import run_together
 
 
 def mall_flower_elbow_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     """The inertia for 2 to 11 clusters of raw customers, scaled customers and scaled flowers."""
-    done = side_by_side(
+    done = run_together(
         spark,
         {
             "mall": lambda: customer_clusters.sweep_raw_and_scaled(
@@ -92,7 +92,7 @@ def choose_cluster_count(
             flowers.SEGMENT_COUNTS_TO_TRY,
         ),
     }
-    return reduce(DataFrame.union, side_by_side(spark, steps).values())
+    return reduce(DataFrame.union, run_together(spark, steps).values())
 
 
 JOBS = (mall_flower_elbow_curves, choose_cluster_count)

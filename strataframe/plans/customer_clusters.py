@@ -16,7 +16,7 @@ from strataframe.operators.splits import in_train, split_exact
 from strataframe.plans.customers import KEY, NUMBERS, read_prepared_split
 from strataframe.plans.outputs import Outputs
 from strataframe.sources.tables import CUSTOMERS
-from strataframe.workspace import side_by_side
+from strataframe.workspace import run_together
 
 SEGMENTS = 5
 SEGMENT_COUNTS_TO_TRY = range(2, 12)
@@ -37,7 +37,7 @@ def sweep_raw_and_scaled(customers: DataFrame, sizes: Sequence[int]) -> dict[str
     """Fit every size twice: on the `raw` numbers and on the `scaled` ones."""
     scalers = {"raw": Scaler.identity(NUMBERS), "scaled": fit_scaler(customers)}
     sweeps = {name: partial(sweep_kmeans, customers, scalers[name], sizes) for name in scalers}
-    return side_by_side(customers.sparkSession, sweeps)
+    return run_together(customers.sparkSession, sweeps)
 
 
 def mall_segments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

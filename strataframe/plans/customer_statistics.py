@@ -19,7 +19,7 @@ from strataframe.operators.splits import in_train
 from strataframe.plans.customers import KEY, NUMBERS, TARGET, read_prepared_split
 from strataframe.plans.outputs import Outputs
 from strataframe.sources.tables import CUSTOMERS
-from strataframe.workspace import side_by_side
+from strataframe.workspace import run_together
 
 # Bands of age in years and of income in thousands. Despite its label, each includes its upper edge.
 AGE_BANDS = Bins((0, 33, 40, 80), ("<33", "33-40", ">40"))
@@ -116,7 +116,7 @@ def mall_explore(spark: SparkSession, source_dir: str, output_dir: str | None =
         "level_means": group_means(with_categories(train), TARGET, CATEGORIES),
         "ranges": _spending_ranges(train),
     }
-    done = side_by_side(
+    done = run_together(
         spark,
         {
             "ranks": lambda: spearman_tests(train, NUMBERS),

@@ -79,7 +79,7 @@ SIZE_AND_TAX_MEASURES = (
 DETAIL_DESCRIPTIONS = ("airconditioningdesc", "heatingorsystemdesc", "propertylandusedesc")
 
 # The lookups' keys say nothing that their descriptions don't, and room counts are mostly zero.
-UNINFORMATIVE_COLUMNS = ("roomcnt", *(next(iter(lookup.types)) for lookup in LOOKUPS.values()))
+UNINFORMATIVE_COLUMNS = ("roomcnt", *(lookup.first_column for lookup in LOOKUPS.values()))
 
 # The two subgroups whose errors the study sets against those of all sales.
 SUBGROUPS_OF_INTEREST = {"propertylandusedesc": "Condominium", "county": "059"}

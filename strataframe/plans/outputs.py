@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strataframe import files
 from strataframe.sources.saved import SavedTable
-from strataframe.workspace import shared_folder, side_by_side
+from strataframe.workspace import shared_folder, run_together
 
 _log = logging.getLogger(__name__)
 
@@ -55,4 +55,4 @@ class Outputs:
             table = tables[name]
             return self.save(name, table if isinstance(table, DataFrame) else table())
 
-        return side_by_side(self.spark, {name: partial(make_and_save, name) for name in tables})
+        return run_together(self.spark, {name: partial(make_and_save, name) for name in tables})

@@ -167,7 +167,8 @@ def clean_property_outliers(
     """Fences and outlier counts of the houses and condominiums that are left after cleaning."""
     clean = load_clean_properties(spark, source_dir, output_dir)
     measures = [name for name in housing.SIZE_AND_TAX_MEASURES if name in clean.columns]
-    return count_outliers(keep_any_of(clean, "propertylandusedesc", SINGLE_UNIT_USES), measures)
+    homes = keep_any_of(clean, "propertylandusedesc", SINGLE_UNIT_USES)
+    return count_outliers(snapshot(homes.select(*measures)), measures)
 
 
 JOBS = (property_clean, property_outlier_audit, clean_property_summary, clean_property_outliers)

@@ -20,7 +20,7 @@ from strataframe.plans import housing
 from strataframe.plans.housing import SEGMENTS, TARGET
 from strataframe.plans.outputs import Outputs
 from strataframe.sources.tables import PROPERTIES, SALES
-from strataframe.workspace import side_by_side, snapshot
+from strataframe.workspace import run_together, snapshot
 
 FEATURE_GROUPS = {
     "locale": ("latitude", "longitude", "county", "tract"),
@@ -75,7 +75,7 @@ def feature_group_segments(spark: SparkSession, source_dir: str) -> DataFrame:
             "id", f"'{group}' as feature_group", "cluster is not null as complete", "cluster"
         )
 
-    segments = side_by_side(spark, {group: partial(segment, group) for group in FEATURE_GROUPS})
+    segments = run_together(spark, {group: partial(segment, group) for group in FEATURE_GROUPS})
     return reduce(DataFrame.union, segments.values())
 
 

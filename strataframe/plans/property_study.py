@@ -26,7 +26,7 @@ from strataframe.plans import property_cleaning as cleaning
 from strataframe.plans.extracts import GEOLOCATED_SALES
 from strataframe.plans.housing import TARGET
 from strataframe.plans.outputs import Outputs
-from strataframe.workspace import side_by_side
+from strataframe.workspace import run_together, snapshot
 
 MEASURES = (TARGET, *housing.CONTINUOUS_MEASURES)
 CATEGORIES = ("bathroomcnt", "bedroomcnt", *housing.DETAIL_DESCRIPTIONS, "county", "decade")
@@ -87,7 +87,7 @@ def property_explore(
         "tests": lambda: compare_levels(values, _FAMILY, levels=_tested_levels(rows)),
         "findings": lambda: outputs.save_all(findings),
     }
-    return side_by_side(spark, steps)["tests"]
+    return run_together(spark, steps)["tests"]
 
 
 def _tested_values(train: DataFrame) -> DataFrame:
@@ -115,7 +115,9 @@ def property_segments(
     Saves the `standardised` features, the `inertia_curve` and the `clusters` with their span of
     standardised error.
     """
-    rows = housing.with_space_features(_load_split(spark, source_dir, output_dir))
+    clean = cleaning.load_clean_properties(spark, source_dir, output_dir)
+    features = housing.with_space_features(clean).select("id", *housing.SEGMENT_FEATURES)
+    rows = split_exact(snapshot(features), ["id"])
     train, scaler = _segment_inputs(rows)
     fits = sweep_kmeans(train, scaler, housing.SEGMENT_COUNTS_TO_TRY)
     model = fits[housing.SEGMENTS].model

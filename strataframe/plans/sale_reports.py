@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from strataframe.functions.arithmetic import antilog
 from strataframe.operators.filters import keep_present
-from strataframe.operators.grouped import group_means, grouped_range, sigma_range
-from strataframe.operators.joins import balanced_join, side_by_side_on_key, with_group_figures
+from strataframe.operators.grouped import group_means, grouped_range
+from strataframe.operators.joins import align_by_key, balanced_join
 from strataframe.operators.profile import describe
 from strataframe.operators.quantiles import column_quantiles
 from strataframe.operators.rows import first_per_key, sample_rows
@@ -42,7 +42,7 @@ def align_on_key(spark: SparkSession, source_dir: str) -> DataFrame:
     sold = SALES.read(spark, source_dir).groupBy("parcelid").agg(
         F.count("*").alias("sale_rows"), F.max("transactiondate").alias("last_sale")
     )
-    return side_by_side_on_key(assessed, sold, ["parcelid"])
+    return align_by_key(assessed, sold, ["parcelid"])
 
 
 def first_sale_per_parcel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,9 +107,8 @@ def property_grouped_range(spark: SparkSession, source_dir: str) -> DataFrame:
 def group_means_sigma_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mean error per kind of cooling, heating and land use, beside the three-sigma range."""
     categories = housing.DETAIL_DESCRIPTIONS
-    pairs = snapshot(housing.fill_absent(housing.read_priced_pairs(spark, source_dir, categories)))
-    means = group_means(pairs, TARGET, categories)
-    return with_group_figures(means, sigma_range(pairs, TARGET), by=())
+    pairs = housing.fill_absent(housing.read_priced_pairs(spark, source_dir, categories))
+    return group_means(pairs, TARGET, categories)
 
 
 def tract_error_summary(spark: SparkSession, source_dir: str) -> DataFrame:

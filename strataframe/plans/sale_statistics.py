@@ -99,14 +99,15 @@ def subgroup_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 def density_vs_population(spark: SparkSession, source_dir: str) -> DataFrame:
     """Density curves of the error for condominiums, for county 059 and for all sales."""
     chosen = {level: F.col(name) == level for name, level in housing.SUBGROUPS_OF_INTEREST.items()}
-    return density_against_population(_land_uses_and_counties(spark, source_dir), TARGET, chosen)
+    pairs = snapshot(_land_uses_and_counties(spark, source_dir))
+    return density_against_population(pairs, TARGET, chosen)
 
 
 def _land_uses_and_counties(spark: SparkSession, source_dir: str) -> DataFrame:
     columns = ["propertylandusedesc", "censustractandblock"]
     pairs = housing.read_priced_pairs(spark, source_dir, columns)
     county = housing.census_parts()["county"].alias("county")
-    return snapshot(pairs.select(TARGET, "propertylandusedesc", county))
+    return pairs.select(TARGET, "propertylandusedesc", county)
 
 
 JOBS = (

@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataframe.functions.columns import all_quoted
+from strataframe.functions.columns import all_quoted, computed_once
 
 OK, SKIPPED, BAD_SHAPE, BAD_NUMBER = "ok", "skipped", "bad_shape", "bad_number"
 
@@ -69,9 +69,9 @@ class DelimitedLayout:
             for name, dtype in self.types.items()
         ]
         return (
-            lines.withColumn("_fields", _once(self._fields(line)))
-            .withColumn("_texts", _once(self._texts()))
-            .withColumn("status", _once(status))
+            lines.withColumn("_fields", computed_once(self._fields(line)))
+            .withColumn("_texts", computed_once(self._texts()))
+            .withColumn("status", computed_once(status))
             .select(*all_quoted(lines.columns), "status", *fields)
         )
 
@@ -91,8 +91,3 @@ class DelimitedLayout:
         value = f"""nullif(if(startswith(field, '"'), {inner}, field), '')"""
         fits = f"array_size(_fields) = {len(self.types)}"
         return F.expr(f"if({fits}, transform(_fields, field -> {value}), null)")
-
-
-def _once(value: Column) -> Column:
-    """Compute a value once per row. A later filter would otherwise repeat it for every use."""
-    return F.explode(F.array(value))

@@ -24,6 +24,11 @@ class SourceTable:
     types: Mapping[str, str]
     key: str | None = None
 
+    @property
+    def first_column(self) -> str:
+        """The id by which the table is keyed or joined."""
+        return next(iter(self.types))
+
     def path(self, source_dir: str) -> str:
         """Where the table lies."""
         return files.join_path(source_dir, f"{self.name}.parquet")
@@ -160,3 +165,8 @@ FLOWERS = SourceTable(
 
 # Unparsed lines of semicolon-separated exports of home listings.
 LISTING_LINES = SourceTable("listing_lines", {"line_no": "bigint", "line": "string"}, key="line_no")
+
+SOURCE_TABLES = {
+    table.name: table
+    for table in (PROPERTIES, SALES, *LOOKUPS.values(), CUSTOMERS, FLOWERS, LISTING_LINES)
+}

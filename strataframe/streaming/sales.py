@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strataframe.operators.filters import keep_present
 from strataframe.operators.grouped import moments
-from strataframe.operators.joins import balanced_join
+from strataframe.operators.joins import balanced_join, with_group_figures
 from strataframe.operators.outliers import Fences, fence_table, outlier_rows
 from strataframe.operators.significance import against_overall_mean
 from strataframe.plans import housing
@@ -85,8 +85,8 @@ def stream_subgroup_tests(
 def _zip_tests(totals: DataFrame) -> DataFrame:
     totals = snapshot(totals)
     overall = totals.selectExpr("sum(mean * n) / sum(n) as overall_mean")
-    tests = against_overall_mean(keep_present(totals, ["regionidzip"]), overall)
-    return tests.drop("min_value", "max_value", "df")
+    zips = keep_present(totals, ["regionidzip"])
+    return against_overall_mean(with_group_figures(zips, overall, by=()))
 
 
 def stream_outlier_scores(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -55,6 +56,14 @@ def rough_dir(source_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def database_url(spark):
+    """An embedded database in the session's own memory; it is no server and opens no port."""
+    system = getattr(spark._jvm, "java.lang.System")
+    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for the length of a test."""

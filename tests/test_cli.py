@@ -1,6 +1,10 @@
+import json
+
 import pytest
 
 from strataframe.cli import find_jobs, main
+from strataframe.sources.tables import CUSTOMERS
+from tests.comparing import assert_same_table
 
 
 def test_every_job_is_listed_with_a_description(capsys):
@@ -18,6 +22,18 @@ def test_jobs_can_be_run_and_their_results_shown(spark, source_dir, tmp_path, ca
     assert "mall_customers" in capsys.readouterr().out
 
 
+def test_a_source_table_is_fetched_once(spark, source_dir, database_url, tmp_path, capsys):
+    customers = CUSTOMERS.read(spark, source_dir)
+    customers.write.jdbc(database_url, "customers")
+    connection = tmp_path / "database.json"
+    connection.write_text(json.dumps({"url": database_url}))
+    options = [f"--connection={connection}", f"--source={tmp_path}", "--remote-name=customers"]
+    for outcome in ("Fetched", "Already there"):
+        main(["fetch", "mall_customers", *options])
+        assert capsys.readouterr().out.startswith(outcome)
+    assert_same_table(CUSTOMERS.read(spark, str(tmp_path)), customers)
+
+
 def test_an_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "--source", "in", "--output", "out"])

@@ -44,9 +44,9 @@ def test_look_up_gives_null_for_missing_and_unknown_keys(table):
     assert_rows(described, [(1, 1, "house"), (2, 9, None), (3, None, None)])
 
 
-def test_side_by_side_keeps_keys_of_either_side(table):
+def test_aligning_keeps_keys_of_either_side(table):
     left, right = table("k int, a int", [(1, 1), (2, 2)]), table("k int, b int", [(2, 3), (3, 4)])
-    aligned = joins.side_by_side_on_key(left, right, ["k"])
+    aligned = joins.align_by_key(left, right, ["k"])
     assert_rows(aligned, [(1, 1, None), (2, 2, 3), (3, None, 4)])
 
 

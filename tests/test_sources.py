@@ -1,4 +1,3 @@
-import uuid
 from datetime import date
 from pathlib import Path
 
@@ -122,15 +121,11 @@ SALES = [
 
 
 @pytest.fixture(scope="module")
-def database_options(spark, table):
-    """An embedded database in the session's own memory; it is no server and opens no port."""
-    system = getattr(spark._jvm, "java.lang.System")
-    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+def database_options(database_url, table):
     rows = table("k bigint, note string, day date", SALES)
-    rows.write.jdbc(url, "sales")
-    rows.limit(0).write.jdbc(url, "no_sales")
-    return {"url": url}
+    rows.write.jdbc(database_url, "sales")
+    rows.limit(0).write.jdbc(database_url, "no_sales")
+    return {"url": database_url}
 
 
 @pytest.mark.parametrize("readers", [1, 5])

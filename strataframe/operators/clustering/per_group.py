@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from strataframe.functions.columns import all_quoted, number_sql
-from strataframe.operators.clustering import kernels, points as sampling
+from strataframe.functions.columns import all_quoted, array_sql, number_sql
+from strataframe.operators.clustering import kernels
+from strataframe.operators.clustering import points as sampling
 from strataframe.operators.clustering.kmeans import KMeansSettings
 from strataframe.operators.clustering.model import squared_distance_sql
 from strataframe.operators.joins import look_up, with_group_figures
@@ -61,7 +62,7 @@ def _distances_sql(point: Sequence[str], centres: str, k: int) -> str:
         squared_distance_sql(point, [f"get({centres}, {c * width + i})" for i in range(width)])
         for c in range(k)
     ]
-    return f"array({', '.join(each)})"
+    return array_sql(each)
 
 
 def _nearest_sql(distances: str) -> str:
@@ -121,6 +122,7 @@ def _step(
             f"{_distances_sql(axes, '_earlier', k)} as _before",
         )
         .withColumn("_cluster", F.expr(_nearest_sql("_now")))
+        .withColumn("_was", F.expr(_nearest_sql("_before")))
     )
     # A cluster that has lost all its points restarts at the group's worst-fitted point.
     means = [
@@ -129,10 +131,11 @@ def _step(
         for cluster in range(k)
         for axis in axes
     ]
-    stayed = f"sum(weight) filter (where _cluster = {_nearest_sql('_before')})"
+    few_moved = f"sum(if(_cluster = _was, 0, weight)) <= {tolerance} * sum(weight)"
+    none_empty = " and ".join(f"bool_or(_was <=> {cluster})" for cluster in range(k))
     moves = assigned.groupBy(*group).agg(
-        F.expr(f"array({', '.join(means)}) as _means"),
-        F.expr(f"coalesce({stayed} >= (1 - {tolerance}) * sum(weight), false) as _stable"),
+        F.expr(f"{array_sql(means)} as _means"),
+        F.expr(f"{few_moved} and {none_empty} as _stable"),
     )
     return look_up(moves, models, by, match_nulls=True, left_like=models).selectExpr(
         *group,

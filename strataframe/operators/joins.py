@@ -19,8 +19,8 @@ ROWS_PER_SALT = 100_000
 PROBE_FRACTION = 0.002
 MOST_HOT_KEYS = 1000
 
-# The levels of a family are dealt into this many hands, and each two hands meet in one task.
-_HANDS = 8
+# The levels of a family are hashed into this many blocks, and each two blocks meet in one task.
+_BLOCKS = 8
 
 
 def balanced_join(
@@ -164,9 +164,7 @@ def align_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return left.join(right, list(keys), "full")
 
 
-def level_pairs(
-    levels: DataFrame, family: Sequence[str] = (), order: str = "level"
-) -> DataFrame:
+def level_pairs(levels: DataFrame, family: Sequence[str] = (), order: str = "level") -> DataFrame:
     """Pair each two rows of a per-level summary once, within each family.
 
     The columns outside `family` appear twice, as `<name>_a` for the level that comes first by
@@ -174,13 +172,13 @@ def level_pairs(
     of one family are made by many tasks.
     """
     figures = [name for name in levels.columns if name not in family]
-    hand = F.pmod(F.xxhash64(column(order)), F.lit(_HANDS)).cast("int")
-    every_hand = F.explode(F.sequence(F.lit(0), F.lit(_HANDS - 1)))
+    block = F.pmod(F.xxhash64(column(order)), F.lit(_BLOCKS)).cast("int")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1)))
 
     def side(own: str, other: str) -> DataFrame:
-        dealt = levels.select("*", hand.alias(f"_hand_{own}"), every_hand.alias(f"_hand_{other}"))
-        return rename_columns(dealt, {name: f"{name}_{own}" for name in figures})
+        tiled = levels.withColumn(f"_block_{own}", block).withColumn(f"_block_{other}", every_block)
+        return rename_columns(tiled, {name: f"{name}_{own}" for name in figures})
 
-    keys = [*family, "_hand_a", "_hand_b"]
+    keys = [*family, "_block_a", "_block_b"]
     pairs = equi_join(side("a", "b"), side("b", "a"), keys, match_nulls=True)
-    return pairs.where(column(f"{order}_a") < column(f"{order}_b")).drop("_hand_a", "_hand_b")
+    return pairs.where(column(f"{order}_a") < column(f"{order}_b")).drop("_block_a", "_block_b")

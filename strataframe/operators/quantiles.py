@@ -21,7 +21,7 @@ from strataframe.functions.columns import all_quoted, double_sql, named, partiti
 from strataframe.operators.grouped import moments_sql
 from strataframe.operators.joins import look_up, with_group_figures
 from strataframe.operators.reshape import melt
-from strataframe.workspace import settle, snapshot
+from strataframe.workspace import is_small, settle, snapshot
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -141,8 +141,10 @@ def _count_first_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _sharpened(moments: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Measure a deviation again, from the minimum, where it is too small beside the values to
-    have kept nine digits. That takes one more pass and is rarely needed."""
+    """Measure a deviation again, from the minimum, where it is tiny beside the values.
+
+    It would otherwise have lost digits. This takes one more pass and is rarely needed.
+    """
     blurred = "std > 0 and std < 1e-6 * abs(mean)"
     if moments.where(blurred).isEmpty():
         return moments
@@ -155,6 +157,9 @@ def _sharpened(moments: DataFrame, values: DataFrame, by: Sequence[str]) -> Data
 
 
 def _inside(values: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    if is_small(cells):
+        # Matching on one number first is much cheaper, and discards most of the values.
+        values = values.join(F.broadcast(cells.select("_cell")), "_cell", "left_semi")
     located = look_up(values, cells, [*by, "_cell"], "inner", match_nulls=True)
     return located.where("value between _low and _high")
 

@@ -20,7 +20,7 @@ from strataframe.operators.ranking import running_totals
 from strataframe.operators.reshape import per_pair
 from strataframe.operators.schema import require_columns
 from strataframe.operators.significance import ALPHA, with_verdict
-from strataframe.workspace import snapshot
+from strataframe.workspace import is_small, settle, snapshot
 
 
 def spearman(table: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -74,6 +74,9 @@ def _correlate(rows: DataFrame, ranks: DataFrame, measures: Sequence[str]) -> Da
     for i in positions:
         own = [f"rank{j} as rank{i}_{j}" for j in positions if j != i]
         lookup = ranks.where(f"measure = {i}").selectExpr(f"value as x{i}", *own)
+        if not is_small(lookup):
+            # On its own, a measure with few distinct values can still be broadcast.
+            lookup = settle(lookup)
         ranked = look_up(ranked, lookup, [f"x{i}"], left_like=rows).drop(f"x{i}")
 
     pairs = {

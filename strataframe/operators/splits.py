@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strataframe.functions.columns import all_quoted
 from strataframe.operators.joins import with_group_figures
 from strataframe.operators.quantiles import values_at_ranks
+from strataframe.operators.reshape import melt
 from strataframe.operators.rows import DEFAULT_SEED, as_share, lottery_number
 from strataframe.operators.schema import drop_columns, select_columns
 
@@ -46,8 +47,9 @@ def split_exact(
     validate = _share_rounded_up_sql(f"(n - {test})", validate_share)
     last_ranks = {"_last_test": f"{test} - 1", "_last_validate": f"{test} + {validate} - 1"}
 
-    draws = table.select(*all_quoted(stratify), draw.alias("value"))
-    cuts = values_at_ranks(draws, stratify, last_ranks).select(*all_quoted(stratify), *last_ranks)
+    draws = melt(table.withColumn("_draw", draw), ["_draw"], stratify, dtype="bigint")
+    found = values_at_ranks(draws, [*stratify, "column_name"], last_ranks)
+    cuts = found.select(*all_quoted(stratify), *last_ranks)
     split = _split_at(draw, F.col("_last_test"), F.col("_last_validate"))
     return with_group_figures(table, cuts, stratify).withColumn("split", split).drop(*last_ranks)
 

@@ -9,6 +9,7 @@ from strataframe.plans import housing
 from strataframe.plans.outputs import Outputs
 from strataframe.sources import csv_files
 from strataframe.sources.tables import PROPERTIES, SALES
+from strataframe.workspace import spread
 
 
 def csv_round_trip(
@@ -16,7 +17,7 @@ def csv_round_trip(
 ) -> DataFrame:
     """Export all `properties` as CSV with the row key first, and read the export back."""
     export = Outputs.of(spark, "csv_round_trip", output_dir).table("properties", "csv")
-    return export.read(export.write(PROPERTIES.read(spark, source_dir)))
+    return export.read(export.write(spread(PROPERTIES.read(spark, source_dir))))
 
 
 def import_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from strataframe.plans.outputs import Outputs
 from strataframe.plans.preparation import prepare
 from strataframe.sources.delimited import OK, SKIPPED, DelimitedLayout
 from strataframe.sources.tables import LISTING_LINES
-from strataframe.workspace import snapshot
+from strataframe.workspace import snapshot, spread
 
 # `target` says how the listing ended.
 LAYOUT = DelimitedLayout(
@@ -27,7 +27,7 @@ LAYOUT = DelimitedLayout(
 
 
 def _parse_and_set_aside(lines: DataFrame, outputs: Outputs) -> DataFrame:
-    parsed = LAYOUT.parse(lines).where(F.col("status") != SKIPPED)
+    parsed = LAYOUT.parse(spread(lines)).where(F.col("status") != SKIPPED)
     bad = F.col("status") != OK
     parsed = snapshot(parsed.withColumn("line", F.when(bad, F.col("line"))))
     outputs.save("bad_lines", parsed.where(bad).selectExpr("line_no", "line", "status as reason"))

@@ -32,6 +32,9 @@ MEASURES = (TARGET, *housing.CONTINUOUS_MEASURES)
 CATEGORIES = ("bathroomcnt", "bedroomcnt", *housing.DETAIL_DESCRIPTIONS, "county", "decade")
 _FAMILY = ("category", "measure")
 
+# Raise this with any change to a stage of `property_study_run`, so that saved stages expire.
+STUDY_REVISION = 1
+
 
 def property_split(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
@@ -151,7 +154,7 @@ def property_study_run(
     if a source table has changed.
     """
     outputs = Outputs.of(spark, "property_study_run", output_dir)
-    inputs = GEOLOCATED_SALES.inputs(spark, source_dir)
+    inputs = {**GEOLOCATED_SALES.inputs(spark, source_dir), "study": str(STUDY_REVISION)}
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return outputs.table(name).reuse_or_build(build, inputs)

@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strataframe.functions.columns import all_quoted, computed_once
+from strataframe.functions.columns import all_quoted, array_sql, computed_once
 
 OK, SKIPPED, BAD_SHAPE, BAD_NUMBER = "ok", "skipped", "bad_shape", "bad_number"
 
@@ -87,7 +87,13 @@ class DelimitedLayout:
 
     def _texts(self) -> Column:
         """The values in `_fields`; null unless there are just as many as the layout has."""
-        inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-        value = f"""nullif(if(startswith(field, '"'), {inner}, field), '')"""
-        fits = f"array_size(_fields) = {len(self.types)}"
-        return F.expr(f"if({fits}, transform(_fields, field -> {value}), null)")
+        texts = (_unquoted_sql(f"get(_fields, {place})") for place in range(len(self.types)))
+        return F.expr(f"if(array_size(_fields) = {len(self.types)}, {array_sql(texts)}, null)")
+
+
+def _unquoted_sql(field: str) -> str:
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return (
+        f"""case when {field} in ('', '""') then null """
+        f"""when startswith({field}, '"') then {inner} else {field} end"""
+    )

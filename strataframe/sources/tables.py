@@ -43,8 +43,9 @@ class SourceTable:
         require_columns(stored, self.types, f"The source table {self.name}")
         # A stream takes a plain path for a folder, while a pattern may also match a single file.
         pattern = self._pattern(source_dir).removesuffix("parquet") + "{parquet}"
-        arriving = spark.readStream.schema(stored.schema).options(**options).parquet(pattern)
-        return self.conform(arriving)
+        # By default a stream ignores a new file whose change time is a week behind the newest.
+        reader = spark.readStream.schema(stored.schema).option("maxFileAge", "36500d")
+        return self.conform(reader.options(**options).parquet(pattern))
 
     def conform(self, table: DataFrame) -> DataFrame:
         """Bring rows from any source into the declared shape, with NaN as null.

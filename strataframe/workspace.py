@@ -91,6 +91,15 @@ def is_small(table: DataFrame) -> bool:
     return estimated_bytes(table) <= SMALL_TABLE_BYTES
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Share a small table among all cores before costly work on each row.
+
+    A large table is left alone, since its files already give every core a part.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if is_small(table) else table
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Make a table of a few parameters or fitted values, without starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -1,5 +1,6 @@
 """Streams give the same result for any batching, and across stops at the worst moment."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -13,12 +14,15 @@ from tests.comparing import assert_same_table, frame_of, run_sql, saved_tables
 
 JOBS = find_jobs()
 ONE_FILE_PER_BATCH = {"maxFilesPerTrigger": "1"}
+LONG_AGO = 1_000_000_000
 
 
 @pytest.fixture
 def interrupted(spark, rough_dir, tmp_path):
-    """Run a job on its stream's first file, lose the record that this batch was finished, and
-    run it again once the other files have arrived."""
+    """Run a job on its stream's first file, and again once the others have arrived, very late.
+
+    In between, the record that the first batch was finished is lost, so that batch is replayed.
+    """
 
     def run(name, streamed):
         def later_files(folder, names):
@@ -30,7 +34,7 @@ def interrupted(spark, rough_dir, tmp_path):
         for record in commits.iterdir():
             record.unlink()
         for file in sorted(Path(streamed.path(rough_dir)).iterdir())[1:]:
-            shutil.copy(file, streamed.path(sources))
+            os.utime(shutil.copy(file, streamed.path(sources)), (LONG_AGO, LONG_AGO))
         result = JOBS[name](spark, sources, str(tmp_path), ONE_FILE_PER_BATCH)
         assert sorted(record.name for record in commits.glob("[0-9]")) == ["0", "1", "2"]
         return result

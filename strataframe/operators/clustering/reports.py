@@ -24,13 +24,13 @@ def inertia_curve(spark: SparkSession, fits: Mapping[int, Fit]) -> DataFrame:
 def elbow(fits: Mapping[int, Fit]) -> int:
     """The k at which the inertia curve bends most.
 
-    That is the point lying furthest below the straight line from one cluster to the largest k
-    (Satopää and others, 2011). Ties go to the smaller k.
+    That is the point lying furthest below the straight line between the curve's ends (Satopää and
+    others, 2011), so sweep a range that reaches past the answer on both sides. Ties go to the
+    smaller k.
     """
-    largest = max(fits)
-    total = fits[largest].total
-    fall_per_cluster = (total - fits[largest].inertia) / max(largest - 1, 1)
-    return max(sorted(fits), key=lambda k: total - (k - 1) * fall_per_cluster - fits[k].inertia)
+    first, last = min(fits), max(fits)
+    fall_per_cluster = (fits[first].inertia - fits[last].inertia) / max(last - first, 1)
+    return min(sorted(fits), key=lambda k: fits[k].inertia + (k - first) * fall_per_cluster)
 
 
 def cluster_summary(

@@ -7,7 +7,11 @@ WITH candidates AS (
                 THEN COLUMNS(*) END
     FROM candidates
 ), width AS (
-    SELECT CAST(count(DISTINCT column_name) - 1 AS INTEGER) FROM (${cells}) WHERE text IS NOT NULL
+    SELECT CAST(count(*) - 1 AS INTEGER)
+    FROM (
+        SELECT column_name FROM (${cells})
+        GROUP BY column_name HAVING count(text) >= round_even(count(*) / 2, 0)
+    )
 )
 SELECT *, (FROM width) AS columns_kept
 FROM subject

@@ -13,9 +13,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strataframe import plans, streaming
+from strataframe import files, plans, streaming
 from strataframe.plans.fetching import fetch_table
-from strataframe.plans.outputs import Outputs
 from strataframe.session import build_session
 from strataframe.sources.database import Database
 from strataframe.sources.saved import SavedTable
@@ -38,7 +37,7 @@ def run_job(spark: SparkSession, job: Job, source: str, output_dir: str) -> Save
     """Run a job and save its main result as `<output_dir>/<job>/result`."""
     saves_tables = "output_dir" in inspect.signature(job).parameters
     result = job(spark, source, output_dir) if saves_tables else job(spark, source)
-    saved = Outputs.of(spark, job.__name__, output_dir).table("result")
+    saved = SavedTable(spark, files.join_path(output_dir, job.__name__, "result"))
     saved.write(result)
     return saved
 

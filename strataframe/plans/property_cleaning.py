@@ -15,10 +15,15 @@ from strataframe.operators.profile import column_info, summarize
 from strataframe.operators.rows import first_per_key
 from strataframe.operators.schema import drop_columns, mark_discrete, restore_columns
 from strataframe.plans import housing
-from strataframe.plans.extracts import extract_geolocated
+from strataframe.plans.extracts import GEOLOCATED_SALES, extract_geolocated
 from strataframe.plans.outputs import Outputs
 from strataframe.workspace import snapshot
 
+STUDY = "property_study_run"
+
+# Raise this with any change to a stage of the study, so that saved stages expire.
+STUDY_REVISION = 1
+
 # Columns that repeat another one, or that the study has no use for.
 UNUSED_COLUMNS = (
     "airconditioningtypeid",
@@ -99,11 +104,28 @@ def published_columns(clean: DataFrame, derived: StructType) -> DataFrame:
     return restore_columns(clean, derived).select(*names, *later)
 
 
+def study_inputs(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """What identifies the content of the study's saved stages."""
+    return {**GEOLOCATED_SALES.inputs(spark, source_dir), "study": str(STUDY_REVISION)}
+
+
+def _load_derived(spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
+    """Jobs that are given the same `output_dir` share this stage of the study."""
+
+    def build() -> DataFrame:
+        return derive_columns(extract_geolocated(spark, source_dir, output_dir))
+
+    if output_dir is None:
+        return snapshot(build())
+    stage = Outputs.of(spark, STUDY, output_dir).table("derived")
+    return stage.reuse_or_build(build, study_inputs(spark, source_dir))
+
+
 def load_clean_properties(
     spark: SparkSession, source_dir: str, output_dir: str | None
 ) -> DataFrame:
     """The rows of `property_clean`, without its reports."""
-    derived = snapshot(derive_columns(extract_geolocated(spark, source_dir, output_dir)))
+    derived = _load_derived(spark, source_dir, output_dir)
     return published_columns(keep_complete(derived), derived.schema)
 
 
@@ -114,7 +136,7 @@ def property_clean(
 
     Saves `nulls_before`, `nulls_after` and `column_roles`.
     """
-    derived = snapshot(derive_columns(extract_geolocated(spark, source_dir, output_dir)))
+    derived = _load_derived(spark, source_dir, output_dir)
     clean = keep_complete(derived)
     Outputs.of(spark, "property_clean", output_dir).save_all(
         {

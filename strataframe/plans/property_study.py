@@ -32,9 +32,6 @@ MEASURES = (TARGET, *housing.CONTINUOUS_MEASURES)
 CATEGORIES = ("bathroomcnt", "bedroomcnt", *housing.DETAIL_DESCRIPTIONS, "county", "decade")
 _FAMILY = ("category", "measure")
 
-# Raise this with any change to a stage of `property_study_run`, so that saved stages expire.
-STUDY_REVISION = 1
-
 
 def property_split(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
@@ -153,8 +150,8 @@ def property_study_run(
     again with the same `output_dir`, it redoes only the stages that are unfinished, or all of them
     if a source table has changed.
     """
-    outputs = Outputs.of(spark, "property_study_run", output_dir)
-    inputs = {**GEOLOCATED_SALES.inputs(spark, source_dir), "study": str(STUDY_REVISION)}
+    outputs = Outputs.of(spark, cleaning.STUDY, output_dir)
+    inputs = cleaning.study_inputs(spark, source_dir)
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return outputs.table(name).reuse_or_build(build, inputs)

@@ -1,5 +1 @@
--- The properties, with NaN as null.
-SELECT CASE WHEN CAST(COLUMNS(*) AS VARCHAR) NOT IN ('nan', '-nan')
-                 OR typeof(COLUMNS(*)) <> 'DOUBLE'
-            THEN COLUMNS(*) END
-FROM properties_2017
+SELECT ${all_without_nan} FROM properties_2017

@@ -1,2 +1 @@
--- The sales, with NaN as null.
-SELECT * REPLACE (if(isnan(logerror), NULL, logerror) AS logerror) FROM predictions_2017
+SELECT ${all_without_nan} FROM predictions_2017

@@ -1,8 +1,8 @@
 WITH observations AS (
     SELECT family, species AS level, value
-    FROM flowers
+    FROM (${flowers})
     UNPIVOT (value FOR family IN (sepal_length, sepal_width, petal_length, petal_width))
-    WHERE species IS NOT NULL AND NOT isnan(value)
+    WHERE species IS NOT NULL
 ), levels AS (${observed_levels}),
 tested AS (
     SELECT *, ${p_value} AS p_value

@@ -6,12 +6,7 @@ WITH gaps AS (
     UNION ALL
     SELECT 'mall_customers', 4, 5 - ${filled_cells} FROM mall_customers subject
     UNION ALL
-    SELECT 'flowers', 5, 5 - ${filled_cells}
-    FROM (
-        SELECT species,
-               CASE WHEN NOT isnan(COLUMNS('length|width')) THEN COLUMNS('length|width') END
-        FROM flowers
-    ) subject
+    SELECT 'flowers', 5, 6 - ${filled_cells} FROM (${flowers}) subject
 )
 SELECT table_name, count(*) AS row_count, column_count,
        CAST(sum(missing) AS BIGINT) AS missing_cells,

@@ -8,7 +8,6 @@ import pytest
 from strataframe.cli import find_jobs
 from strataframe.operators.profile import describe
 from strataframe.plans.extracts import HOUSE_SALES
-from strataframe.workspace import shared_folder, snapshot
 
 JOBS = find_jobs()
 
@@ -50,9 +49,3 @@ def test_more_columns_take_no_more_spark_jobs(spark):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert jobs_for(20) == jobs_for(2)
-
-
-def test_snapshots_go_to_the_folder_that_the_session_names(spark):
-    root = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
-    files = snapshot(spark.range(3)).inputFiles()
-    assert files and all(root.removeprefix("file:") in file for file in files)

@@ -1,5 +1,6 @@
 """Table operators. They take and return DataFrames and know nothing about particular tables.
 
 Throughout, NaN counts as missing, and a column marked as row key stays out of statistics unless
-it is asked for by name.
+it is asked for by name. Measures may have any name. A grouping column must not be named like a
+column of the result, such as `n` or `value`, and names that begin with `_` are the library's own.
 """

@@ -25,17 +25,26 @@ def nulls_by_column(
     table: DataFrame, names: Sequence[str] | None = None, limit: float = COLUMN_LIMIT
 ) -> DataFrame:
     """Per column: `num_rows_missing`, `percent_rows_missing` and whether that is `over_limit`."""
-    report = per_column(table, names, lambda field: missing_figures_sql(present_sql(field)))
-    return report.withColumn("over_limit", F.col("percent_rows_missing") > limit)
+    return (
+        with_missing_figures(_fill_counts(table, names))
+        .withColumn("over_limit", F.col("percent_rows_missing") > limit)
+        .drop("non_null", "row_count")
+    )
 
 
-def missing_figures_sql(value: str) -> dict[str, str]:
-    """SQL text of the count and the percentage of rows in which a value is null."""
-    missing = f"(count(*) - count({value}))"
-    return {
-        "num_rows_missing": missing,
-        "percent_rows_missing": f"try_divide(100D * {missing}, count(*))",
-    }
+def _fill_counts(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    return per_column(
+        table, names, lambda f: {"non_null": f"count({present_sql(f)})", "row_count": "count(*)"}
+    )
+
+
+def with_missing_figures(counts: DataFrame) -> DataFrame:
+    """Add `num_rows_missing` and `percent_rows_missing` to `non_null` and `row_count`."""
+    return counts.selectExpr(
+        "*",
+        "row_count - non_null as num_rows_missing",
+        "try_divide(100D * (row_count - non_null), row_count) as percent_rows_missing",
+    )
 
 
 def nulls_by_row(
@@ -76,23 +85,10 @@ def _gaps_sql(table: DataFrame, names: Sequence[str] | None) -> str:
     return terms[0] if terms else "int(0)"
 
 
-def sparse_columns(table: DataFrame, share: float = COLUMN_SHARE) -> list[str]:
-    """Names of the columns with fewer values than `share` of the rows, rounded half to even."""
-    counts = _value_counts(table)
-    return [name for name, filled, rows in counts if filled < round(share * rows)]
-
-
-def _value_counts(table: DataFrame) -> list[tuple[str, int, int]]:
-    if not chosen_fields(table):
-        return []
-    return per_column(
-        table, None, lambda field: {"filled": f"count({present_sql(field)})", "rows": "count(*)"}
-    ).collect()
-
-
 def drop_sparse_columns(table: DataFrame, share: float = COLUMN_SHARE) -> DataFrame:
-    """Remove the `sparse_columns`."""
-    return table.drop(*sparse_columns(table, share))
+    """Keep the columns that have a value in at least `share` of the rows, rounded half to even."""
+    counts = _fill_counts(table).collect() if chosen_fields(table) else []
+    return table.drop(*[name for name, non_null, rows in counts if non_null < round(share * rows)])
 
 
 def drop_sparse_rows(
@@ -116,9 +112,13 @@ def prune_missing(
 
 def drop_mostly_missing_columns(table: DataFrame, limit: float = COLUMN_LIMIT) -> DataFrame:
     """Remove the columns in which strictly more than `limit` percent of the values are missing."""
-    counts = _value_counts(table)
-    over_limit = [name for name, filled, rows in counts if 100 * (rows - filled) > limit * rows]
-    return table.drop(*over_limit)
+    return drop_columns_over_limit(table, nulls_by_column(table, limit=limit))
+
+
+def drop_columns_over_limit(table: DataFrame, report: DataFrame) -> DataFrame:
+    """Remove the columns that a `nulls_by_column` report flags."""
+    flagged = report.where("over_limit").select("column_name").collect()
+    return table.drop(*[row.column_name for row in flagged])
 
 
 def complete_rows(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

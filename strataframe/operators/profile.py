@@ -20,12 +20,14 @@ from strataframe.functions.columns import (
     text_sql,
 )
 from strataframe.operators.grouped import moments_sql
-from strataframe.operators.missing import COLUMN_LIMIT, missing_figures_sql
+from strataframe.operators.missing import COLUMN_LIMIT, with_missing_figures
 from strataframe.operators.quantiles import QUARTILES, quantiles
 from strataframe.operators.reshape import melt, per_column, with_absent_columns
 from strataframe.operators.schema import chosen_fields, is_number, kind_of, number_columns, role_of
+from strataframe.workspace import literal_table
 
 STATISTICS = ("mean", "std", "min_value", *QUARTILES, "max_value")
+_MISSING_FIGURES = ("num_rows_missing", "percent_rows_missing")
 
 
 def shapes(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
@@ -41,6 +43,12 @@ def shapes(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFr
     return reduce(DataFrame.union, rows)
 
 
+def declared_roles(table: DataFrame) -> DataFrame:
+    """Every column's `kind` and `role`, from the schema alone."""
+    rows = [(field.name, kind_of(field), role_of(field)) for field in table.schema]
+    return literal_table(table.sparkSession, rows, "column_name string, kind string, role string")
+
+
 def column_info(table: DataFrame) -> DataFrame:
     """Every column's `kind`, `role` and `non_null` count, beside the table's `row_count`."""
 
@@ -78,18 +86,28 @@ def summarize(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame
     """One row per column: its kind, its missing values and, for numbers, `describe`'s figures."""
 
     def figures(field: StructField) -> dict[str, str]:
+        # Number columns are counted while they are described, so they are not read for this.
         return {
             "kind": text_sql("number" if is_number(field) else kind_of(field)),
-            "non_null": f"count({present_sql(field)})",
-            **missing_figures_sql(present_sql(field)),
+            "non_null": "bigint(null)" if is_number(field) else f"count({quoted(field.name)})",
+            "row_count": "count(*)",
         }
 
     report = per_column(table, names, figures)
-    report = report.withColumn("mostly_missing", F.col("percent_rows_missing") > COLUMN_LIMIT)
     numbers = [field.name for field in chosen_fields(table, names) if is_number(field)]
-    if not numbers:
-        return report.withColumns(dict.fromkeys(STATISTICS, F.lit(None).cast("double")))
-    return report.join(describe(table, numbers).drop("n"), "column_name", "left")
+    if numbers:
+        report = report.join(describe(table, numbers), "column_name", "left")
+        report = report.withColumn("non_null", F.coalesce("non_null", "n"))
+    else:
+        report = report.withColumns(dict.fromkeys(STATISTICS, F.lit(None).cast("double")))
+    return with_missing_figures(report).selectExpr(
+        "column_name",
+        "kind",
+        "non_null",
+        *_MISSING_FIGURES,
+        f"percent_rows_missing > {COLUMN_LIMIT} as mostly_missing",
+        *STATISTICS,
+    )
 
 
 def running_profile(table: DataFrame) -> DataFrame:
@@ -104,11 +122,12 @@ def running_profile(table: DataFrame) -> DataFrame:
         for f in fields
     )
     names = array_sql(text_sql(field.name) for field in fields)
-    figures = {"rows_seen": "count(*)", **missing_figures_sql("cell")}
-    figures |= moments_sql(number_sql("cell"))
-    return (
+    moments = {name: sql for name, sql in moments_sql(number_sql("cell")).items() if name != "n"}
+    totals = (
         table.selectExpr(f"posexplode({cells}) as (place, cell)")
         .groupBy(F.expr(f"{names}[place] as column_name"))
-        .agg(*named(figures))
-        .drop("n")
+        .agg(*named({"row_count": "count(*)", "non_null": "count(cell)", **moments}))
+    )
+    return with_missing_figures(totals).selectExpr(
+        "column_name", "row_count as rows_seen", *_MISSING_FIGURES, *moments
     )

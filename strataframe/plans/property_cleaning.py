@@ -11,7 +11,7 @@ from strataframe.operators import missing
 from strataframe.operators.filters import keep_any_of, keep_compared
 from strataframe.operators.frequencies import value_counts
 from strataframe.operators.outliers import Fences, count_outliers, describe_distances, outlier_rows
-from strataframe.operators.profile import column_info, summarize
+from strataframe.operators.profile import declared_roles, summarize
 from strataframe.operators.rows import first_per_key
 from strataframe.operators.schema import drop_columns, mark_discrete, restore_columns
 from strataframe.plans import housing
@@ -90,9 +90,16 @@ def derive_columns(extract: DataFrame) -> DataFrame:
     return mark_discrete(housing.fill_absent(latest).withColumns(derived), DISCRETE_NUMBERS)
 
 
-def keep_complete(derived: DataFrame) -> DataFrame:
-    """Drop mostly missing columns, then incomplete rows, and add the `error` as a price ratio."""
-    complete = missing.complete_rows(missing.drop_mostly_missing_columns(derived))
+def keep_complete(derived: DataFrame, nulls: DataFrame | None = None) -> DataFrame:
+    """Drop mostly missing columns, then incomplete rows, and add the `error` as a price ratio.
+
+    Pass the table's `nulls_by_column` if it is at hand, to save counting again.
+    """
+    if nulls is None:
+        dense = missing.drop_mostly_missing_columns(derived)
+    else:
+        dense = missing.drop_columns_over_limit(derived, nulls)
+    complete = missing.complete_rows(dense)
     log_error = F.col(housing.TARGET) if housing.TARGET in complete.columns else F.lit(None)
     return complete.withColumn("error", antilog(log_error))
 
@@ -137,13 +144,10 @@ def property_clean(
     Saves `nulls_before`, `nulls_after` and `column_roles`.
     """
     derived = _load_derived(spark, source_dir, output_dir)
-    clean = keep_complete(derived)
-    Outputs.of(spark, "property_clean", output_dir).save_all(
-        {
-            "nulls_before": missing.nulls_by_column(derived),
-            "nulls_after": missing.nulls_by_column(clean),
-            "column_roles": column_info(clean),
-        }
+    outputs = Outputs.of(spark, "property_clean", output_dir)
+    clean = keep_complete(derived, outputs.save("nulls_before", missing.nulls_by_column(derived)))
+    outputs.save_all(
+        {"nulls_after": missing.nulls_by_column(clean), "column_roles": declared_roles(clean)}
     )
     return published_columns(clean, derived.schema)
 
@@ -158,18 +162,17 @@ def property_outlier_audit(
     """
     extract = extract_geolocated(spark, source_dir, output_dir)
     pruned = missing.prune_missing(extract, housing.UNINFORMATIVE_COLUMNS)
-    pruned = restore_columns(pruned, extract.schema)
-    homes = keep_any_of(pruned, "propertylandusedesc", SINGLE_UNIT_USES)
-    measures = housing.SIZE_AND_TAX_MEASURES
-    single_units = snapshot(
-        keep_compared(homes, "unitcnt", "<", 2).select("id", housing.TARGET, "parcelid", *measures)
-    )
+    measures, land_use = housing.SIZE_AND_TAX_MEASURES, "propertylandusedesc"
+    needed = ["id", housing.TARGET, "parcelid", *measures, land_use]
+    pruned = snapshot(restore_columns(pruned, extract.schema).select(*needed))
+    homes = keep_any_of(pruned, land_use, SINGLE_UNIT_USES).drop(land_use)
+    single_units = keep_compared(homes, "unitcnt", "<", 2)
     outliers = outlier_rows(Fences.fit(single_units, measures).score(single_units))
     Outputs.of(spark, "property_outlier_audit", output_dir).save_all(
         {
             "mostly_missing_columns": missing.nulls_by_column(extract).where("over_limit"),
             "mostly_empty_rows": missing.nulls_by_row(extract).where("over_limit"),
-            "land_uses": value_counts(pruned, ["propertylandusedesc"]),
+            "land_uses": value_counts(pruned, [land_use]),
             "distances": lambda: describe_distances(outliers),
         }
     )

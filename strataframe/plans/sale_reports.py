@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strataframe.functions.arithmetic import antilog
 from strataframe.operators.filters import keep_present
 from strataframe.operators.grouped import group_means, grouped_range
-from strataframe.operators.joins import align_by_key, balanced_join
+from strataframe.operators.joins import align_by_key, balanced_join, look_up
 from strataframe.operators.profile import describe
 from strataframe.operators.quantiles import column_quantiles
 from strataframe.operators.rows import first_per_key, sample_rows
@@ -16,7 +16,7 @@ from strataframe.operators.schema import rename_columns
 from strataframe.plans import housing
 from strataframe.plans.housing import TARGET
 from strataframe.sources.tables import PROPERTIES, SALES
-from strataframe.workspace import snapshot
+from strataframe.workspace import settle, snapshot
 
 _ERROR_RANGE_NAMES = {
     "min_value": "min_logerror",
@@ -52,13 +52,17 @@ def first_sale_per_parcel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scatter_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A repeatable sample of 10,000 distinct sales, for plotting the measures against the error."""
-    measures = housing.CONTINUOUS_MEASURES
+    """A repeatable sample of 10,000 distinct sales, for plotting the measures against the error.
+
+    Only keys take part in the draw; the measures are fetched for the winners afterwards.
+    """
+    keys, measures = ["id", TARGET], housing.CONTINUOUS_MEASURES
     sales = keep_present(SALES.read(spark, source_dir), [TARGET]).select("parcelid", TARGET)
-    properties = housing.read_properties(spark, source_dir, ["id", "parcelid", *measures])
-    population = balanced_join(sales.distinct(), properties, ["parcelid"], left_like=sales)
-    keys = ["id", TARGET]
-    return sample_rows(population.select(*keys, *measures), keys, housing.PLOT_SAMPLE_ROWS)
+    properties = PROPERTIES.read(spark, source_dir)
+    records = properties.select("id", "parcelid")
+    population = balanced_join(sales.distinct(), records, ["parcelid"], left_like=sales)
+    drawn = settle(sample_rows(snapshot(population.select(*keys)), keys, housing.PLOT_SAMPLE_ROWS))
+    return look_up(properties, drawn, ["id"], "inner").select(*keys, *measures)
 
 
 def describe_error_by_zip(spark: SparkSession, source_dir: str) -> DataFrame:

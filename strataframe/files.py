@@ -62,13 +62,13 @@ def published_folder(spark: SparkSession, path: str) -> Iterator[str]:
         raise OSError(f"Could not publish {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name inside `parent`, to be removed when the application ends."""
+    path = join_path(parent, uuid.uuid4().hex)
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return path
 
 
 def full_uri(spark: SparkSession, path: str) -> str:

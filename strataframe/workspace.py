@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -43,9 +42,7 @@ def shared_folder(spark: SparkSession, *names: str) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under the shared folder, to be removed when the application ends."""
-    path = shared_folder(spark, "scratch", uuid.uuid4().hex)
-    files.make_temporary_folder(spark, path)
-    return path
+    return files.make_temporary_folder(spark, shared_folder(spark, "scratch"))
 
 
 def snapshot(table: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from strataframe.functions.arithmetic import clamp
 from strataframe.functions.columns import number, number_sql
 from strataframe.operators.reshape import per_pair
 from strataframe.operators.schema import require_columns
+from strataframe.workspace import spread
 
 
 def pearson_matrix(table: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -23,7 +24,7 @@ def pearson_matrix(table: DataFrame, measures: Sequence[str]) -> DataFrame:
     `r` is null unless both measures vary.
     """
     r = F.expr("if(a_varies and b_varies, covariance / nullif(std_a * std_b, 0), null)")
-    figures = _pair_figures(table, list(combinations(measures, 2)))
+    figures = _pair_figures(spread(table), list(combinations(measures, 2)))
     return figures.select("column_a", "column_b", "n", clamp(r, -1.0, 1.0).alias("r"))
 
 

@@ -16,7 +16,7 @@ from strataframe.operators.ranking import with_rank
 from strataframe.operators.reshape import melt, with_absent_columns
 from strataframe.operators.scaling import column_ranges
 from strataframe.operators.schema import chosen_fields
-from strataframe.workspace import literal_table
+from strataframe.workspace import literal_table, spread
 
 # Sketches with 2^14 registers estimate a distinct count to about 0.8%.
 _SKETCH_SIZE_BITS = 14
@@ -51,7 +51,7 @@ def distinct_counts(table: DataFrame, names: Sequence[str] | None = None) -> Dat
     for field in fields:
         by_type[field.dataType.simpleString()].append(field.name)
     occurrences = [
-        melt(table, alike, dtype=dtype).distinct().select("column_name")
+        melt(spread(table), alike, dtype=dtype).distinct().select("column_name")
         for dtype, alike in by_type.items()
     ]
     counts = (

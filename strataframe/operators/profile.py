@@ -21,8 +21,8 @@ from strataframe.functions.columns import (
 )
 from strataframe.operators.grouped import moments_sql
 from strataframe.operators.missing import COLUMN_LIMIT, with_missing_figures
-from strataframe.operators.quantiles import QUARTILES, quantiles
-from strataframe.operators.reshape import melt, per_column, with_absent_columns
+from strataframe.operators.quantiles import QUARTILES, column_quantiles
+from strataframe.operators.reshape import per_column, with_absent_columns
 from strataframe.operators.schema import chosen_fields, is_number, kind_of, number_columns, role_of
 from strataframe.workspace import literal_table
 
@@ -76,9 +76,8 @@ def describe(
     quartiles are estimated, and the table is read once.
     """
     measures = number_columns(table) if measures is None else measures
-    group = [*by, "column_name"]
-    report = quantiles(melt(table, measures, by), group, QUARTILES, exact=exact)
-    report = report.selectExpr(*all_quoted(group), "n", *STATISTICS)
+    report = column_quantiles(table, measures, QUARTILES, by, exact=exact, with_moments=True)
+    report = report.selectExpr(*all_quoted(by), "column_name", "n", *STATISTICS)
     return report if by else with_absent_columns(report, measures)
 
 

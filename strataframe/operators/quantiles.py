@@ -21,7 +21,7 @@ from strataframe.functions.columns import all_quoted, double_sql, named, partiti
 from strataframe.operators.grouped import moments_sql
 from strataframe.operators.joins import look_up, with_group_figures
 from strataframe.operators.reshape import melt
-from strataframe.workspace import is_small, settle, snapshot
+from strataframe.workspace import is_small, settle, snapshot, spread
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -48,10 +48,12 @@ def column_quantiles(
     by: Sequence[str] = (),
     *,
     exact: bool = True,
+    with_moments: bool = False,
 ) -> DataFrame:
-    """`n` and the named quantiles of several columns, per group and `column_name` with values."""
-    found = quantiles(melt(table, measures, by), [*by, "column_name"], shares, exact=exact)
-    return found.drop(*_MOMENTS)
+    """`quantiles` of several columns at once, per group and `column_name` that has values."""
+    values = melt(table if exact else spread(table), measures, by)
+    found = quantiles(values, [*by, "column_name"], shares, exact=exact)
+    return found if with_moments else found.drop(*_MOMENTS)
 
 
 def quantiles(

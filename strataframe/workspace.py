@@ -22,6 +22,9 @@ SMALL_TABLE_BYTES = 10 * 1024 * 1024
 # Figures of up to this many groups are kept in the plan rather than written out.
 MOST_INLINE_ROWS = 20_000
 
+# The usual size of a Parquet row group.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 Result = TypeVar("Result")
 
 
@@ -89,12 +92,19 @@ def is_small(table: DataFrame) -> bool:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Share a small table among all cores before costly work on each row.
+    """Share a table among all cores before costly work on each row, if its scan would not.
 
-    A large table is left alone, since its files already give every core a part.
+    That is the case for a few small files, as one task reads a whole Parquet row group. A larger
+    table is left alone.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if is_small(table) else table
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    paths = [] if table.isStreaming else table.inputFiles()
+    if not 0 < len(paths) <= cores // 2:
+        return table
+    if any(files.size(spark, path) > ROW_GROUP_BYTES for path in paths):
+        return table
+    return table.repartition(cores)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strataframe.operators.clustering import reports
+from strataframe.operators.clustering import kernels, reports
 from strataframe.operators.clustering.categorical import cluster_categories
 from strataframe.operators.clustering.kmeans import fit_kmeans, refit_kmeans, sweep_kmeans
 from strataframe.operators.clustering.model import SegmentModel
@@ -127,6 +127,15 @@ def test_every_group_gets_its_own_model(table, small_samples):
         laws.assert_good_clustering(members[["x", "y"]], members.cluster, 3)
 
 
+def test_a_cluster_that_loses_its_rows_is_refilled(plane, small_samples, monkeypatch):
+    stranded = np.array([(0.0, 1.0), (0.0, -1.0), (500.0, 500.0)])
+    monkeypatch.setattr(kernels, "starting_centres", lambda *_: stranded.copy())
+    points = plane(blobs(3, 100)).withColumn("g", F.lit(1))
+    alone = fit_kmeans(points, PLANE, 3).assign(points)
+    for clustered in (alone, cluster_within_groups(points, ["x", "y"], ["g"], 3)):
+        assert_rows(clustered.groupBy("cluster").count(), [(0, 100), (1, 100), (2, 100)])
+
+
 def test_categories_are_clustered_with_their_row_counts(table):
     rows = [("a", 1)] * 50 + [("a", 2)] * 50 + [("b", 3), (None, None)]
     clustered = cluster_categories(table("kind string, size int", rows), ["kind", "size"], 2)

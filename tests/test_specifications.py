@@ -1,5 +1,7 @@
 """Every job that has an SQL specification returns just what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from strataframe.cli import find_jobs
@@ -10,9 +12,22 @@ JOBS = find_jobs()
 SPECIFICATIONS = job_specifications()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, rough_dir):
+    """Run the jobs of the selected tests a few at a time, since each leaves most cores idle."""
+
+    def run(name):
+        return JOBS[name](spark, rough_dir).toArrow()
+
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", SPECIFICATIONS)
-def test_job_matches_its_sql(spark, rough_dir, name):
-    assert_same_table(JOBS[name](spark, rough_dir), run_sql(SPECIFICATIONS[name], rough_dir))
+def test_job_matches_its_sql(results, rough_dir, name):
+    assert_same_table(results[name].result(), run_sql(SPECIFICATIONS[name], rough_dir))
 
 
 @pytest.mark.parametrize(

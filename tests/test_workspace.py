@@ -45,6 +45,15 @@ def test_figures_are_written_out_once_they_are_many(spark, extra_rows):
     assert_rows(settled, [(i,) for i in range(rows)])
 
 
+def test_only_a_few_small_files_are_spread(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "a b%20c")
+    spark.range(100, numPartitions=1).write.parquet(path)
+    table = spark.read.parquet(path)
+    assert workspace.spread(table).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(workspace, "ROW_GROUP_BYTES", 10)
+    assert workspace.spread(table) is table
+
+
 def test_a_cache_is_released_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), workspace.cached(spark.range(7)) as table:
         workspace.run_together(spark, {"fine": table.count, "failing": lambda: 1 / 0})

@@ -1,9 +1,10 @@
 """A saved table with one row per key, kept current by upserting loads into it.
 
 An upsert writes only the load's own rows, so it costs what the load costs, however large the table
-has grown. Readers combine the stored rows with the loads that came since, and after a few loads
-these are folded into a new copy. A load and the record of its name are published together, so a
-stop can neither lose nor double it. There must be one writer at a time.
+has grown. Readers combine the stored rows with the loads that came since. Every few loads these are
+folded into one, and the whole table is rewritten only once they have reached a good share of its
+size. A load and the record of its name are published together, so a stop can neither lose nor
+double it. There must be one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ from pyspark.sql import functions as F
 from strataframe.functions.columns import all_quoted
 from strataframe.operators.joins import equi_join
 from strataframe.sources.saved import SavedTable, Version
-from strataframe.workspace import is_small
+from strataframe.workspace import estimated_bytes, is_small
+
+# The table is rewritten when the loads on top of it have reached this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -28,7 +32,7 @@ class MergedTable:
     saved: SavedTable
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
-    loads_between_copies: int = 8
+    loads_between_folds: int = 8
 
     def merged_loads(self) -> list[str]:
         """The names of the loads that the table holds, oldest first."""
@@ -40,14 +44,19 @@ class MergedTable:
         loads = self.merged_loads()
         if load in loads:
             return
-        version = self.saved.latest()
-        earlier = self._parts(version) if version else []
-        self.saved.write(self.combine(rows), notes={"loads": [*loads, load], "on_top_of": earlier})
-        if len(earlier) >= self.loads_between_copies:
+        earlier = _parts(self.saved.latest()) if loads else []
+        notes = {"loads": [*loads, load], "on_top_of": earlier}
+        version = self.saved.write(self.combine(rows), notes=notes)
+        if len(earlier) < self.loads_between_folds:
+            return
+        base, changes = self._base_and_changes(version)
+        if estimated_bytes(changes) < _REWRITE_SHARE * estimated_bytes(base):
+            self.saved.write(self.combine(changes), notes={**notes, "on_top_of": earlier[:1]})
+        else:
             self.compact()
 
     def compact(self) -> None:
-        """Fold all loads into one copy that other programs can read as plain Parquet."""
+        """Rewrite the table as one copy that other programs can read as plain Parquet."""
         version = self.saved.latest()
         if version and version.notes["on_top_of"]:
             self.saved.write(self.read(), notes={**version.notes, "on_top_of": []})
@@ -57,8 +66,7 @@ class MergedTable:
         version = self.saved.latest()
         if version is None or not version.notes["on_top_of"]:
             return self.saved.read(version)
-        base, *loads = [self.saved.read(replace(version, name=n)) for n in self._parts(version)]
-        changes = reduce(DataFrame.unionByName, loads)
+        base, changes = self._base_and_changes(version)
         changed_keys = changes.select(*all_quoted(self.keys))
         if not is_small(changed_keys):
             return self.combine(base.unionByName(changes))
@@ -69,6 +77,10 @@ class MergedTable:
         )
         return untouched.unionByName(self.combine(touched.unionByName(changes)))
 
-    @staticmethod
-    def _parts(version: Version) -> list[str]:
-        return [*version.notes["on_top_of"], version.name]
+    def _base_and_changes(self, version: Version) -> tuple[DataFrame, DataFrame]:
+        base, *loads = [self.saved.read(replace(version, name=name)) for name in _parts(version)]
+        return base, reduce(DataFrame.unionByName, loads)
+
+
+def _parts(version: Version) -> list[str]:
+    return [*version.notes["on_top_of"], version.name]

@@ -195,3 +195,14 @@ def test_loads_are_merged_once_each(spark, table, tmp_path, request, large):
     assert_rows(counts.read(), expected)
     counts.compact()
     assert_rows(spark.read.parquet(saved.folder(saved.latest())), expected)
+
+
+def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
+    saved = SavedTable(spark, str(tmp_path))
+    seen = MergedTable(saved, ["id"], lambda rows: rows.distinct(), loads_between_folds=2)
+    seen.upsert("history", spark.range(50_000))
+    history = saved.latest().name
+    for day in range(3):
+        seen.upsert(f"day {day}", spark.range(49_999, 50_001 + day))
+    assert saved.latest().notes["on_top_of"] == [history]
+    assert seen.read().count() == 50_003

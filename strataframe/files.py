@@ -22,6 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path is a folder with nothing in it."""
+    file_system, location = _locate(spark, path)
+    if not file_system.isDirectory(location):
+        return False
+    return not file_system.listStatusIterator(location).hasNext()
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """Return the length in bytes of a file, named as `DataFrame.inputFiles` names it."""
     file_system, location = _locate(spark, unquote(uri))

@@ -63,9 +63,10 @@ def read_csv_as_text(
 ) -> DataFrame:
     """Read CSV files with a header as text columns, an empty field being null.
 
-    An unnamed first column is taken as the row key.
+    An unnamed first column is taken as the row key. A record with too many or too few fields fails
+    the read, rather than being cut to fit.
     """
-    table = spark.read.options(**_DIALECT, sep=separator, multiLine="true").csv(path)
+    table = spark.read.options(**_DIALECT).csv(path, sep=separator, multiLine=True, mode="FAILFAST")
     if table.columns[:1] != ["_c0"]:
         return table
     return set_row_key(rename_columns(table, {"_c0": row_key}), row_key)

@@ -35,11 +35,11 @@ class SourceTable:
 
     def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
         """Scan the table."""
-        return self.conform(spark.read.parquet(self._pattern(source_dir)))
+        return self.conform(self._stored(spark, source_dir))
 
     def stream(self, spark: SparkSession, source_dir: str, options: Mapping[str, str]) -> DataFrame:
         """Read the table's files as a stream, with the given file source options."""
-        stored = spark.read.parquet(self._pattern(source_dir))
+        stored = self._stored(spark, source_dir)
         require_columns(stored, self.types, f"The source table {self.name}")
         # A stream takes a plain path for a folder, while a pattern may also match a single file.
         pattern = self._pattern(source_dir).removesuffix("parquet") + "{parquet}"
@@ -56,6 +56,13 @@ class SourceTable:
         typed = table.selectExpr(*[_typed_sql(name, dtype) for name, dtype in self.types.items()])
         return set_row_key(typed, self.key) if self.key else typed
 
+    def _stored(self, spark: SparkSession, source_dir: str) -> DataFrame:
+        """The files as they are. A folder in which nothing has arrived yet is an empty table."""
+        reader = spark.read
+        if files.is_empty_folder(spark, self.path(source_dir)):
+            reader = reader.schema(", ".join(map(" ".join, self.types.items())))
+        return reader.parquet(self._pattern(source_dir))
+
     def _pattern(self, source_dir: str) -> str:
         return re.sub(r"[*?\[\]{}]", r"\\\g<0>", self.path(source_dir))
 

@@ -80,6 +80,12 @@ def test_kinds_are_inferred_from_every_value(spark, tmp_path):
     assert rows_of(typed)[1] == (2, -3, 10**25, 400.0, "010D", None, "5")
 
 
+def test_a_record_that_does_not_fit_the_header_fails_the_read(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b\n1,2,3\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        csv_files.read_csv_as_text(spark, str(tmp_path)).collect()
+
+
 LAYOUT = DelimitedLayout({"area": "double", "rooms": "bigint", "note": "string"})
 
 # Made up for the test: lines that are damaged on purpose, with what each should give.

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from strataframe.cli import find_jobs
-from strataframe.sources.tables import CUSTOMERS, LISTING_LINES, PROPERTIES, SALES
+from strataframe.sources.tables import CUSTOMERS, LISTING_LINES, PROPERTIES, SALES, SOURCE_TABLES
 from strataframe.specifications import job_specifications
 from tests import laws
 from tests.comparing import assert_same_table, frame_of, run_sql, saved_tables
@@ -56,6 +56,13 @@ def test_no_row_is_lost_or_doubled(interrupted, rough_dir, name, streamed):
     assert_same_table(interrupted(name, streamed), run_sql(job_specifications()[name], rough_dir))
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_stream_without_any_file_gives_no_rows(spark, tmp_path, name):
+    for table in SOURCE_TABLES.values():
+        Path(table.path(tmp_path)).mkdir()
+    assert JOBS[name](spark, str(tmp_path)).collect() == []
+
+
 def test_fences_stay_as_they_were_first_fitted(interrupted, rough_dir):
     flagged = interrupted("stream_outlier_scores", SALES).toPandas()
     first_file = frame_of(f"FROM '{SALES.path(rough_dir)}/part-0.parquet'", rough_dir)

@@ -86,6 +86,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside `parent`, to be removed when the block ends."""
+    path = make_temporary_folder(spark, parent)
+    file_system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """Return the absolute form of a path, with its scheme."""
     file_system, location = _locate(spark, path)

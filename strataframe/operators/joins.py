@@ -44,7 +44,7 @@ def balanced_join(
         raise ValueError(f"Only inner and left joins can be salted, not {how!r}")
     probed = left if left_like is None else left_like
     can_copy_left = how == "inner" and not left.isStreaming
-    if _fits_broadcast(right) or (can_copy_left and _fits_broadcast(left)):
+    if fits_broadcast(right) or (can_copy_left and fits_broadcast(left)):
         return equi_join(left, right, keys, how, match_nulls=match_nulls)
     if not match_nulls:
         right = right.where(" and ".join(f"{quoted(key)} is not null" for key in keys))
@@ -62,7 +62,8 @@ def balanced_join(
     return joined.drop(*salts, "_left_salts", "_right_salts", "_met")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Tell whether a table is within the session's own size limit for broadcasts."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 

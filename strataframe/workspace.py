@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +27,7 @@ MOST_INLINE_ROWS = 20_000
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 Result = TypeVar("Result")
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession, *names: str) -> str:
@@ -48,16 +50,25 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark, "scratch"))
 
 
-def snapshot(table: DataFrame) -> DataFrame:
+def snapshot(table: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a table once into the shared folder and return a scan of that copy.
 
     The copy outlives any executor, lets later passes read only the columns they need, and has a
     measured size. It is removed when the application ends.
     """
-    spark = table.sparkSession
-    path = scratch_folder(spark)
-    table.write.mode("append").parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _copy_to(scratch_folder(table.sparkSession), table, compression)
+
+
+@contextmanager
+def passing_snapshots(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function like `snapshot` whose copies are removed when the block ends."""
+    with files.temporary_folder(spark, shared_folder(spark, "scratch")) as folder:
+        yield lambda table: _copy_to(files.join_path(folder, uuid.uuid4().hex), table)
+
+
+def _copy_to(path: str, table: DataFrame, compression: str | None = None) -> DataFrame:
+    table.write.parquet(path, mode="append", compression=compression)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def settle(figures: DataFrame) -> DataFrame:

@@ -1,23 +1,28 @@
-"""One-hot encoding that leaves out each column's first level."""
+"""One-hot encoding that leaves out each column's first level, for any number of levels.
+
+The levels stay in a table. A join gives each value the `place` of its indicator, counted from 1,
+and everything else is derived from that one number.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import astuple, dataclass
+from functools import cached_property
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strataframe.functions.columns import all_quoted, cast_sql, quoted, text_sql
 from strataframe.operators.joins import look_up
+from strataframe.operators.ranking import with_rank
 from strataframe.operators.reshape import melt
-from strataframe.operators.schema import DISCRETE, chosen_fields, columns_with_role, is_number
-from strataframe.workspace import literal_table
+from strataframe.operators.schema import DISCRETE, columns_with_role, is_number
+from strataframe.workspace import literal_table, settle
 
-# More indicators than this make a table that Spark cannot plan. Such a column is an identifier
-# rather than a category, and fitting refuses it.
-MOST_LEVELS = 10_000
+# Spark plans very wide tables slowly, so indicators are delivered in blocks of so many columns.
+BLOCK_COLUMNS = 500
 
 
 @dataclass(frozen=True)
@@ -28,16 +33,28 @@ class Indicator:
     as `_2` where the name is taken, since Spark does not tell `Male` from `MALE` in column names.
     """
 
-    level: str
+    column_name: str
+    place: int
     name: str
     field: str
+    block: int
+
+    def sql(self) -> str:
+        """SQL text for the indicator, over a table from `OneHotEncoder.placed`."""
+        return f"int({quoted(self.column_name)} = {self.place})"
 
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """The indicators of each encoded column. First, missing and unseen levels give only zeros."""
+    """The indicators of each encoded column. First, missing and unseen levels give only zeros.
 
-    indicators: Mapping[str, tuple[Indicator, ...]]
+    `levels` has a row per indicator: `column_name`, `value`, `place` and `name`. `widths` counts
+    them by column, and `reserved` are the names that an indicator must not take.
+    """
+
+    levels: DataFrame
+    widths: Mapping[str, int]
+    reserved: frozenset[str]
 
     @classmethod
     def fit(
@@ -49,70 +66,110 @@ class OneHotEncoder:
         is named after its level alone.
         """
         names = columns_with_role(table, DISCRETE) if names is None else names
-        taken = {name.lower() for name in table.columns}
-        indicators = {}
-        for source, levels in _sorted_levels(table, names).items():
-            named = [(level, f"{source}_{level}" if prefixed else level) for level in levels[1:]]
-            indicators[source] = tuple(
-                Indicator(level, name, _claim(name, taken)) for level, name in named
-            )
-        return cls(indicators)
+        if names:
+            distinct = melt(table, names, dtype="string").distinct()
+        else:
+            distinct = literal_table(table.sparkSession, [], "column_name string, value string")
+        numbers = [name for name in names if is_number(table.schema[name])]
+        size = F.when(F.col("column_name").isin(numbers), F.col("value").try_cast("double"))
+        ranked = with_rank(distinct, ["column_name"], [size, F.col("value")], "rank")
+        name = "concat(column_name, '_', value)" if prefixed else "value"
+        later = ranked.where("rank > 1")
+        levels = settle(later.selectExpr("column_name", "value", "rank - 1 place", f"{name} name"))
+        counts = dict(levels.groupBy("column_name").count().collect())
+        widths = {name: counts.get(name, 0) for name in names}
+        return cls(levels, widths, frozenset(map(str.lower, table.columns)))
+
+    @cached_property
+    def indicators(self) -> list[Indicator]:
+        """The schema of the wide table. Only what builds wide columns fetches it."""
+        order, taken = list(self.widths), set(self.reserved)
+        rows = self.levels.select("column_name", "place", "name").collect()
+        rows.sort(key=lambda row: (order.index(row.column_name), row.place))
+        return [
+            Indicator(*row, _claim(row.name, taken), position // BLOCK_COLUMNS + 1)
+            for position, row in enumerate(rows)
+        ]
 
     @property
     def names_by_field(self) -> dict[str, str]:
         """The exact name of each indicator column of the encoded table."""
-        return {one.field: one.name for group in self.indicators.values() for one in group}
+        return {one.field: one.name for one in self.indicators}
+
+    def field_table(self) -> DataFrame:
+        """A row per `Indicator`, to be saved beside the wide table."""
+        schema = "column_name string, place bigint, name string, field string, block int"
+        return literal_table(self.levels.sparkSession, map(astuple, self.indicators), schema)
+
+    def placed(self, table: DataFrame) -> DataFrame:
+        """Replace each encoded value with the place of its indicator, or with 0 if it has none."""
+        rows = table
+        for source in [table.schema[name] for name in self.widths]:
+            own = self.levels.where(F.col("column_name") == source.name)
+            keyed = rows.withColumn("_level", F.expr(cast_sql(source, "string")))
+            found = look_up(keyed, own.selectExpr("value _level", "place _place"), ["_level"])
+            place = F.coalesce("_place", F.lit(0))
+            rows = found.withColumn(source.name, place).drop("_level", "_place")
+        return rows
 
     def transform(self, table: DataFrame) -> DataFrame:
-        """Replace the encoded columns with their indicators."""
-        flags = [
-            f"int({cast_sql(source, 'string')} <=> {text_sql(one.level)}) as {quoted(one.field)}"
-            for source in chosen_fields(table, list(self.indicators))
-            for one in self.indicators[source.name]
-        ]
-        others = [name for name in table.columns if name not in self.indicators]
-        return table.selectExpr(*all_quoted(others), *flags)
+        """Replace the encoded columns with all their indicators. See `blocks` for very many."""
+        others = [name for name in table.columns if name not in self.widths]
+        return _widened(self.placed(table), others, self.indicators, Indicator.sql)
+
+    def blocks(
+        self,
+        name: str,
+        placed: DataFrame,
+        keys: Sequence[str],
+        value_sql: Callable[[Indicator], str] = Indicator.sql,
+    ) -> dict[str, DataFrame]:
+        """The wide form of a `placed` table, as tables that are called `name`, `name_2` and so on.
+
+        The first has all columns that are not encoded, and the others have the `keys`.
+        """
+        others = [column for column in placed.columns if column not in self.widths]
+        tables = {name: _widened(placed, others, self.indicators[:BLOCK_COLUMNS], value_sql)}
+        for start in range(BLOCK_COLUMNS, len(self.indicators), BLOCK_COLUMNS):
+            block = self.indicators[start : start + BLOCK_COLUMNS]
+            tables[f"{name}_{block[0].block}"] = _widened(placed, keys, block, value_sql)
+        return tables
+
+    def cells(self, placed: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """A row per `placed` row and indicator: `keep`, `column_name`, `place`, `name`, `value`."""
+        own = melt(placed, list(self.widths), keep, into=("column_name", "_own"), dtype="bigint")
+        places = F.explode(F.sequence(F.lit(1).cast("bigint"), self._width()))
+        every = own.where(self._width() > 0).withColumn("place", places)
+        named = look_up(every, self.levels.drop("value"), ["column_name", "place"], "inner")
+        return named.withColumn("value", F.expr("double(place = _own)")).drop("_own")
 
     def spell(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The encoding under a fixed schema: one row per key and `column_name`.
 
         `indicators` has one character per indicator, and `active` names the one that is 1.
         """
-        spark = table.sparkSession
-        places = literal_table(
-            spark,
-            [
-                (source, one.level, place, one.name)
-                for source, group in self.indicators.items()
-                for place, one in enumerate(group, start=1)
-            ],
-            "column_name string, value string, place int, active string",
-        )
-        widths = (f"{text_sql(source)}, {len(group)}" for source, group in self.indicators.items())
-        zeros = F.expr(f"repeat('0', map({', '.join(widths)})[column_name])")
-        levels = melt(table, list(self.indicators), keys, dtype="string", with_missing=True)
-        return look_up(levels, places, ["column_name", "value"]).select(
+        zeros = F.repeat(F.lit("0"), self._width())
+        values = melt(table, list(self.widths), keys, dtype="string", with_missing=True)
+        return look_up(values, self.levels, ["column_name", "value"]).select(
             *all_quoted(keys),
             "column_name",
             F.coalesce(F.overlay(zeros, F.lit("1"), "place"), zeros).alias("indicators"),
-            "active",
+            F.col("name").alias("active"),
         )
 
+    def _width(self) -> Column:
+        entries = (f"{text_sql(name)}, {width}" for name, width in self.widths.items())
+        return F.expr(f"map({', '.join(entries)})[column_name]")
 
-def _sorted_levels(table: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
-    if not names:
-        return {}
-    distinct = melt(table, names, dtype="string").distinct()
-    found = distinct.take(MOST_LEVELS + 1)
-    if len(found) > MOST_LEVELS:
-        raise ValueError(f"{', '.join(names)} have more than {MOST_LEVELS} levels to encode")
-    return {
-        field.name: sorted(
-            (level for source, level in found if source == field.name),
-            key=lambda level: (float(level) if is_number(field) else 0, level),
-        )
-        for field in chosen_fields(table, names)
-    }
+
+def _widened(
+    placed: DataFrame,
+    keep: Sequence[str],
+    indicators: Sequence[Indicator],
+    value_sql: Callable[[Indicator], str],
+) -> DataFrame:
+    flags = [f"{value_sql(one)} as {quoted(one.field)}" for one in indicators]
+    return placed.selectExpr(*all_quoted(keep), *flags)
 
 
 def _claim(name: str, taken: set[str]) -> str:

@@ -71,8 +71,8 @@ def mall_prepare_regression(
     """Prune, encode, split and scale the customers: one row per kept customer and feature.
 
     Saves `nulls_by_column`, `nulls_by_row`, `histograms`, `gender_counts` and `outlier_distances`
-    of all customers, and `encoded`, `features`, `scaled_features` and `target` by split. Outliers
-    are reported, not removed.
+    of all customers, and `encoded`, `features`, `scaled_features` and `target` by split, with
+    their `fields`. Outliers are reported, not removed.
     """
     # The copy is CSV, which is too slow to parse again for each of the passes below.
     customers = snapshot(mall_acquire(spark, source_dir, output_dir))

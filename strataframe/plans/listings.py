@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataframe.operators.missing import complete_rows
+from strataframe.operators.ranking import with_rank
+from strataframe.operators.schema import set_row_key
 from strataframe.plans.outputs import Outputs
 from strataframe.plans.preparation import prepare
 from strataframe.sources.delimited import OK, SKIPPED, DelimitedLayout
@@ -26,12 +28,16 @@ LAYOUT = DelimitedLayout(
 )
 
 
-def _parse_and_set_aside(lines: DataFrame, outputs: Outputs) -> DataFrame:
-    parsed = LAYOUT.parse(spread(lines)).where(F.col("status") != SKIPPED)
+def _set_aside(parsed: DataFrame, outputs: Outputs) -> DataFrame:
     bad = F.col("status") != OK
-    parsed = snapshot(parsed.withColumn("line", F.when(bad, F.col("line"))))
-    outputs.save("bad_lines", parsed.where(bad).selectExpr("line_no", "line", "status as reason"))
-    return parsed.drop("line")
+    judged = parsed.where(F.col("status") != SKIPPED)
+    judged = snapshot(judged.withColumn("line", F.when(bad, F.col("line"))))
+    outputs.save("bad_lines", judged.where(bad).selectExpr("line_no", "line", "status as reason"))
+    return judged.drop("line")
+
+
+def _parse_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return LAYOUT.parse(spread(LISTING_LINES.read(spark, source_dir)))
 
 
 def delimited_scan(
@@ -42,7 +48,7 @@ def delimited_scan(
     Empty lines and headers are skipped. Saves the `bad_lines` with their text and reason.
     """
     outputs = Outputs.of(spark, "delimited_scan", output_dir)
-    return _parse_and_set_aside(LISTING_LINES.read(spark, source_dir), outputs)
+    return _set_aside(_parse_table(spark, source_dir), outputs)
 
 
 def listing_prepare_classification(
@@ -50,14 +56,32 @@ def listing_prepare_classification(
 ) -> DataFrame:
     """Encode, split within each class and scale the complete listings: a row per line and feature.
 
-    Saves the `bad_lines`, and `encoded`, `features`, `scaled_features` and `target` by split.
+    Saves the `bad_lines`, and `encoded`, `features`, `scaled_features` and `target` by split, with
+    their `fields`.
     """
     outputs = Outputs.of(spark, "listing_prepare_classification", output_dir)
-    parsed = _parse_and_set_aside(LISTING_LINES.read(spark, source_dir), outputs)
-    listings = complete_rows(parsed.where(F.col("status") == OK).drop("status"))
+    return _prepare(_parse_table(spark, source_dir), outputs)
+
+
+def prepare_listing_files(
+    spark: SparkSession, text_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """`listing_prepare_classification` for the exported text files themselves.
+
+    Lines are numbered from 1 through all files, in the order of their names.
+    """
+    parsed = snapshot(LAYOUT.read(spark, text_path))
+    numbered = with_rank(parsed, [], [F.col("file"), F.col("position")], "line_no")
+    lines = set_row_key(numbered.drop("file", "position"), "line_no")
+    return _prepare(lines, Outputs.of(spark, "prepare_listing_files", output_dir))
+
+
+def _prepare(parsed: DataFrame, outputs: Outputs) -> DataFrame:
+    judged = _set_aside(parsed, outputs)
+    listings = complete_rows(judged.where(F.col("status") == OK).drop("status"))
     prepared = prepare(listings, "line_no", "target", stratify=["target"])
     outputs.save_all(prepared.tables())
     return prepared.long_form()
 
 
-JOBS = (delimited_scan, listing_prepare_classification)
+JOBS = (delimited_scan, listing_prepare_classification, prepare_listing_files)

@@ -8,54 +8,78 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataframe.functions.columns import all_quoted, number_sql, text_sql
-from strataframe.operators.encoding import OneHotEncoder
-from strataframe.operators.scaling import Scaler
+from strataframe.functions.columns import all_quoted, double_sql, number_sql, text_sql
+from strataframe.operators.encoding import Indicator, OneHotEncoder
+from strataframe.operators.scaling import Scaler, column_ranges
 from strataframe.operators.schema import DISCRETE, columns_with_role
 from strataframe.operators.splits import features_and_target, in_train, split_exact
+from strataframe.workspace import settle, snapshot
 
 
 @dataclass(frozen=True)
 class Prepared:
-    """An `encoded` table with a `split` column, and the scaler that its train rows gave."""
+    """A table with `placed` categories and a `split` column, and what its train rows gave.
 
-    encoded: DataFrame
+    Min-max scaling changes an indicator only if it is 1 in every train row. `constant_places` has
+    the place of that indicator for each category: 0 if there is none, and None without train rows.
+    """
+
+    placed: DataFrame
     key: str
     target: str
+    encoder: OneHotEncoder
     scaler: Scaler
-    indicator_names: Mapping[str, str]
+    constant_places: Mapping[str, float | None]
 
     def tables(self) -> dict[str, DataFrame]:
-        """`encoded`, `features`, `scaled_features` and `target`, each with key and split."""
-        features, target = features_and_target(self.encoded, [self.key, "split"], self.target)
+        """`target`, `fields`, and the blocks of `encoded`, `features` and `scaled_features`."""
+        keys = [self.key, "split"]
+        features, target = features_and_target(self.placed, keys, self.target)
+
+        def scaled_sql(one: Indicator) -> str:
+            place = self.constant_places[one.column_name]
+            return f"{one.sql()} - {double_sql(None if place is None else place == one.place)}"
+
+        scaled = self.scaler.transform(features)
         return {
-            "encoded": self.encoded,
-            "features": features,
-            "scaled_features": self.scaler.transform(features),
+            **self.encoder.blocks("encoded", self.placed, keys),
+            **self.encoder.blocks("features", features, keys),
+            **self.encoder.blocks("scaled_features", scaled, keys, scaled_sql),
             "target": target,
+            "fields": self.encoder.field_table(),
         }
 
     def long_form(self) -> DataFrame:
         """One row per key and `feature`: its `value`, the target, the `split` and `scaled`."""
+        keep = [self.key, self.target, "split"]
+        order = all_quoted([self.key, "feature", "value", self.target, "split", "scaled"])
         cells = ", ".join(
-            f"struct({text_sql(self.indicator_names.get(field, field))} as feature, "
-            f"{number_sql(field)} as value, {self.scaler.scaled_sql(field)} as scaled)"
-            for field in self.scaler.features
+            f"struct({text_sql(name)}, {number_sql(name)}, {self.scaler.scaled_sql(name)})"
+            for name in self.scaler.features
         )
         # The cast gives the array its type even when no feature is left.
         cell_type = "struct<feature string, value double, scaled double>"
         typed = F.expr(f"cast(array({cells}) as array<{cell_type}>)")
-        key, target = all_quoted([self.key, self.target])
-        return self.encoded.select(key, target, "split", F.inline(typed)).select(
-            key, "feature", "value", target, "split", "scaled"
-        )
+        numbers = self.placed.select(*all_quoted(keep), F.inline(typed)).select(order)
+        if not self.constant_places:
+            return numbers
+        places = (f"{text_sql(c)}, {double_sql(at)}" for c, at in self.constant_places.items())
+        scaled = f"value - int(place = map({', '.join(places)})[column_name]) as scaled"
+        flags = self.encoder.cells(self.placed, keep).selectExpr("*", "name as feature", scaled)
+        return numbers.union(flags.select(order))
 
 
 def prepare(table: DataFrame, key: str, target: str, stratify: Sequence[str] = ()) -> Prepared:
     """One-hot encode the discrete features, split 60/20/20, and fit min-max scaling on train."""
-    categories = [name for name in columns_with_role(table, DISCRETE) if name not in (key, target)]
+    features = [name for name in table.columns if name not in (key, target)]
+    categories = [name for name in columns_with_role(table, DISCRETE) if name in features]
     encoder = OneHotEncoder.fit(table, categories)
-    encoded = encoder.transform(split_exact(table, [key], stratify))
-    features = [name for name in encoded.columns if name not in (key, target, "split")]
-    scaler = Scaler.fit_min_max(encoded.where(in_train()), features) if features else Scaler({})
-    return Prepared(encoded, key, target, scaler, encoder.names_by_field)
+    placed = snapshot(encoder.placed(split_exact(table, [key], stratify)))
+    if not features:
+        return Prepared(placed, key, target, encoder, Scaler({}), {})
+    ranges = settle(column_ranges(placed.where(in_train()), features))
+    is_category = F.col("column_name").isin(categories)
+    constants = ranges.where(is_category).collect()
+    places = {name: low if low == high else 0 for name, low, high in constants}
+    scaler = Scaler.from_ranges(ranges.where(~is_category))
+    return Prepared(placed, key, target, encoder, scaler, places)

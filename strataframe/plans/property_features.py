@@ -43,11 +43,16 @@ def one_hot_encode(
 ) -> DataFrame:
     """Each property's indicators for use code, heating and land use, spelled as text.
 
-    Saves the wide `encoded` table, which has the id and one column per indicator.
+    Saves the wide table: `encoded` has every other property column and the first block of
+    indicators, and `encoded_2` and so on have the id and the further blocks. `fields` says which
+    column of which block is which indicator.
     """
-    described = housing.read_properties(spark, source_dir, ["id", *ENCODED_COLUMNS])
+    properties = PROPERTIES.read(spark, source_dir)
+    described = housing.with_descriptions(properties, source_dir, ENCODED_COLUMNS[1:])
     encoder = OneHotEncoder.fit(described, ENCODED_COLUMNS)
-    Outputs.of(spark, "one_hot_encode", output_dir).save("encoded", encoder.transform(described))
+    wide = encoder.blocks("encoded", encoder.placed(described), ["id"])
+    outputs = Outputs.of(spark, "one_hot_encode", output_dir)
+    outputs.save_all({**wide, "fields": encoder.field_table()})
     return encoder.spell(described, ["id"])
 
 

@@ -40,10 +40,10 @@ class DelimitedLayout:
             raise ValueError("Use bigint, double or string fields and a one-character separator")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """`parse` the lines of text files, beside the `file` that each came from."""
-        return self.parse(
-            spark.read.text(path).selectExpr("_metadata.file_path as file", "value as line")
-        )
+        """`parse` the lines of text files, with their `file` and a `position` that orders them."""
+        position = "struct(_metadata.file_block_start, monotonically_increasing_id()) as position"
+        lines = spark.read.text(path).selectExpr("_metadata.file_path file", position, "value line")
+        return self.parse(lines)
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add a `status` and the typed fields to a table or stream that has a `line` column.

@@ -37,9 +37,14 @@ def test_number_levels_sort_by_size_and_unseen_ones_give_zeros(numbers):
     assert rows_of(encoded) == [(1, 0, 0), (0, 0, 1), (0, 0, 0)]
 
 
-def test_an_identifier_is_refused_as_a_category(spark):
-    with pytest.raises(ValueError, match="levels"):
-        OneHotEncoder.fit(spark.range(20_000), ["id"])
+def test_indicators_come_in_blocks_keyed_by_row(table, monkeypatch, as_if_large):
+    monkeypatch.setattr("strataframe.operators.encoding.BLOCK_COLUMNS", 2)
+    rows = table("id int, g string, x int", [(at, level, 9) for at, level in enumerate("abcd")])
+    encoder = OneHotEncoder.fit(rows, ["g"])
+    blocks = encoder.blocks("wide", encoder.placed(rows), ["id"])
+    assert list(blocks) == ["wide", "wide_2"]
+    assert_rows(blocks["wide"], [(0, 9, 0, 0), (1, 9, 1, 0), (2, 9, 0, 1), (3, 9, 0, 0)])
+    assert_rows(blocks["wide_2"], [(0, 0), (1, 0), (2, 0), (3, 1)])
 
 
 def test_min_max_is_fitted_once_and_never_clips(numbers):

@@ -73,7 +73,9 @@ def estimate_spearman(
 def _lay_out_cuts(rows: DataFrame) -> list[np.ndarray]:
     fraction = min(1.0, _ROWS_FOR_LAYOUT / max(rows.count(), 1))
     cuts = []
-    for column in rows.sample(fraction, seed=0).toArrow().columns:
+    # Rows are drawn by a hash of their values, so the layout of the files plays no part.
+    drawn = rows.where(f"pmod(xxhash64(*), 1e12) < {fraction} * 1e12").distinct()
+    for column in drawn.toArrow().columns:
         values = np.append(column.drop_null().to_numpy(), 0.0)
         cuts.append(np.unique(np.quantile(values, np.linspace(0, 1, _CUTS), method="nearest")))
     return cuts

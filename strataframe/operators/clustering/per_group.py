@@ -2,7 +2,7 @@
 
 The centres stay in a table. One task finds a group's starting centres from a bounded sample of its
 points; the steps over all points are joins and aggregations, so a large group is shared by many
-tasks.
+tasks. Every group takes these steps and ends by the same rule, whatever its size.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from strataframe.operators.clustering.kmeans import KMeansSettings
 from strataframe.operators.clustering.model import squared_distance_sql
 from strataframe.operators.joins import look_up, with_group_figures
 from strataframe.operators.scaling import Scaler
-from strataframe.workspace import snapshot
+from strataframe.workspace import passing_snapshots, settle
 
 
 def cluster_within_groups(
@@ -37,14 +37,16 @@ def cluster_within_groups(
     A group with fewer than `k` distinct points has one cluster for each.
     """
     axes = [f"x{i}" for i in range(len(features))]
-    points = snapshot(sampling.weighted_points(table, Scaler.identity(features), settings.seed, by))
-    models = snapshot(_starting_models(points, axes, by, k, settings))
-    for _ in range(settings.max_steps):
-        unsettled = models.where("not _settled")
-        if unsettled.isEmpty():
-            break
-        stepped = _step(points, unsettled, axes, by, k, settings.tolerance)
-        models = snapshot(models.where("_settled").unionByName(stepped))
+    with passing_snapshots(table.sparkSession) as keep:
+        points = keep(sampling.weighted_points(table, Scaler.identity(features), settings.seed, by))
+        models = keep(_starting_models(points, axes, by, k, settings))
+        for _ in range(settings.max_steps):
+            unsettled = models.where("not _settled")
+            if unsettled.isEmpty():
+                break
+            stepped = _step(points, unsettled, axes, by, k, settings.tolerance)
+            models = keep(models.where("_settled").unionByName(stepped))
+        models = settle(models)
 
     distances = _distances_sql([number_sql(name) for name in features], "_centres", k)
     return (
@@ -85,10 +87,8 @@ def _starting_models(
         with_group_figures(points, figures, by),
         ["1 / _distinct", "weight / _rows", f"try_divide({remoteness}, _scatter)"],
     )
-    # The sample of a small group is the whole group, so its starting centres are final.
-    whole = f"_distinct <= {sampling.SAMPLE_POINTS} as _settled"
-    sample = sample.selectExpr(*group, whole, *axes, "weight")
-    labels, restarts, seed = [*by, "_settled"], settings.restarts, settings.seed
+    sample = sample.selectExpr(*group, *axes, "weight")
+    labels, restarts, seed = list(by), settings.restarts, settings.seed
 
     def start(rows: pa.Table) -> pa.Table:
         coordinates = np.array([rows[axis].to_numpy() for axis in axes])
@@ -99,7 +99,7 @@ def _starting_models(
     centres_field = StructField("_centres", ArrayType(DoubleType()))
     schema = StructType([*(sample.schema[name] for name in labels), centres_field])
     started = sample.groupBy(*group).applyInArrow(start, schema)
-    return started.withColumn("_earlier", F.lit(None).cast(centres_field.dataType))
+    return started.selectExpr("*", "cast(null as array<double>) as _earlier", "false as _settled")
 
 
 def _step(
@@ -132,7 +132,8 @@ def _step(
         for axis in axes
     ]
     few_moved = f"sum(if(_cluster = _was, 0, weight)) <= {tolerance} * sum(weight)"
-    none_empty = " and ".join(f"bool_or(_was <=> {cluster})" for cluster in range(k))
+    # A group with few distinct points has fewer than `k` centres.
+    none_empty = " and ".join(f"bool_or(_was <=> {c} or _now[{c}] is null)" for c in range(k))
     moves = assigned.groupBy(*group).agg(
         F.expr(f"{array_sql(means)} as _means"),
         F.expr(f"{few_moved} and {none_empty} as _stable"),
@@ -140,6 +141,6 @@ def _step(
     return look_up(moves, models, by, match_nulls=True, left_like=models).selectExpr(
         *group,
         "_stable as _settled",
-        "if(_stable, _earlier, _means) as _centres",
+        "if(_stable, _earlier, slice(_means, 1, size(_centres))) as _centres",
         "_centres as _earlier",
     )

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strataframe.functions.columns import all_quoted, column, quoted
+from strataframe.functions.columns import all_quoted, column, named, quoted
 from strataframe.operators.schema import rename_columns
-from strataframe.workspace import estimated_bytes, is_small, settle
+from strataframe.workspace import cached, estimated_bytes, is_small, settle
 
-# A key with more rows than this on one side is spread over several tasks.
+# A key with fewer rows than this on one side is not worth spreading over several tasks.
 ROWS_PER_SALT = 100_000
 
 # Hot keys are found in a sample. One that it misses is still joined in full, by a single task or
 # by Spark's own adaptive splitting of large partitions.
 PROBE_FRACTION = 0.002
-MOST_HOT_KEYS = 1000
 
 # The levels of a family are hashed into this many blocks, and each two blocks meet in one task.
 _BLOCKS = 8
@@ -69,32 +68,28 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most `MOST_HOT_KEYS` keys with the number of salts that each side needs for them."""
-    most_salts = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Every hot key, with the number of salts that each side needs for it.
+
+    A salt takes at least a quarter of one task's share of its side. So a side has at most four hot
+    keys per task, and the list is bounded without being cut.
+    """
+    shares = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def probe(table: DataFrame, is_left: bool) -> DataFrame:
         sampled = table.select(*all_quoted(keys)).sample(PROBE_FRACTION, seed=0)
         return sampled.withColumn("_is_left", F.lit(is_left))
 
-    def salts(on_side: Column) -> Column:
-        needed = F.ceil(F.count_if(on_side) / (PROBE_FRACTION * ROWS_PER_SALT))
-        return F.least(F.greatest(needed, F.lit(1)), F.lit(most_salts)).cast("int")
-
-    tasks = F.col("_left_salts").cast("bigint") * F.col("_right_salts")
-    hottest = (
-        probe(left, True)
-        .union(probe(right, False))
-        .groupBy(*all_quoted(keys))
-        .agg(
-            salts(F.col("_is_left")).alias("_left_salts"),
-            salts(~F.col("_is_left")).alias("_right_salts"),
-        )
-        .where(tasks > 1)
-        .orderBy(tasks.desc())
-        .limit(MOST_HOT_KEYS)
-    )
-    # Both sides, and every retry, must see the same list, so it is fixed here.
-    return settle(hottest)
+    sides = {"_left_salts": "count_if(_is_left)", "_right_salts": "count_if(not _is_left)"}
+    probed = probe(left, True).union(probe(right, False)).groupBy(*all_quoted(keys))
+    with cached(probed.agg(*named(sides))) as counts:
+        totals = counts.agg(*map(F.sum, sides)).first()
+        loads = [max(PROBE_FRACTION * ROWS_PER_SALT, (total or 0) / shares) for total in totals]
+        salts = {
+            side: F.expr(f"int(greatest(ceil({side} / {load}), 1))")
+            for side, load in zip(sides, loads)
+        }
+        # Both sides, and every retry, must see the same list, so it is fixed here.
+        return settle(counts.withColumns(salts).where("_left_salts > 1 or _right_salts > 1"))
 
 
 def _salt(

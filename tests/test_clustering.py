@@ -127,7 +127,10 @@ def test_every_group_gets_its_own_model(table, small_samples):
         laws.assert_good_clustering(members[["x", "y"]], members.cluster, 3)
 
 
-def test_a_cluster_that_loses_its_rows_is_refilled(plane, small_samples, monkeypatch):
+@pytest.mark.parametrize("sampled", [False, True])
+def test_a_cluster_that_loses_its_rows_is_refilled(plane, request, monkeypatch, sampled):
+    if sampled:
+        request.getfixturevalue("small_samples")
     stranded = np.array([(0.0, 1.0), (0.0, -1.0), (500.0, 500.0)])
     monkeypatch.setattr(kernels, "starting_centres", lambda *_: stranded.copy())
     points = plane(blobs(3, 100)).withColumn("g", F.lit(1))

@@ -55,3 +55,9 @@ def test_level_pairs_lists_each_pair_once_within_its_family(table):
     levels = table("family string, level int", [(f, i) for f in sizes for i in range(sizes[f])])
     expected = [(f, *pair) for f in sizes for pair in combinations(range(sizes[f]), 2)]
     assert_rows(joins.level_pairs(levels, ["family"]), expected)
+
+
+def test_every_one_of_very_many_hot_keys_is_salted(spark, as_if_large, setting):
+    setting("spark.sql.shuffle.partitions", "400")
+    left = spark.range(1500 * 50).selectExpr("id % 1500 as k")
+    assert_rows(joins._hot_keys(left, left.limit(0), ["k"]), [(k, 2, 1) for k in range(1500)])

@@ -1,4 +1,7 @@
-"""Row filters under which a missing value, NaN included, never passes."""
+"""Row filters under which a missing value, NaN included, never passes.
+
+To have the scan of a source table filter one of its doubles, see `SourceTable.read`.
+"""
 
 from __future__ import annotations
 

@@ -17,7 +17,14 @@ from strataframe.operators.schema import clear_row_key
 from strataframe.plans import housing
 from strataframe.plans.outputs import Outputs
 from strataframe.sources.saved import SavedTable
-from strataframe.sources.tables import CUSTOMERS, LOOKUPS, PROPERTIES, SALES, SourceTable
+from strataframe.sources.tables import (
+    CUSTOMERS,
+    LOOKUPS,
+    PROPERTIES,
+    SALES,
+    SourceTable,
+    listing_digests,
+)
 from strataframe.workspace import shared_folder
 
 
@@ -50,14 +57,11 @@ class Extract:
 
         A source that cannot be found says nothing, so a saved copy outlives its sources.
         """
-        inputs = {
+        return {
             "extract": f"{self.name}:{self.revision}",
             "source": files.full_uri(spark, source_dir),
+            **listing_digests(spark, source_dir, self.sources),
         }
-        for source in self.sources:
-            if files.exists(spark, source.path(source_dir)):
-                inputs[source.name] = files.listing_digest(spark, source.path(source_dir))
-        return inputs
 
 
 def _house_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,7 +73,7 @@ def _house_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _described_sales(spark: SparkSession, source_dir: str, wanted: str) -> DataFrame:
     # A resold property has several rows here, so its id is no row key.
-    properties = clear_row_key(PROPERTIES.read(spark, source_dir)).where(wanted)
+    properties = clear_row_key(PROPERTIES.read(spark, source_dir, wanted))
     sales = SALES.read(spark, source_dir)
     distinct = housing.distinct_study_sales(sales)
     sold = balanced_join(distinct, properties, ["parcelid"], left_like=sales)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from strataframe.operators import frequencies, missing, profile, rows
 from strataframe.operators.binned_ranks import estimate_spearman
-from strataframe.operators.filters import keep_compared
 from strataframe.operators.schema import mark_discrete
 from strataframe.plans import housing
 from strataframe.plans.property_cleaning import DISCRETE_NUMBERS
@@ -74,7 +73,7 @@ def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def garage_size_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every garage area, counted and ranked, which shows the standard sizes to bin on."""
-    garages = keep_compared(PROPERTIES.read(spark, source_dir), "garagetotalsqft", ">", 0)
+    garages = PROPERTIES.read(spark, source_dir, "garagetotalsqft > 0")
     counts = frequencies.value_counts(garages, ["garagetotalsqft"], "double")
     ranked = frequencies.rank_by_frequency(counts)
     return ranked.selectExpr("value as garagetotalsqft", "n", "frequency_rank")

@@ -57,7 +57,7 @@ def scatter_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     Only keys take part in the draw; the measures are fetched for the winners afterwards.
     """
     keys, measures = ["id", TARGET], housing.CONTINUOUS_MEASURES
-    sales = keep_present(SALES.read(spark, source_dir), [TARGET]).select("parcelid", TARGET)
+    sales = SALES.read(spark, source_dir, f"{TARGET} is not null").select("parcelid", TARGET)
     properties = PROPERTIES.read(spark, source_dir)
     records = properties.select("id", "parcelid")
     population = balanced_join(sales.distinct(), records, ["parcelid"], left_like=sales)
@@ -82,7 +82,7 @@ def county_error_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def county_error_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per county, how many properties' last 2017 sale was estimated too low, right or too high."""
-    sales = housing.distinct_study_sales(keep_present(SALES.read(spark, source_dir), [TARGET]))
+    sales = housing.distinct_study_sales(SALES.read(spark, source_dir, f"{TARGET} is not null"))
     last_sales = first_per_key(sales, ["parcelid"], housing.latest_sale_first())
     properties = housing.read_properties(spark, source_dir, ["parcelid", "fips"])
     sold = balanced_join(properties, last_sales, ["parcelid"], right_is_unique=True)

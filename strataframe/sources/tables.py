@@ -6,13 +6,15 @@ A source folder holds each table as `<name>.parquet`, which may be one file or a
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strataframe import files
-from strataframe.functions.columns import number_sql, quoted
+from strataframe.functions.columns import number_sql, quoted, text_sql
 from strataframe.operators.schema import require_columns, set_row_key
 
 
@@ -33,16 +35,24 @@ class SourceTable:
         """Where the table lies."""
         return files.join_path(source_dir, f"{self.name}.parquet")
 
-    def read(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        """Scan the table."""
-        return self.conform(self._stored(spark, source_dir))
+    def read(self, spark: SparkSession, source_dir: str, where: str | None = None) -> DataFrame:
+        """Scan the table, or its rows that pass `where`, a condition that missing values fail.
+
+        A later filter on a double cannot reach the files, since NaN becomes null in between. So
+        `where` is applied twice: by the scan, and again to drop the NaNs that passed there.
+        """
+        stored = self._stored(spark, source_dir)
+        if where is None:
+            return self.conform(stored)
+        require_columns(stored, self.types, f"The source table {self.name}")
+        return self.conform(stored.where(where)).where(where)
 
     def stream(self, spark: SparkSession, source_dir: str, options: Mapping[str, str]) -> DataFrame:
         """Read the table's files as a stream, with the given file source options."""
         stored = self._stored(spark, source_dir)
         require_columns(stored, self.types, f"The source table {self.name}")
         # A stream takes a plain path for a folder, while a pattern may also match a single file.
-        pattern = self._pattern(source_dir).removesuffix("parquet") + "{parquet}"
+        pattern = self.pattern(source_dir).removesuffix("parquet") + "{parquet}"
         # By default a stream ignores a new file whose change time is a week behind the newest.
         reader = spark.readStream.schema(stored.schema).option("maxFileAge", "36500d")
         return self.conform(reader.options(**options).parquet(pattern))
@@ -61,12 +71,34 @@ class SourceTable:
         reader = spark.read
         if files.is_empty_folder(spark, self.path(source_dir)):
             reader = reader.schema(", ".join(map(" ".join, self.types.items())))
-        return reader.parquet(self._pattern(source_dir))
+        return reader.parquet(self.pattern(source_dir))
 
-    def _pattern(self, source_dir: str) -> str:
+    def pattern(self, source_dir: str) -> str:
+        """The table's path as Spark's readers take it, with wildcards escaped."""
         return re.sub(r"[*?\[\]{}]", r"\\\g<0>", self.path(source_dir))
 
 
+def listing_digests(
+    spark: SparkSession, source_dir: str, tables: Iterable[SourceTable]
+) -> dict[str, str]:
+    """Per table that is there, a digest of its files' names, sizes and change times.
+
+    One Spark job digests the listings, and no file is opened.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    entry = "xxhash64(path, length, modificationTime) as entry"
+    present = [table for table in tables if files.exists(spark, table.path(source_dir))]
+    listings = [
+        reader.load(table.pattern(source_dir)).selectExpr(f"{text_sql(table.name)} as name", entry)
+        for table in present
+    ]
+    if not listings:
+        return {}
+    entries = reduce(DataFrame.union, listings).coalesce(spark.sparkContext.defaultParallelism)
+    found = dict(entries.groupBy("name").agg(F.hex(F.bit_xor("entry"))).collect())
+    return {table.name: found.get(table.name, "") for table in present}
+
+
 def _typed_sql(name: str, dtype: str) -> str:
     value = number_sql(name) if dtype == "double" else f"cast({quoted(name)} as {dtype})"
     return f"{value} as {quoted(name)}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataframe.operators.joins import balanced_join
-from strataframe.operators.rows import first_per_key, latest_per_key
+from strataframe.operators.rows import latest_per_key
 from strataframe.plans import housing
 from strataframe.plans.outputs import Outputs
+from strataframe.sources.merge_rule import MergeRule
 from strataframe.sources.merged import MergedTable
 from strataframe.sources.saved import SavedTable
 from strataframe.sources.tables import PROPERTIES, SALES
@@ -43,9 +46,10 @@ class CurrentExtract:
 
     @property
     def table(self) -> MergedTable:
-        """The stored rows, markers of removed sales included."""
-        latest = [-F.unix_date("transactiondate")]
-        return MergedTable(self.saved, KEYS, lambda rows: first_per_key(rows, KEYS, latest))
+        """The stored table, in which the row with the latest date wins."""
+        others = ("parcelid", "transactiondate", *PROPERTY_FACTS, "removed")
+        latest = {name: f"max_by({name}, transactiondate)" for name in others}
+        return MergedTable(self.saved, MergeRule(KEYS, latest, marker="removed"))
 
     def merge(self, loads: Iterable[tuple[str, DataFrame]], properties: DataFrame) -> None:
         """Merge named loads of sales in turn, passing over those that are merged already."""
@@ -69,26 +73,32 @@ class CurrentExtract:
 
     def read(self) -> DataFrame:
         """The extract as it stands."""
-        return self.table.read().where("not removed").drop("removed")
+        return self.table.read()
 
 
-def loads_by_arrival(sales: DataFrame, starts: Sequence[date]) -> list[tuple[str, DataFrame]]:
-    """Divide sales by the day they arrived; rows without one belong to the last load.
+def new_loads(
+    sales: DataFrame, starts: Sequence[date], merged: Sequence[str]
+) -> list[tuple[str, DataFrame]]:
+    """Gather the days of arrival that no `merged` load holds; rows without a day come last.
 
-    A load is named after its period and its size, so a period that has grown since it was merged
-    is merged again. That is harmless, as merging a row twice changes nothing.
+    A day is named by its date and a digest of its rows, and a load by its days. So a new day brings
+    only its own rows, and a day whose rows have changed is merged again, which is harmless.
     """
-    arrived = F.col("loaddate")
-    periods, remaining = {}, F.lit(True)
-    for start in sorted(starts):
-        periods[f"before {start}"] = remaining & (arrived < start)
-        remaining = arrived >= start
-    periods["latest"] = remaining | arrived.isNull()
-    sizes = sales.agg(*[F.count_if(within) for within in periods.values()]).first()
-    return [
-        (f"{period}: {size} rows", sales.where(within))
-        for (period, within), size in zip(periods.items(), sizes)
-    ]
+    content = F.sum(F.xxhash64(*sales.columns).cast("decimal(38, 0)"))
+    digests = sales.groupBy("loaddate").agg(F.hex(F.xxhash64(content, F.count("*")))).collect()
+    known = {day for load in merged for day in load.split()}
+    periods = defaultdict(dict)
+    for day, digest in sorted(digests, key=lambda row: row.loaddate or date.max):
+        if f"{day}:{digest}" not in known:
+            periods[bisect_right(sorted(starts), day or date.max)][f"{day}:{digest}"] = day
+
+    def arrived_on(days: Sequence[date | None]) -> DataFrame:
+        arrived = F.col("loaddate")
+        dated = arrived.isin([day for day in days if day])
+        return sales.where(dated | arrived.isNull() if None in days else dated)
+
+    loads = [(" ".join(days), arrived_on(list(days.values()))) for days in periods.values()]
+    return loads if loads or merged else [("nothing", sales)]
 
 
 def extract_incremental_merge(
@@ -100,8 +110,8 @@ def extract_incremental_merge(
     """Merge the loads of sales that are new into the saved `extract`, and return it."""
     outputs = Outputs.of(spark, "extract_incremental_merge", output_dir)
     extract = CurrentExtract(outputs.table("extract"))
-    loads = loads_by_arrival(SALES.read(spark, source_dir), load_starts)
-    extract.merge(loads, PROPERTIES.read(spark, source_dir))
+    loads = new_loads(SALES.read(spark, source_dir), load_starts, extract.table.merged_loads())
+    extract.merge(loads, PROPERTIES.read(spark, source_dir, housing.HAS_COORDINATES))
     return extract.read()
 
 

@@ -59,14 +59,21 @@ def read_csv(
 
 
 def read_csv_as_text(
-    spark: SparkSession, path: str, separator: str = ",", row_key: str = "row_key"
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    row_key: str = "row_key",
+    *,
+    line_breaks_in_fields: bool = True,
 ) -> DataFrame:
     """Read CSV files with a header as text columns, an empty field being null.
 
     An unnamed first column is taken as the row key. A record with too many or too few fields fails
-    the read, rather than being cut to fit.
+    the read, rather than being cut to fit. If no field holds a line break, say so: a large file can
+    then be split among tasks.
     """
-    table = spark.read.options(**_DIALECT).csv(path, sep=separator, multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks_in_fields)
+    table = reader.csv(path, sep=separator, mode="FAILFAST")
     if table.columns[:1] != ["_c0"]:
         return table
     return set_row_key(rename_columns(table, {"_c0": row_key}), row_key)

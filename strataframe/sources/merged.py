@@ -9,17 +9,14 @@ double it. There must be one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from strataframe.functions.columns import all_quoted
-from strataframe.operators.joins import equi_join
-from strataframe.sources.saved import SavedTable, Version
-from strataframe.workspace import estimated_bytes, is_small
+from strataframe.sources.merge_rule import MergeRule
+from strataframe.sources.saved import SavedTable
+from strataframe.workspace import estimated_bytes
 
 # The table is rewritten when the loads on top of it have reached this share of its size.
 _REWRITE_SHARE = 0.25
@@ -27,11 +24,10 @@ _REWRITE_SHARE = 0.25
 
 @dataclass(frozen=True)
 class MergedTable:
-    """`combine` reduces any rows to one per key, in the same columns, whatever their order."""
+    """The writing side of such a table. Any `SavedTable` of the same path can read it."""
 
     saved: SavedTable
-    keys: Sequence[str]
-    combine: Callable[[DataFrame], DataFrame]
+    rule: MergeRule
     loads_between_folds: int = 8
 
     def merged_loads(self) -> list[str]:
@@ -44,43 +40,26 @@ class MergedTable:
         loads = self.merged_loads()
         if load in loads:
             return
-        earlier = _parts(self.saved.latest()) if loads else []
-        notes = {"loads": [*loads, load], "on_top_of": earlier}
-        version = self.saved.write(self.combine(rows), notes=notes)
+        latest = self.saved.latest()
+        earlier = [*latest.notes["on_top_of"], latest.name] if latest else []
+        notes = {"loads": [*loads, load], "on_top_of": earlier, "merge_rule": asdict(self.rule)}
+        version = self.saved.write(self.rule.combine(rows), notes=notes)
         if len(earlier) < self.loads_between_folds:
             return
-        base, changes = self._base_and_changes(version)
+        base, *later = self.saved.parts(version)
+        changes = reduce(DataFrame.unionByName, later)
         if estimated_bytes(changes) < _REWRITE_SHARE * estimated_bytes(base):
-            self.saved.write(self.combine(changes), notes={**notes, "on_top_of": earlier[:1]})
+            self.saved.write(self.rule.combine(changes), notes={**notes, "on_top_of": earlier[:1]})
         else:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the table as one copy that other programs can read as plain Parquet."""
+        """Rewrite the table as one folder of plain Parquet, markers included."""
         version = self.saved.latest()
         if version and version.notes["on_top_of"]:
-            self.saved.write(self.read(), notes={**version.notes, "on_top_of": []})
+            whole = self.rule.apply(*self.saved.parts(version))
+            self.saved.write(whole, notes={**version.notes, "on_top_of": []})
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        version = self.saved.latest()
-        if version is None or not version.notes["on_top_of"]:
-            return self.saved.read(version)
-        base, changes = self._base_and_changes(version)
-        changed_keys = changes.select(*all_quoted(self.keys))
-        if not is_small(changed_keys):
-            return self.combine(base.unionByName(changes))
-        # Few changes: the rows that they don't touch need no shuffle.
-        touched, untouched = (
-            equi_join(base, F.broadcast(changed_keys), self.keys, how, match_nulls=True)
-            for how in ("left_semi", "left_anti")
-        )
-        return untouched.unionByName(self.combine(touched.unionByName(changes)))
-
-    def _base_and_changes(self, version: Version) -> tuple[DataFrame, DataFrame]:
-        base, *loads = [self.saved.read(replace(version, name=name)) for name in _parts(version)]
-        return base, reduce(DataFrame.unionByName, loads)
-
-
-def _parts(version: Version) -> list[str]:
-    return [*version.notes["on_top_of"], version.name]
+        """The current row of every key that has not been removed."""
+        return self.saved.read()

@@ -11,7 +11,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from strataframe import files
 from strataframe.functions.columns import all_quoted
 from strataframe.sources import csv_files
+from strataframe.sources.merge_rule import MergeRule
 
 _MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
@@ -54,10 +55,24 @@ class SavedTable:
         return None
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """Scan a version, by default the newest, with the types that it was written with."""
+        """The table as of a version, by default the newest, with the types it was written with.
+
+        A table that loads are merged into is read whole, by the rule in its manifest.
+        """
         version = version or self.latest()
         if version is None:
             raise FileNotFoundError(f"No complete table has been saved in {self.path}")
+        if "merge_rule" not in version.notes:
+            return self._scan(version)
+        rule = MergeRule(**version.notes["merge_rule"])
+        return rule.visible(rule.apply(*self.parts(version)))
+
+    def parts(self, version: Version) -> list[DataFrame]:
+        """The rows of each version that this one lies on top of, and then its own."""
+        names = [*version.notes.get("on_top_of", ()), version.name]
+        return [self._scan(replace(version, name=name)) for name in names]
+
+    def _scan(self, version: Version) -> DataFrame:
         folder = self.folder(version)
         if version.file_format == "csv":
             return csv_files.read_csv(self.spark, folder, version.schema)

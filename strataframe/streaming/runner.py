@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from strataframe import files
 from strataframe.plans.outputs import Outputs
 from strataframe.sources.merged import MergedTable
 from strataframe.sources.tables import SourceTable
@@ -16,6 +18,13 @@ from strataframe.sources.tables import SourceTable
 BATCH_LIMIT = {"maxBytesPerTrigger": str(2**40)}
 
 
+class ForeignTableError(RuntimeError):
+    """A table was filled by another stream, so going on with it would skip or double rows."""
+
+    def __init__(self, path: str):
+        super().__init__(f"{path} is not from this stream's progress; use a new output folder")
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """One run of a streaming job. Every way of writing counts each row exactly once."""
@@ -43,15 +52,19 @@ class StreamRun:
     def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append to a Parquet table, whose own log lists the files of finished batches."""
         path = self.outputs.path(name)
+        if files.exists(self.outputs.spark, path) and not self._stream_id():
+            raise ForeignTableError(path)
         writer = rows.writeStream.format("parquet").option("path", path)
         self._catch_up(writer.partitionBy(*partition_by))
         return self.outputs.spark.read.schema(rows.schema).parquet(path)
 
     def upsert(self, rows: DataFrame, table: MergedTable) -> DataFrame:
         """Merge every batch into a table, which passes over a batch that is replayed."""
+        if {load.split()[0] for load in table.merged_loads()} - {self._stream_id()}:
+            raise ForeignTableError(table.saved.path)
 
         def merge(batch: DataFrame, number: int) -> None:
-            table.upsert(f"batch {number}", batch)
+            table.upsert(f"{self._stream_id()} {number}", batch)
 
         self._catch_up(rows.writeStream.foreachBatch(merge))
         return table.read() if table.merged_loads() else self._nothing_like(rows)
@@ -68,6 +81,11 @@ class StreamRun:
         self._catch_up(totals.writeStream.outputMode("complete").foreachBatch(save))
         return table.read() if table.latest() else report(self._nothing_like(totals))
 
+    def _stream_id(self) -> str | None:
+        """The id that Spark gave the stream when its progress was first recorded."""
+        spark, path = self.outputs.spark, files.join_path(self.outputs.path("progress"), "metadata")
+        return json.loads(files.read_text(spark, path))["id"] if files.exists(spark, path) else None
+
     def _catch_up(self, writer: DataStreamWriter) -> None:
         resumable = writer.option("checkpointLocation", self.outputs.path("progress"))
         query = resumable.trigger(availableNow=True).start()

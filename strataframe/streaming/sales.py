@@ -14,6 +14,7 @@ from strataframe.operators.outliers import Fences, fence_table, outlier_rows
 from strataframe.operators.significance import against_overall_mean
 from strataframe.plans import housing
 from strataframe.plans.housing import TARGET
+from strataframe.sources.merge_rule import MergeRule
 from strataframe.sources.merged import MergedTable
 from strataframe.sources.tables import PROPERTIES, SALES
 from strataframe.streaming.runner import BATCH_LIMIT, StreamRun
@@ -56,13 +57,9 @@ def stream_latest_sales(
     """
     run = StreamRun.of(spark, "stream_latest_sales", source_dir, output_dir, batch_limit)
     records = run.arriving(SALES).selectExpr(*SALE_KEYS, "transactiondate", "1L as records")
-    return run.upsert(records, MergedTable(run.outputs.table("latest_sales"), SALE_KEYS, _per_sale))
-
-
-def _per_sale(records: DataFrame) -> DataFrame:
-    return records.groupBy(*SALE_KEYS).agg(
-        F.max("transactiondate").alias("transactiondate"), F.sum("records").alias("records")
-    )
+    totals = {"transactiondate": "max(transactiondate)", "records": "sum(records)"}
+    table = MergedTable(run.outputs.table("latest_sales"), MergeRule(SALE_KEYS, totals))
+    return run.upsert(records, table)
 
 
 def stream_subgroup_tests(

@@ -4,13 +4,13 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from strataframe.operators.schema import MissingColumnsError
 from strataframe.plans.exports import import_csv
 from strataframe.sources import csv_files
 from strataframe.sources.database import Database
 from strataframe.sources.delimited import DelimitedLayout
+from strataframe.sources.merge_rule import MergeRule
 from strataframe.sources.merged import MergedTable
 from strataframe.sources.saved import SavedTable
 from strataframe.sources.tables import CUSTOMERS
@@ -86,6 +86,13 @@ def test_a_record_that_does_not_fit_the_header_fails_the_read(spark, tmp_path):
         csv_files.read_csv_as_text(spark, str(tmp_path)).collect()
 
 
+def test_a_file_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "in.csv").write_text("a,b\n" + "1,2\n" * 1000)
+    texts = csv_files.read_csv_as_text(spark, str(tmp_path), line_breaks_in_fields=False)
+    assert texts.rdd.getNumPartitions() > 1 and rows_of(texts) == [("1", "2")] * 1000
+
+
 LAYOUT = DelimitedLayout({"area": "double", "rooms": "bigint", "note": "string"})
 
 # Made up for the test: lines that are damaged on purpose, with what each should give.
@@ -192,20 +199,20 @@ def test_loads_are_merged_once_each(spark, table, tmp_path, request, large):
     if large:
         request.getfixturevalue("as_if_large")
     saved = SavedTable(spark, str(tmp_path))
-    counts = MergedTable(saved, ["k"], lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), 2)
+    counts = MergedTable(saved, MergeRule(["k"], {"n": "sum(n)"}), loads_between_folds=2)
     loads = {"a": [1, 1, 2, None], "b": [2, 3], "c": [], "d": [None, 3]}
     for name in "abacd":
         counts.upsert(name, table("k int, n bigint", [(key, 1) for key in loads[name]]))
     expected = [(1, 2), (2, 2), (3, 2), (None, 2)]
     assert counts.merged_loads() == list("abcd")
-    assert_rows(counts.read(), expected)
+    assert_rows(SavedTable(spark, str(tmp_path)).read(), expected)
     counts.compact()
     assert_rows(spark.read.parquet(saved.folder(saved.latest())), expected)
 
 
 def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
     saved = SavedTable(spark, str(tmp_path))
-    seen = MergedTable(saved, ["id"], lambda rows: rows.distinct(), loads_between_folds=2)
+    seen = MergedTable(saved, MergeRule(["id"], {}), loads_between_folds=2)
     seen.upsert("history", spark.range(50_000))
     history = saved.latest().name
     for day in range(3):

@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from strataframe.cli import find_jobs
+from strataframe.cli import find_jobs, main
+from strataframe.sources.saved import SavedTable
 from strataframe.sources.tables import CUSTOMERS, LISTING_LINES, PROPERTIES, SALES, SOURCE_TABLES
 from strataframe.specifications import job_specifications
+from strataframe.streaming.runner import ForeignTableError
 from tests import laws
 from tests.comparing import assert_same_table, frame_of, run_sql, saved_tables
 
@@ -56,6 +58,22 @@ def test_no_row_is_lost_or_doubled(interrupted, rough_dir, name, streamed):
     assert_same_table(interrupted(name, streamed), run_sql(job_specifications()[name], rough_dir))
 
 
+def test_the_upserted_table_reads_back_whole(spark, interrupted, tmp_path, capsys):
+    returned = interrupted("stream_latest_sales", SALES)
+    folder = str(tmp_path / "stream_latest_sales" / "latest_sales")
+    assert_same_table(SavedTable(spark, folder).read(), returned)
+    main(["show", folder, "--rows=100000"])
+    assert capsys.readouterr().out.count("|\n") == returned.count() + 1
+
+
+@pytest.mark.parametrize("name", ["stream_latest_sales", "stream_enrich_sales"])
+def test_new_progress_over_an_old_table_is_refused(spark, rough_dir, tmp_path, name):
+    JOBS[name](spark, rough_dir, str(tmp_path / "old"))
+    shutil.copytree(tmp_path / "old", tmp_path / "new", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(ForeignTableError):
+        JOBS[name](spark, rough_dir, str(tmp_path / "new"))
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 def test_a_stream_without_any_file_gives_no_rows(spark, tmp_path, name):
     for table in SOURCE_TABLES.values():

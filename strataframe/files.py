@@ -77,6 +77,22 @@ def published_folder(spark: SparkSession, path: str) -> Iterator[str]:
         raise OSError(f"Could not publish {path}")
 
 
+@contextmanager
+def replacing_folder(spark: SparkSession, path: str, archive: str) -> Iterator[str]:
+    """Give a draft path to write a folder to, which takes the place of `path` on success.
+
+    A folder that was there is kept, under a new name in `archive`.
+    """
+    file_system, location = _locate(spark, path)
+    name = f"{location.getName()}-{uuid.uuid4().hex}"
+    _, draft = _locate(spark, join_path(archive, f"{name}.draft"))
+    _, earlier = _locate(spark, join_path(archive, name))
+    yield draft.toString()
+    made_way = not file_system.exists(location) or file_system.rename(location, earlier)
+    if not (made_way and file_system.rename(draft, location)):
+        raise OSError(f"Could not publish {path}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new name inside `parent`, to be removed when the application ends."""
     path = join_path(parent, uuid.uuid4().hex)
@@ -104,18 +120,6 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def listing_digest(spark: SparkSession, path: str) -> str:
-    """Digest the names, sizes and change times of the files under a path, opening none."""
-    file_system, location = _locate(spark, path)
-    digest = 0
-    statuses = file_system.listFiles(location, True)
-    while statuses.hasNext():
-        status = statuses.next()
-        entry = f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
-        digest ^= int(short_digest(entry), 16)
-    return f"{digest:016x}"
-
-
 def short_digest(text: str) -> str:
     """Return sixteen hexadecimal digits that identify a text."""
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]

@@ -1,4 +1,4 @@
-"""Jobs that hand tables to other programs."""
+"""Jobs that hand tables to other programs. An export takes the place of the one before it."""
 
 from __future__ import annotations
 
@@ -16,8 +16,11 @@ def csv_round_trip(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export all `properties` as CSV with the row key first, and read the export back."""
-    export = Outputs.of(spark, "csv_round_trip", output_dir).table("properties", "csv")
-    return export.read(export.write(spread(PROPERTIES.read(spark, source_dir))))
+    outputs = Outputs.of(spark, "csv_round_trip", output_dir)
+    properties = PROPERTIES.read(spark, source_dir)
+    with outputs.export("properties") as folder:
+        csv_files.write_csv(spread(properties), folder)
+    return csv_files.read_csv(spark, outputs.path("properties"), properties.schema)
 
 
 def import_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
@@ -36,9 +39,11 @@ def write_by_error_band(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save all `sales` with one folder per error band, and describe what each folder holds."""
-    banded = Outputs.of(spark, "write_by_error_band", output_dir).table("sales")
+    outputs = Outputs.of(spark, "write_by_error_band", output_dir)
     sales = housing.with_error_band(SALES.read(spark, source_dir))
-    stored = banded.read(banded.write(sales, partition_by=["logerror_bin"]))
+    with outputs.export("sales") as folder:
+        sales.write.parquet(folder, partitionBy="logerror_bin")
+    stored = spark.read.schema(sales.schema).parquet(outputs.path("sales"))
     return stored.groupBy("logerror_bin").agg(
         F.count("*").alias("n"),
         F.count_distinct("parcelid").alias("parcels"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strataframe import files
 from strataframe.sources.saved import SavedTable
-from strataframe.workspace import shared_folder, run_together
+from strataframe.workspace import run_together, shared_folder
 
 _log = logging.getLogger(__name__)
 
@@ -40,6 +41,14 @@ class Outputs:
         """One of the job's tables."""
         return SavedTable(self.spark, self.path(name), file_format)
 
+    def export(self, name: str) -> AbstractContextManager[str]:
+        """Give a folder to write plain files to, which then replaces the one at `path(name)`.
+
+        Other programs thus find the newest export at a fixed path. Earlier ones are kept in
+        `_superseded`.
+        """
+        return files.replacing_folder(self.spark, self.path(name), self.path("_superseded"))
+
     def save(self, name: str, table: DataFrame) -> DataFrame:
         """Save a table, with a folder per `split` if it has any, and return a scan of it."""
         saved = self.table(name)

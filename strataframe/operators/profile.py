@@ -73,7 +73,7 @@ def describe(
     """`n`, mean, sample deviation, extremes and quartiles per `column_name` and group.
 
     Without groups, a column that has no values is still listed. With `exact=False` only the
-    quartiles are estimated, and the table is read once.
+    quartiles are estimated, which saves a scan of a large table.
     """
     measures = number_columns(table) if measures is None else measures
     report = column_quantiles(table, measures, QUARTILES, by, exact=exact, with_moments=True)

@@ -1,13 +1,13 @@
 """Exact quantiles of groups of any size, without sorting or gathering a group.
 
 The values are first counted in narrow cells of the number line, which pre-aggregates in every
-task. The running count over a group's cells shows which few cells hold the wanted ranks. Only the
-values inside those cells are read again; a cell that is still crowded is cut into finer ones until
-a single task can sort it. The full input is read twice, whatever its size.
+task. The running count over a group's cells shows which few cells hold the wanted ranks. While one
+of those is crowded, a further scan counts them in finer cells. Only then are the values inside them
+gathered, so nothing but counts and a few small cells is ever shuffled. An estimate stops as soon as
+the cells are narrow enough in rank, which saves the last scan of a large table.
 
 A cell is a row with its group, the group's size `n`, the first cell `_cell` that it lies in, its
-`_count` of values from `_low` to `_high`, the number of smaller values `_below`, and the number of
-`_rows` that sorting it would take, which is smaller than its count once ties have been merged.
+`_count` of values from `_low` to `_high`, and the number of smaller values `_below`.
 """
 
 from __future__ import annotations
@@ -18,18 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataframe.functions.columns import all_quoted, double_sql, named, partition_sql, quoted
-from strataframe.operators.grouped import moments_sql
 from strataframe.operators.joins import look_up, with_group_figures
 from strataframe.operators.reshape import melt
-from strataframe.workspace import is_small, settle, snapshot, spread
+from strataframe.workspace import is_small, settle
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 # The most rows that one task is asked to sort.
-MOST_ROWS_TO_SORT = 500_000
+MOST_ROWS_TO_SORT = 100_000
 
-# A sketched quantile is off by at most one part in this many of the ranks.
-SKETCH_ACCURACY = 2500
+# An estimated quantile is off by at most this share of the ranks.
+RANK_ERROR = 0.001
 
 # A cell number that never falls as the value rises and needs no knowledge of the data. Cells are
 # 1% of their distance from zero wide; adding 750 makes the logarithm of any double positive. There
@@ -38,7 +37,6 @@ _FIRST_CELL = "coalesce(floor(signum(value) * (ln(abs(double(value))) + 750) * 1
 _PARTS_PER_CELL = 1024
 
 _MOMENTS = ("mean", "std", "min_value", "max_value")
-_MIXED = "_low < _high"
 
 
 def column_quantiles(
@@ -51,7 +49,7 @@ def column_quantiles(
     with_moments: bool = False,
 ) -> DataFrame:
     """`quantiles` of several columns at once, per group and `column_name` that has values."""
-    values = melt(table if exact else spread(table), measures, by)
+    values = melt(table, measures, by)
     found = quantiles(values, [*by, "column_name"], shares, exact=exact)
     return found if with_moments else found.drop(*_MOMENTS)
 
@@ -62,54 +60,48 @@ def quantiles(
     """Per group, the `moments` of the non-null column `value` and one column per named share.
 
     Exact quantiles are interpolated at position `share * (n - 1)` of the sorted values. Otherwise
-    they come from a one-pass sketch.
+    they are within `RANK_ERROR` of that position.
     """
     if not all(0 <= share <= 1 for share in shares.values()):
         raise ValueError("Quantiles must lie from 0 to 1")
-    if not exact:
-        wanted = ", ".join(map(double_sql, shares.values()))
-        sketch = f"percentile_approx(value, array({wanted}), {SKETCH_ACCURACY})"
-        estimates = {name: f"{sketch}[{position}]" for position, name in enumerate(shares)}
-        return values.groupBy(*all_quoted(by)).agg(*named(moments_sql("value") | estimates))
-
     ranks, interpolated = {}, []
     for i, (name, share) in enumerate(shares.items()):
         position = f"((n - 1) * {double_sql(share)})"
         ranks |= {f"_under{i}": f"floor({position})", f"_over{i}": f"ceil({position})"}
         between = f"_under{i} + (_over{i} - _under{i}) * ({position} % 1)"
         interpolated.append(f"{between} as {quoted(name)}")
-    return values_at_ranks(values, by, ranks).selectExpr("*", *interpolated).drop(*ranks)
+    found = values_at_ranks(values, by, ranks, 0.0 if exact else RANK_ERROR)
+    return found.selectExpr("*", *interpolated).drop(*ranks)
 
 
-def values_at_ranks(values: DataFrame, by: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+def values_at_ranks(
+    values: DataFrame, by: Sequence[str], ranks: Mapping[str, str], rank_error: float = 0.0
+) -> DataFrame:
     """Per group, the `moments` of the non-null column `value` and its values at chosen ranks.
 
-    Each rank is zero-based and is given as SQL text in terms of the group's size `n`.
+    Each rank is zero-based and is given as SQL text in terms of the group's size `n`. The value
+    given for it may be that of a rank up to `rank_error * n` lower.
     """
     group = all_quoted(by)
     holds = {name: f"({rank}) - _below between 0 and _count - 1" for name, rank in ranks.items()}
     wanted = " or ".join(holds.values())
-    crowded = f"({_MIXED} and _rows > {MOST_ROWS_TO_SORT})"
+    vague = f"(_low < _high and _count > {double_sql(rank_error)} * n)"
 
-    values = values.selectExpr(*group, "value", f"{_FIRST_CELL} as _cell", "1L as _copies")
+    values = values.selectExpr(*group, "value", f"{_FIRST_CELL} as _cell")
     first_cells = settle(_count_first_cells(values, by).where(wanted))
     group_moments = _sharpened(first_cells.selectExpr(*group, "n", *_MOMENTS), values, by)
     cells = first_cells.drop(*_MOMENTS)
-    while not cells.where(crowded).isEmpty():
-        candidates = _inside(values, cells.where(_MIXED), by).groupBy(*group, "value", "_cell")
-        values = snapshot(candidates.agg(F.expr("sum(_copies) as _copies")))
-        finer = _count_finer_cells(_inside(values, cells.where(crowded), by), by)
-        cells = settle(cells.where(f"not {crowded}").unionByName(finer.where(wanted)))
-
-    single_values = _one_cell_per_value(_inside(values, cells.where(_MIXED), by), by)
+    while not cells.where(f"{vague} and _count > {MOST_ROWS_TO_SORT}").isEmpty():
+        finer = _count_finer_cells(_inside(values, cells.where(vague), by), by)
+        cells = settle(cells.where(f"not {vague}").unionByName(finer.where(wanted)))
+
+    found = cells.where(f"not {vague}").unionByName(group_moments, allowMissingColumns=True)
+    if not cells.where(vague).isEmpty():
+        single_values = _one_cell_per_value(_inside(values, cells.where(vague), by), by)
+        found = single_values.unionByName(found, allowMissingColumns=True)
     figures = {name: f"max({name})" for name in _MOMENTS}
     picks = {name: f"max(_low) filter (where {held})" for name, held in holds.items()}
-    return (
-        single_values.unionByName(cells.where(f"not {_MIXED}"), allowMissingColumns=True)
-        .unionByName(group_moments, allowMissingColumns=True)
-        .groupBy(*group, "n")
-        .agg(*named(figures | picks))
-    )
+    return found.groupBy(*group, "n").agg(*named(figures | picks))
 
 
 def _count_first_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -126,7 +118,6 @@ def _count_first_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return (
         cells.selectExpr(
             "*",
-            "_count as _rows",
             f"sum(_count) over ({partition_sql(by)} order by _cell) - _count as _below",
             f"sum(_count) {whole} as n",
             f"sum(_sum) {whole} / sum(_count) {whole} as _mean",
@@ -169,8 +160,7 @@ def _inside(values: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame
 def _count_finer_cells(inside: DataFrame, by: Sequence[str]) -> DataFrame:
     part = F.expr(f"floor((value - _low) / (_high - _low) * {_PARTS_PER_CELL}) as _part")
     cells = inside.groupBy(*all_quoted(by), "_cell", "n", "_below", part).agg(
-        F.expr("sum(_copies) as _count"),
-        F.expr("count(*) as _rows"),
+        F.expr("count(*) as _count"),
         F.expr("min(value) as _low"),
         F.expr("max(value) as _high"),
     )
@@ -179,7 +169,7 @@ def _count_finer_cells(inside: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _one_cell_per_value(inside: DataFrame, by: Sequence[str]) -> DataFrame:
     cells = inside.groupBy(*all_quoted(by), "n", "_below", F.expr("value as _low"))
-    return _placed_by(cells.agg(F.expr("sum(_copies) as _count")), by, "_low")
+    return _placed_by(cells.agg(F.expr("count(*) as _count")), by, "_low")
 
 
 def _placed_by(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:

@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataframe.functions.arithmetic import clamp
-from strataframe.functions.columns import number, number_sql
-from strataframe.operators.reshape import per_pair
-from strataframe.operators.schema import require_columns
-from strataframe.workspace import spread
+from strataframe.functions.columns import number
+from strataframe.operators.joint_moments import joint_moments
 
 
 def pearson_matrix(table: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -23,15 +21,15 @@ def pearson_matrix(table: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     `r` is null unless both measures vary.
     """
-    r = F.expr("if(a_varies and b_varies, covariance / nullif(std_a * std_b, 0), null)")
-    figures = _pair_figures(spread(table), list(combinations(measures, 2)))
+    r = F.expr("ab / nullif(sqrt(aa) * sqrt(bb), 0)")
+    figures = joint_moments(table, list(combinations(measures, 2)))
     return figures.select("column_a", "column_b", "n", clamp(r, -1.0, 1.0).alias("r"))
 
 
 def line_fits(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """`n`, `slope` and `intercept` of `column_b` on `column_a`; null unless `column_a` varies."""
-    slope = "if(a_varies, if(b_varies, covariance, 0) / nullif(std_a * std_a, 0), null)"
-    return _pair_figures(table, pairs).selectExpr(
+    slope = "ab / nullif(aa, 0)"
+    return joint_moments(table, pairs).selectExpr(
         "column_a", "column_b", "n", f"{slope} as slope", f"mean_b - {slope} * mean_a as intercept"
     )
 
@@ -47,14 +45,3 @@ def with_fitted_values(table: DataFrame, target: str, outputs: Mapping[str, str]
     lines = lines_against(table, list(outputs), target).collect()
     fitted = {line.feature: number(line.feature) * line.slope + line.intercept for line in lines}
     return table.withColumns({name: fitted[feature] for feature, name in outputs.items()})
-
-
-def _pair_figures(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Joint moments of each pair of columns, from one pass."""
-    require_columns(table, [name for pair in pairs for name in pair])
-    figures = {"n": "count(a)", "covariance": "covar_pop(a, b)"}
-    for side in "ab":
-        figures[f"mean_{side}"] = f"avg({side})"
-        figures[f"std_{side}"] = f"stddev_pop({side})"
-        figures[f"{side}_varies"] = f"min({side}) < max({side})"
-    return per_pair(table, {(a, b): (number_sql(a), number_sql(b)) for a, b in pairs}, figures)

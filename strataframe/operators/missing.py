@@ -25,14 +25,20 @@ def nulls_by_column(
     table: DataFrame, names: Sequence[str] | None = None, limit: float = COLUMN_LIMIT
 ) -> DataFrame:
     """Per column: `num_rows_missing`, `percent_rows_missing` and whether that is `over_limit`."""
+    return null_report(fill_counts(table, names), limit)
+
+
+def null_report(counts: DataFrame, limit: float = COLUMN_LIMIT) -> DataFrame:
+    """`nulls_by_column` from a table's `fill_counts`."""
     return (
-        with_missing_figures(_fill_counts(table, names))
+        with_missing_figures(counts)
         .withColumn("over_limit", F.col("percent_rows_missing") > limit)
         .drop("non_null", "row_count")
     )
 
 
-def _fill_counts(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+def fill_counts(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Per `column_name`: `non_null` and `row_count`."""
     return per_column(
         table, names, lambda f: {"non_null": f"count({present_sql(f)})", "row_count": "count(*)"}
     )
@@ -85,10 +91,17 @@ def _gaps_sql(table: DataFrame, names: Sequence[str] | None) -> str:
     return terms[0] if terms else "int(0)"
 
 
-def drop_sparse_columns(table: DataFrame, share: float = COLUMN_SHARE) -> DataFrame:
-    """Keep the columns that have a value in at least `share` of the rows, rounded half to even."""
-    counts = _fill_counts(table).collect() if chosen_fields(table) else []
-    return table.drop(*[name for name, non_null, rows in counts if non_null < round(share * rows)])
+def drop_sparse_columns(
+    table: DataFrame, share: float = COLUMN_SHARE, counts: DataFrame | None = None
+) -> DataFrame:
+    """Keep the columns that have a value in at least `share` of the rows, rounded half to even.
+
+    Pass the table's `fill_counts` if they are at hand, to save counting again.
+    """
+    if not chosen_fields(table):
+        return table
+    filled = (fill_counts(table) if counts is None else counts).collect()
+    return table.drop(*[name for name, non_null, rows in filled if non_null < round(share * rows)])
 
 
 def drop_sparse_rows(

@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataframe.functions.arithmetic import clamp
-from strataframe.functions.columns import array_sql, number_sql
+from strataframe.functions.columns import array_sql, number_sql, text_sql
 from strataframe.operators.joins import look_up
 from strataframe.operators.ranking import running_totals
-from strataframe.operators.reshape import per_pair
 from strataframe.operators.schema import require_columns
 from strataframe.operators.significance import ALPHA, with_verdict
-from strataframe.workspace import is_small, settle, snapshot
+from strataframe.workspace import MOST_INLINE_ROWS, is_small, settle, snapshot
 
 
 def spearman(table: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -74,16 +73,21 @@ def _correlate(rows: DataFrame, ranks: DataFrame, measures: Sequence[str]) -> Da
     for i in positions:
         own = [f"rank{j} as rank{i}_{j}" for j in positions if j != i]
         lookup = ranks.where(f"measure = {i}").selectExpr(f"value as x{i}", *own)
-        if not is_small(lookup):
+        if not is_small(lookup) and lookup.count() <= MOST_INLINE_ROWS:
             # On its own, a measure with few distinct values can still be broadcast.
             lookup = settle(lookup)
         ranked = look_up(ranked, lookup, [f"x{i}"], left_like=rows).drop(f"x{i}")
 
-    pairs = {
-        (measures[i], measures[j]): (f"rank{i}_{j}", f"rank{j}_{i}")
-        for i, j in combinations(positions, 2)
-    }
-    rho = "try_divide(sum(a * b * weight), sqrt(sum(a * a * weight) * sum(b * b * weight)))"
-    figures = {"n": "coalesce(sum(weight), 0)", "rho": f"if(sum(weight) < 3, null, {rho})"}
-    report = per_pair(ranked, pairs, figures, keep=["weight"])
+    def figures(i: int, j: int) -> str:
+        a, b = f"rank{i}_{j}", f"rank{j}_{i}"
+        n, aa, bb, ab = (
+            f"sum(if({a} + {b} is null, null, {term} * weight))"
+            for term in ("1", f"{a} * {a}", f"{b} * {b}", f"{a} * {b}")
+        )
+        rho = f"if({n} < 3, null, try_divide({ab}, sqrt({aa} * {bb})))"
+        names = f"{text_sql(measures[i])} as column_a, {text_sql(measures[j])} as column_b"
+        return f"struct({names}, coalesce({n}, 0) as n, {rho} as rho)"
+
+    pairs = array_sql(figures(i, j) for i, j in combinations(positions, 2))
+    report = ranked.selectExpr(f"{pairs} as report").selectExpr("inline(report)")
     return report.withColumn("rho", clamp(F.col("rho"), -1.0, 1.0))

@@ -44,41 +44,6 @@ def melt_levels(
     return melt(table, categories, keep, into=("category", "level"), dtype=dtype)
 
 
-def per_pair(
-    table: DataFrame,
-    pairs: Mapping[tuple[str, str], tuple[str, str]],
-    figures: Mapping[str, str],
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """One row per pair, from a single pass: `column_a`, `column_b` and the aggregates in `figures`.
-
-    `pairs` maps two names to the SQL text of two doubles. The aggregates see these as `a` and `b`,
-    beside the `keep` columns, in the rows that have both. A pair without such rows is still listed.
-    """
-    if not pairs:
-        raise ValueError("Name at least two columns")
-    sources = list(dict.fromkeys(sql for pair in pairs.values() for sql in pair))
-    a, b = (
-        f"_values[{array_sql(str(sources.index(pair[side])) for pair in pairs.values())}[_pair]]"
-        for side in (0, 1)
-    )
-    every_pair = f"explode(sequence(0, {len(pairs) - 1})) as _pair"
-    complete = (
-        table.selectExpr(*all_quoted(keep), f"{array_sql(sources)} as _values")
-        .selectExpr("*", every_pair)
-        .selectExpr(*all_quoted(keep), "_pair", f"{a} as a", f"{b} as b")
-        .where("a is not null and b is not null")
-    )
-    blanks = literal_table(table.sparkSession, [(i,) for i in range(len(pairs))], "_pair int")
-    name_a, name_b = (array_sql(text_sql(names[side]) for names in pairs) for side in (0, 1))
-    return (
-        complete.unionByName(blanks, allowMissingColumns=True)
-        .groupBy("_pair")
-        .agg(*named(figures))
-        .selectExpr(f"{name_a}[_pair] as column_a", f"{name_b}[_pair] as column_b", *figures)
-    )
-
-
 def per_column(
     table: DataFrame,
     names: Sequence[str] | None,

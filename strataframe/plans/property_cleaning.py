@@ -17,12 +17,12 @@ from strataframe.operators.schema import drop_columns, mark_discrete, restore_co
 from strataframe.plans import housing
 from strataframe.plans.extracts import GEOLOCATED_SALES, extract_geolocated
 from strataframe.plans.outputs import Outputs
-from strataframe.workspace import snapshot
+from strataframe.workspace import settle, snapshot
 
 STUDY = "property_study_run"
 
 # Raise this with any change to a stage of the study, so that saved stages expire.
-STUDY_REVISION = 1
+STUDY_REVISION = 2
 
 # Columns that repeat another one, or that the study has no use for.
 UNUSED_COLUMNS = (
@@ -77,13 +77,11 @@ def latest_sale_per_property(extract: DataFrame) -> DataFrame:
 
 
 def derive_columns(extract: DataFrame) -> DataFrame:
-    """Each property's latest sale, with county name, census parts and error band."""
-    errors = latest_sale_per_property(extract.select("id", "transactiondate", housing.TARGET))
-    derived = {
-        "fips": housing.county_name(),
-        **housing.census_parts(),
-        "logerror_bin": housing.fit_error_bands(errors).label(housing.TARGET),
-    }
+    """Each property's latest sale, with county name and census parts.
+
+    Save this before adding `housing.with_error_band`, so that the sales are chosen only once.
+    """
+    derived = {"fips": housing.county_name(), **housing.census_parts()}
     # Only the date is carried through the choice of sale before it is dropped like the others.
     narrow = drop_columns(extract, [name for name in UNUSED_COLUMNS if name != "transactiondate"])
     latest = latest_sale_per_property(narrow).drop("transactiondate")
@@ -123,9 +121,9 @@ def _load_derived(spark: SparkSession, source_dir: str, output_dir: str | None)
         return derive_columns(extract_geolocated(spark, source_dir, output_dir))
 
     if output_dir is None:
-        return snapshot(build())
+        return housing.with_error_band(snapshot(build()))
     stage = Outputs.of(spark, STUDY, output_dir).table("derived")
-    return stage.reuse_or_build(build, study_inputs(spark, source_dir))
+    return housing.with_error_band(stage.reuse_or_build(build, study_inputs(spark, source_dir)))
 
 
 def load_clean_properties(
@@ -161,16 +159,18 @@ def property_outlier_audit(
     `land_uses` and `distances`.
     """
     extract = extract_geolocated(spark, source_dir, output_dir)
-    pruned = missing.prune_missing(extract, housing.UNINFORMATIVE_COLUMNS)
+    counts = settle(missing.fill_counts(extract))
+    candidates = drop_columns(extract, housing.UNINFORMATIVE_COLUMNS)
+    pruned = missing.drop_sparse_rows(missing.drop_sparse_columns(candidates, counts=counts))
     measures, land_use = housing.SIZE_AND_TAX_MEASURES, "propertylandusedesc"
     needed = ["id", housing.TARGET, "parcelid", *measures, land_use]
     pruned = snapshot(restore_columns(pruned, extract.schema).select(*needed))
     homes = keep_any_of(pruned, land_use, SINGLE_UNIT_USES).drop(land_use)
     single_units = keep_compared(homes, "unitcnt", "<", 2)
-    outliers = outlier_rows(Fences.fit(single_units, measures).score(single_units))
+    outliers = snapshot(outlier_rows(Fences.fit(single_units, measures).score(single_units)))
     Outputs.of(spark, "property_outlier_audit", output_dir).save_all(
         {
-            "mostly_missing_columns": missing.nulls_by_column(extract).where("over_limit"),
+            "mostly_missing_columns": missing.null_report(counts).where("over_limit"),
             "mostly_empty_rows": missing.nulls_by_row(extract).where("over_limit"),
             "land_uses": value_counts(pruned, [land_use]),
             "distances": lambda: describe_distances(outliers),

@@ -157,7 +157,7 @@ def property_study_run(
         return outputs.table(name).reuse_or_build(build, inputs)
 
     extract = GEOLOCATED_SALES.load(spark, source_dir, output_dir)
-    derived = stage("derived", lambda: cleaning.derive_columns(extract))
+    derived = housing.with_error_band(stage("derived", lambda: cleaning.derive_columns(extract)))
     clean = stage("clean", lambda: cleaning.keep_complete(derived))
     splits = stage("splits", lambda: split_exact(clean, ["id"]))
 

@@ -76,9 +76,10 @@ def settle(figures: DataFrame) -> DataFrame:
 
     Up to `MOST_INLINE_ROWS` rows become part of the plan. A longer table gets a `snapshot`.
     """
-    rows = figures.limit(MOST_INLINE_ROWS + 1).toArrow()
-    if rows.num_rows > MOST_INLINE_ROWS:
-        return snapshot(figures)
+    with cached(figures):
+        rows = figures.limit(MOST_INLINE_ROWS + 1).toArrow()
+        if rows.num_rows > MOST_INLINE_ROWS:
+            return snapshot(figures)
     return figures.sparkSession.createDataFrame(rows, figures.schema)
 
 

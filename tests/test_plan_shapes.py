@@ -7,7 +7,9 @@ import pytest
 
 from strataframe.cli import find_jobs
 from strataframe.operators.profile import describe
-from strataframe.plans.extracts import HOUSE_SALES
+from strataframe.plans.extracts import GEOLOCATED_SALES, HOUSE_SALES
+from strataframe.sources.tables import PROPERTIES, SALES
+from tests.comparing import assert_rows
 
 JOBS = find_jobs()
 
@@ -28,6 +30,26 @@ def test_filters_and_columns_reach_the_scans(spark, source_dir, plan_of):
     assert [schema.count(":") for schema in re.findall("ReadSchema: (.*)", plan)] == [10, 2]
 
 
+def test_filters_on_doubles_reach_the_scans(spark, source_dir, plan_of):
+    def pushed(table):
+        return " ".join(re.findall("PushedFilters: (.*)", plan_of(table)))
+
+    assert "IsNotNull(latitude)" in pushed(GEOLOCATED_SALES.build(spark, source_dir))
+    garages = PROPERTIES.read(spark, source_dir, "garagetotalsqft > 0")
+    assert "GreaterThan(garagetotalsqft,0.0)" in pushed(garages)
+
+
+def test_nan_fails_the_filters_that_reach_the_scan(spark, table, tmp_path):
+    rows = [(1, error, None, None) for error in (float("nan"), None, 0.5)]
+    table(", ".join(map(" ".join, SALES.types.items())), rows).write.parquet(SALES.path(tmp_path))
+    for condition in ("logerror is not null", "logerror > 0"):
+        assert_rows(SALES.read(spark, str(tmp_path), condition), rows[2:])
+
+
+def test_correlations_repeat_no_row(spark, source_dir, plan_of):
+    assert "Generate" not in plan_of(JOBS["pearson_matrix"](spark, source_dir))
+
+
 @pytest.mark.parametrize(
     "name", ["split_stratified", "zip_outlier_rows", "standard_scale", "cluster_points"]
 )

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strataframe.operators.clustering.kmeans import Fit, fit_kmeans, refit_kmeans, sweep_kmeans
 from strataframe.operators.clustering.model import SegmentModel
-from strataframe.operators.clustering.reports import cluster_summary, cross_tabulate, inertia_curve
+from strataframe.operators.clustering.reports import (
+    cluster_summary,
+    cross_tabulate,
+    inertia_curve,
+    points_with_centres,
+)
 from strataframe.operators.missing import complete_rows
 from strataframe.operators.scaling import Scaler
 from strataframe.operators.splits import in_train, split_exact
@@ -100,7 +105,21 @@ def compare_clusterings(spark: SparkSession, source_dir: str) -> DataFrame:
     return cross_tabulate(customers, models)
 
 
+def mall_cluster_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every complete customer beside the centre of their cluster, once raw and once scaled.
+
+    `space` says which; the three numbers and the centre are both given in it.
+    """
+    customers = CUSTOMERS.read(spark, source_dir).select(KEY, *NUMBERS)
+    raw, scaled = (
+        points_with_centres(customers, fits[SEGMENTS].model).selectExpr(f"'{space}' as space", "*")
+        for space, fits in sweep_raw_and_scaled(customers, [SEGMENTS]).items()
+    )
+    return raw.union(scaled)
+
+
 JOBS = (
+    mall_cluster_points,
     mall_segments,
     mall_feature_segments,
     kmeans_centroids,

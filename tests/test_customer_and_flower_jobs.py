@@ -82,6 +82,28 @@ def test_listings_are_split_within_each_class(spark, rough_dir, tmp_path):
     assert bad.line.notna().all()
 
 
+def test_listings_are_prepared_from_text_files(spark, tmp_path):
+    header = ";".join(listings.LAYOUT.types)
+    (tmp_path / "a.txt").write_text(f"{header}\n50;2;9;1;gas;good;sold\nbroken\n")
+    (tmp_path / "b.txt").write_text(f"{header}\n70;3;9;1;oil;good;sold\n")
+    long = listings.prepare_listing_files(spark, str(tmp_path / "*.txt"), str(tmp_path))
+    cells = long.where("feature in ('area', 'heating_oil')").select("line_no", "value")
+    assert_rows(cells, [(2, 50.0), (2, 0.0), (5, 70.0), (5, 1.0)])
+    bad = saved_tables(spark, tmp_path / "prepare_listing_files")["bad_lines"]
+    assert bad.to_numpy().tolist() == [[3, "broken", "bad_shape"]]
+
+
+def test_customers_are_given_their_raw_and_scaled_centres(spark, rough_dir, members):
+    found = customer_clusters.mall_cluster_points(spark, rough_dir).toPandas()
+    complete = members[NUMBERS].dropna().astype(float)
+    assert len(found) == 2 * len(complete)
+    for space, points in (("raw", complete), ("scaled", laws.min_max(complete))):
+        rows = found[found.space == space].set_index("customer_id").loc[points.index]
+        assert rows[NUMBERS].to_numpy() == pytest.approx(points.to_numpy())
+        centres = rows.groupby("cluster").first().filter(like="centre_")
+        assert rows.cluster.tolist() == laws.distances_to(points, centres).argmin(axis=1).tolist()
+
+
 def test_exploration_uses_the_prepared_train_rows(spark, rough_dir, prepared_split, tmp_path):
     ids = prepared_split.index[prepared_split == "train"].tolist()
     everyone = CUSTOMERS.read(spark, rough_dir)

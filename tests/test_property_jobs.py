@@ -22,7 +22,7 @@ from strataframe.plans import (
     sale_reports,
     sale_statistics,
 )
-from strataframe.plans.incremental import CurrentExtract
+from strataframe.plans.incremental import CurrentExtract, extract_incremental_merge
 from strataframe.sources.saved import SavedTable
 from strataframe.sources.tables import PROPERTIES, SALES
 from tests import laws
@@ -53,6 +53,12 @@ def own_sources(rough_dir, tmp_path):
     return shutil.copytree(rough_dir, str(tmp_path / "sources"))
 
 
+def exactly(count, result):
+    rows = result.collect()
+    assert len(rows) == count
+    return rows
+
+
 def versions(folder):
     return sorted(path.parent for path in Path(folder).rglob("_manifest.json"))
 
@@ -104,10 +110,41 @@ def test_loads_insert_update_and_remove_sales_for_good(spark, table, source_dir,
     assert_rows(after("late", *new), [(None, june)])
 
 
-def test_a_second_export_replaces_the_first(spark, rough_dir, tmp_path):
-    first = rows_of(exports.write_by_error_band(spark, rough_dir, str(tmp_path)))
-    assert_rows(exports.write_by_error_band(spark, rough_dir, str(tmp_path)), first)
-    assert len(list(versions(tmp_path)[-1].glob("logerror_bin=*"))) == len(first)
+def test_the_merged_extract_reads_back_whole_and_takes_in_changes(spark, own_sources, tmp_path):
+    def run():
+        returned = extract_incremental_merge(spark, own_sources, str(tmp_path))
+        assert_same_table(saved.read(), returned)
+        return returned.toPandas()
+
+    saved = SavedTable(spark, str(tmp_path / "extract_incremental_merge" / "extract"))
+    first = run()
+    assert len(run()) == len(first) > 0 and len(saved.latest().notes["loads"]) == 3
+
+    part = Path(SALES.path(own_sources), "part-0.parquet")
+    sales = pd.read_parquet(part)
+    corrected = [first.parcelid[0], 9.5, date(2017, 5, 5)]
+    sales.loc[0, ["parcelid", "logerror", "transactiondate"]] = corrected
+    sales.to_parquet(part)
+    assert 9.5 in set(run().logerror)
+    assert len(saved.latest().notes["loads"][-1].split()) == 1
+
+
+def test_a_second_export_replaces_the_first(spark, own_sources, tmp_path):
+    for job in (exports.write_by_error_band, exports.csv_round_trip):
+        job(spark, own_sources, str(tmp_path))
+    bands = tmp_path / "write_by_error_band" / "sales"
+    assert len(list(bands.glob("logerror_bin=*"))) == 4
+
+    for part in Path(SALES.path(own_sources)).iterdir():
+        pd.read_parquet(part).head(2).assign(logerror=[-1.0, 1.0]).to_parquet(part)
+    Path(PROPERTIES.path(own_sources), "part-0.parquet").unlink()
+    for job in (exports.write_by_error_band, exports.csv_round_trip):
+        job(spark, own_sources, str(tmp_path))
+    assert len(list(bands.glob("logerror_bin=*"))) == 1
+    assert spark.read.parquet(str(bands)).count() == SALES.read(spark, own_sources).count()
+    reader = spark.read.options(header=True, multiLine=True, escape='"', lineSep="\n")
+    exported = reader.csv(str(tmp_path / "csv_round_trip" / "properties"))
+    assert exported.count() == PROPERTIES.read(spark, own_sources).count()
 
 
 def test_cleaning_reports_missing_values_and_roles(spark, rough_dir, tmp_path):
@@ -206,7 +243,7 @@ def test_every_zip_keeps_its_share(spark, rough_dir, properties):
         laws.assert_split_sizes(members.split)
 
 
-def test_a_small_population_is_sampled_whole(spark, rough_dir):
+def test_a_small_population_is_sampled_whole_and_a_large_one_in_part(spark, rough_dir, monkeypatch):
     population = """
         SELECT DISTINCT id, logerror, ${continuous_measures}
         FROM (${sale_pairs}) WHERE logerror IS NOT NULL
@@ -214,6 +251,10 @@ def test_a_small_population_is_sampled_whole(spark, rough_dir):
     sample = sale_reports.scatter_sample(spark, rough_dir)
     assert_same_table(sample, frame_of(population, rough_dir, arrow=True))
 
+    monkeypatch.setattr(housing, "PLOT_SAMPLE_ROWS", 100)
+    first, again = (set(exactly(100, sale_reports.scatter_sample(spark, rough_dir))) for _ in "12")
+    assert len(first) == 100 and first == again < set(sample.collect())
+
 
 def assert_near_quantile(estimate, values, share):
     slack = 0.001 + 2 / values.count()
@@ -222,20 +263,22 @@ def assert_near_quantile(estimate, values, share):
 
 
 def test_estimated_profiles(spark, rough_dir, properties):
-    for row in property_profiles.approx_describe(spark, rough_dir).collect():
+    for row in exactly(36, property_profiles.approx_describe(spark, rough_dir)):
         values = properties[row.column_name]
         assert (row.n, row.mean) == (values.count(), pytest.approx(values.mean()))
         assert_near_quantile(row.p50, values, 0.5)
-    for row in property_profiles.approx_distinct_counts(spark, rough_dir).collect():
+    for row in exactly(39, property_profiles.approx_distinct_counts(spark, rough_dir)):
         values = properties.reset_index()[row.column_name]
         assert row[1:] == (values.count(), pytest.approx(values.nunique(), rel=0.05))
-    for row in property_profiles.approx_spearman(spark, rough_dir).collect():
+    for row in exactly(55, property_profiles.approx_spearman(spark, rough_dir)):
         pair = properties[[row.column_a, row.column_b]].dropna()
         assert row[2:] == (len(pair), pytest.approx(pair.corr("spearman").iloc[0, 1], abs=0.02))
 
 
 def test_outliers_are_counted_exactly_beyond_estimated_fences(spark, rough_dir, properties):
-    for row in property_outliers.approx_outlier_counts(spark, rough_dir).collect():
+    filled = properties.groupby("fips")[list(housing.SIZE_AND_TAX_MEASURES)].count() > 0
+    counts = property_outliers.approx_outlier_counts(spark, rough_dir)
+    for row in exactly(filled.sum().sum(), counts):
         values = properties[properties.fips == row.fips][row.column_name]
         assert_near_quantile(row.q1, values, 0.25)
         assert_near_quantile(row.q3, values, 0.75)
@@ -272,7 +315,8 @@ def test_clusters_of_all_sales(spark, rough_dir):
     assert profile.n.tolist() == np.bincount(labels).tolist()
     assert profile.max_logerror_z.tolist() == pytest.approx(points.logerror.groupby(labels).max())
 
-    for k, n, total, inertia in property_clusters.property_elbow_curve(spark, rough_dir).collect():
+    curve = property_clusters.property_elbow_curve(spark, rough_dir)
+    for k, n, total, inertia in exactly(13, curve):
         assert (n, total) == (len(points), pytest.approx(points.size))
         assert inertia == pytest.approx(laws.best_inertia(points, k), rel=0.25)
 
@@ -320,11 +364,25 @@ def test_errors_are_compared_between_clusters_of_location(spark, rough_dir):
         a, b = (sales.logerror[labels == cluster] for cluster in test[:2])
         assert test[6:10] == pytest.approx((len(a), len(b), a.mean(), b.mean()))
 
+    rows = ", ".join(f"(0, {at}, '{x}'::DOUBLE)" for at, x in zip(labels, sales.logerror))
+    expected = f"""
+        WITH observations AS (FROM (VALUES {rows}) AS given(family, level, value)),
+        levels AS (SELECT DISTINCT family, level, level AS place FROM observations)
+        SELECT * EXCLUDE (family) FROM (${{chosen_tests}})
+    """
+    assert_rows(frame_of(expected, rough_dir, arrow=True), [t[:2] + t[6:] for t in tests], 1e-8)
+
 
-def test_unsold_properties_are_scored_by_the_model_of_the_sold(spark, rough_dir, properties):
-    rows = property_clusters.segment_model_scoring(spark, rough_dir).toPandas().set_index("id")
+def test_unsold_properties_are_scored_like_the_sold(spark, rough_dir, properties, tmp_path):
+    scored = property_clusters.segment_model_scoring(spark, rough_dir, str(tmp_path))
+    rows = scored.toPandas().set_index("id")
     taxes = properties[list(housing.TAX_MEASURES)].dropna()
     sold = taxes[properties.parcelid[taxes.index].isin(frame_of("${sales}", rough_dir).parcelid)]
     assert set(rows.index[rows.fitted]) == set(sold.index)
     assert rows.cluster.count() == rows.squared_distance.count() == len(taxes)
     laws.assert_good_clustering(laws.standardised(sold), rows.cluster[sold.index], 5)
+    model = saved_tables(spark, tmp_path / "segment_model_scoring")["model"].set_index("feature")
+    points = ((taxes - sold.mean()) / sold.std(ddof=0))[model.index]
+    distances = laws.distances_to(points, list(zip(*model.centres)))
+    assert rows.cluster[taxes.index].tolist() == distances.argmin(axis=1).tolist()
+    assert rows.squared_distance[taxes.index].tolist() == pytest.approx(distances.min(axis=1))

@@ -8,7 +8,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,21 +42,21 @@ def run_job(spark: SparkSession, job: Job, source: str, output_dir: str) -> Save
     return saved
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Carry out one command. `jobs` are those on offer, by default all of `find_jobs`."""
+    options = _parser(jobs or find_jobs()).parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("strataframe").setLevel(logging.INFO)
     options.action(options)
 
 
-def _list(_: argparse.Namespace) -> None:
-    for name, job in sorted(find_jobs().items()):
+def _list(options: argparse.Namespace) -> None:
+    for name, job in sorted(options.offered.items()):
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark, jobs = build_session(options.master), find_jobs()
+    spark, jobs = build_session(options.master), options.offered
     for name in options.jobs:
         print(run_job(spark, jobs[name], options.source, options.output).path)
 
@@ -72,14 +72,15 @@ def _fetch(options: argparse.Namespace) -> None:
     print(f"{'Fetched' if copied else 'Already there:'} {table.path(options.source)}")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="strataframe", description=__doc__)
+    parser.set_defaults(offered=jobs)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe every job").set_defaults(action=_list)
 
     run = commands.add_parser("run", help="run jobs and save their results")
-    run.add_argument("jobs", nargs="+", choices=sorted(find_jobs()), metavar="job")
+    run.add_argument("jobs", nargs="+", choices=sorted(jobs), metavar="job")
     run.add_argument("--source", required=True, help="folder of the source tables")
     run.add_argument("--output", required=True, help="folder for results; reuse it to resume")
     run.set_defaults(action=_run)

@@ -140,7 +140,7 @@ class _Graph:
         meetings = self.keep(self._introductions().union(self._pools()))
         is_full = F.count("*") == self.width
         floors = self.lists.groupBy("node").agg(F.when(is_full, F.min("cosine")).alias("floor"))
-        guests = self.keep(self.vectors.join(floors, "node", "left").fillna(-2.0, "floor"))
+        guests = self.vectors.join(floors, "node", "left").fillna(-2.0, "floor")
         tiles = deal_tiles(meetings.withColumn("load", F.lit(1)), self.keep).join(guests, "node")
         search = partial(vectors.tile_neighbours, width=self.width, threshold=self.threshold)
         ordered = tiles.repartition("tile").sortWithinPartitions("tile")
@@ -213,7 +213,7 @@ class _Graph:
         hits = self.lists.where(F.col("cosine") >= self.threshold).groupBy("node").count()
         saturated = hits.where(F.col("count") == self.width)
         leading = saturated.join(self.hubs, "node", "full").where("count > 0 or core = hub")
-        hosts = self.keep(leading.selectExpr("node", "coalesce(hub, node) host"))
+        hosts = leading.selectExpr("node", "coalesce(hub, node) host")
         listed = _both_ways(self.links).join(hosts, "node").select("other", "host")
         guests = hosts.union(listed).distinct().join(self.hubs, "node", "left")
         return guests.selectExpr("xxhash64('pool', host) group", "node", "core <=> host settled")

@@ -19,6 +19,7 @@ from strataframe.llm.frames import (
     spare_name,
     whole_text,
 )
+from strataframe.operators.joins import look_up
 from strataframe.workspace import Keep, passing_snapshots, snapshot
 
 # An estimate is trusted when it lies so many standard errors from the threshold.
@@ -56,7 +57,8 @@ def remove_cross_site_lines(
     places = spare_name(documents, "places")
     with passing_snapshots(documents.sparkSession) as keep:
         lines = keep(hashed)
-        doomed = lines.join(keep(widespread_lines(lines, min_sites, sketch_bits, keep)), "line")
+        widespread = keep(widespread_lines(lines, min_sites, sketch_bits, keep))
+        doomed = look_up(lines, widespread, ["line"], "inner")
         if keep_first:
             doomed = doomed.where("owner.key != first.key")
         by_document = doomed.groupBy(F.col("owner.key").alias("key"))
@@ -86,7 +88,7 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, keep: K
     plausible = keep(spread.where(F.col("sites") >= min_sites - doubt))
 
     is_sure = F.col("sites") > min_sites + doubt
-    sightings = lines.join(plausible.where(~is_sure), "line").select("line", "first", "site")
-    counted = sightings.distinct().groupBy("line", "first").count()
+    sightings = look_up(lines, keep(plausible.where(~is_sure)), ["line"], "inner")
+    counted = sightings.select("line", "first", "site").distinct().groupBy("line", "first").count()
     confirmed = counted.where(F.col("count") >= min_sites).drop("count")
     return plausible.where(is_sure).drop("sites").union(confirmed)

@@ -66,6 +66,8 @@ def embedding_duplicates(
     non-finite component, is linked with nothing. Repeated rows are links of one another. A null id
     is passed over for `component_id`; its row is kept only if its component has no other id.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be in (0, 1]")
     values, kind = column(vector), column(label) if label else F.lit(0)
     is_finite = F.forall(values, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = kind.isNotNull() & is_finite & F.exists(values, lambda x: x != 0)
@@ -168,21 +170,29 @@ class _Graph:
         return self.nodes.select("node", "key", "id").join(sums, "node")
 
     def _hubs(self, found: DataFrame) -> DataFrame:
-        """A node's hub is three steps away, each step to the least node linked with the last."""
-        ends = _both_ways(found.where(F.col("cosine") >= self.threshold))
-        steps = self.keep(ends.groupBy("node").agg(F.min(F.least("node", "other")).alias("hub")))
-        hubs = steps
-        for _ in range(2):
-            hubs = hubs.join(steps.toDF("hub", "next"), "hub").selectExpr("node", "next hub")
+        """A node's hub is the most listed node of its cluster, or a neighbour if that is far."""
+        close = found.where(F.col("cosine") >= self.threshold).select("node", "other")
+        ends = close.selectExpr("stack(2, node, other, 0, other, node, 1) as (node, other, listed)")
+        linked = ends.groupBy("node").agg(
+            F.sum("listed").alias("listed"), F.min(F.least("node", "other")).alias("neighbour")
+        )
+        members = self.keep(with_component(linked, connected_components(close, self.keep)))
+        middles = members.groupBy("component").agg(F.max_by("node", "listed").alias("middle"))
 
         @F.arrow_udf("double")
         def cosine(first: pa.Array, second: pa.Array) -> pa.Array:
             return pa.array(vectors.UnitVectors(first).dots(vectors.UnitVectors(second)))
 
-        half_angle = math.sqrt((1 + self.threshold) / 2) + 1e-12
-        pairs = hubs.join(self.vectors, "node").join(self.vectors.toDF("hub", "centre"), "hub")
-        core = F.when(cosine("vector", "centre") >= half_angle, F.col("hub"))
-        return pairs.select("node", "hub", F.coalesce(core, "node").alias("core"))
+        angle = math.acos(self.threshold)
+        pairs = (
+            members.join(self.keep(middles), "component")
+            .join(self.vectors, "node")
+            .join(self.vectors.toDF("middle", "centre"), "middle")
+        )
+        closeness, middle = cosine("vector", "centre"), F.col("middle")
+        hub = F.when(closeness >= math.cos(2 * angle), middle).otherwise(F.col("neighbour"))
+        core = F.when(closeness >= math.cos(angle / 2) + 1e-12, middle).otherwise(F.col("node"))
+        return pairs.select("node", hub.alias("hub"), core.alias("core"))
 
     def _absorb(self, found: DataFrame) -> None:
         entries = _merged(self.lists, found, F.max("cosine").alias("cosine"))

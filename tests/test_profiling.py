@@ -56,11 +56,11 @@ def test_dropping_and_filling(gappy):
 
 def test_describe_lists_columns_with_one_value_or_none(table):
     rows = table("n int, value double, empty double", [(1, 7.0, NAN), (2, None, None)])
-    for exact, quartiles in ((True, (1.25, 1.5, 1.75)), (False, (1.0, 1.0, 2.0))):
+    for exact in (True, False):
         assert_rows(
             profile.describe(rows, exact=exact),
             [
-                ("n", 2, 1.5, 0.5**0.5, 1.0, *quartiles, 2.0),
+                ("n", 2, 1.5, 0.5**0.5, 1.0, 1.25, 1.5, 1.75, 2.0),
                 ("value", 1, 7.0, None, *[7.0] * 5),
                 ("empty", 0, *[None] * 7),
             ],

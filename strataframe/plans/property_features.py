@@ -13,7 +13,7 @@ from strataframe.operators.splits import split_exact
 from strataframe.plans import housing
 from strataframe.plans.outputs import Outputs
 from strataframe.sources.tables import PROPERTIES, SALES
-from strataframe.workspace import snapshot
+from strataframe.workspace import snapshot, spread
 
 ENCODED_COLUMNS = ("propertycountylandusecode", "heatingorsystemdesc", "propertylandusedesc")
 MIN_MAX_MEASURES = (
@@ -50,7 +50,7 @@ def one_hot_encode(
     properties = PROPERTIES.read(spark, source_dir)
     described = housing.with_descriptions(properties, source_dir, ENCODED_COLUMNS[1:])
     encoder = OneHotEncoder.fit(described, ENCODED_COLUMNS)
-    wide = encoder.blocks("encoded", encoder.placed(described), ["id"])
+    wide = encoder.blocks("encoded", encoder.placed(spread(described)), ["id"])
     outputs = Outputs.of(spark, "one_hot_encode", output_dir)
     outputs.save_all({**wide, "fields": encoder.field_table()})
     return encoder.spell(described, ["id"])

@@ -135,6 +135,13 @@ class OneHotEncoder:
             tables[f"{name}_{block[0].block}"] = _widened(placed, keys, block, value_sql)
         return tables
 
+    def with_active(self, placed: DataFrame) -> DataFrame:
+        """Add `<column>_active` to a `placed` table: the name of the indicator that is 1."""
+        for source in self.widths:
+            own = self.levels.where(F.col("column_name") == source).select("place", "name")
+            placed = look_up(placed, own.toDF(source, f"{source}_active"), [source])
+        return placed
+
     def cells(self, placed: DataFrame, keep: Sequence[str]) -> DataFrame:
         """A row per `placed` row and indicator: `keep`, `column_name`, `place`, `name`, `value`."""
         own = melt(placed, list(self.widths), keep, into=("column_name", "_own"), dtype="bigint")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strataframe.operators.clustering.kmeans import Fit, fit_kmeans, refit_kmeans, sweep_kmeans
 from strataframe.operators.clustering.model import SegmentModel
@@ -106,16 +107,20 @@ def compare_clusterings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mall_cluster_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every complete customer beside the centre of their cluster, once raw and once scaled.
+    """Every train customer beside their cluster's centre, in raw and in scaled units, for plotting.
 
-    `space` says which; the three numbers and the centre are both given in it.
+    The split is that of `mall_segments`. Other customers keep only their numbers.
     """
-    customers = CUSTOMERS.read(spark, source_dir).select(KEY, *NUMBERS)
-    raw, scaled = (
-        points_with_centres(customers, fits[SEGMENTS].model).selectExpr(f"'{space}' as space", "*")
-        for space, fits in sweep_raw_and_scaled(customers, [SEGMENTS]).items()
-    )
-    return raw.union(scaled)
+    rows = split_exact(CUSTOMERS.read(spark, source_dir).select(KEY, *NUMBERS), [KEY])
+    sweeps = sweep_raw_and_scaled(rows.where(in_train()), [SEGMENTS])
+    placed = rows
+    for space, fits in sweeps.items():
+        model, label = fits[SEGMENTS].model, f"cluster_{space}"
+        centres = model.centre_columns(label, space + "_centre_{}")
+        placed = model.assign(placed, label, where=in_train()).withColumns(centres)
+    scaler, is_point = sweeps["scaled"][SEGMENTS].model.scaler, F.col("cluster_scaled").isNotNull()
+    scaled = [F.when(is_point, scaler.scaled(name)).alias(f"{name}_scaled") for name in NUMBERS]
+    return placed.select(*rows.columns, *scaled, *placed.columns[len(rows.columns) :])
 
 
 JOBS = (

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from strataframe.operators.missing import complete_rows
 from strataframe.operators.ranking import with_rank
-from strataframe.operators.schema import set_row_key
 from strataframe.plans.outputs import Outputs
-from strataframe.plans.preparation import prepare
+from strataframe.plans.preparation import Prepared, prepare
 from strataframe.sources.delimited import OK, SKIPPED, DelimitedLayout
 from strataframe.sources.tables import LISTING_LINES
 from strataframe.workspace import snapshot, spread
@@ -28,11 +27,11 @@ LAYOUT = DelimitedLayout(
 )
 
 
-def _set_aside(parsed: DataFrame, outputs: Outputs) -> DataFrame:
+def _set_aside(parsed: DataFrame, outputs: Outputs, origin: str = "line_no") -> DataFrame:
     bad = F.col("status") != OK
     judged = parsed.where(F.col("status") != SKIPPED)
     judged = snapshot(judged.withColumn("line", F.when(bad, F.col("line"))))
-    outputs.save("bad_lines", judged.where(bad).selectExpr("line_no", "line", "status as reason"))
+    outputs.save("bad_lines", judged.where(bad).selectExpr(origin, "line", "status as reason"))
     return judged.drop("line")
 
 
@@ -60,28 +59,35 @@ def listing_prepare_classification(
     their `fields`.
     """
     outputs = Outputs.of(spark, "listing_prepare_classification", output_dir)
-    return _prepare(_parse_table(spark, source_dir), outputs)
+    listings = _complete(_set_aside(_parse_table(spark, source_dir), outputs))
+    return _prepare_and_save(listings, "line_no", outputs).long_form()
 
 
 def prepare_listing_files(
     spark: SparkSession, text_path: str, output_dir: str | None = None
 ) -> DataFrame:
-    """`listing_prepare_classification` for the exported text files themselves.
+    """Prepare an exported text file, or a folder of them, for classification: a row per listing.
 
-    Lines are numbered from 1 through all files, in the order of their names.
+    A row has its values, the `_active` indicator of each category, its `split` and its `_scaled`
+    numbers. The files have no key, so rows get a `row_no` in the order of their values; the split
+    is then the same however the lines are spread. Saves what `listing_prepare_classification` does.
     """
-    parsed = snapshot(LAYOUT.read(spark, text_path))
-    numbered = with_rank(parsed, [], [F.col("file"), F.col("position")], "line_no")
-    lines = set_row_key(numbered.drop("file", "position"), "line_no")
-    return _prepare(lines, Outputs.of(spark, "prepare_listing_files", output_dir))
+    outputs = Outputs.of(spark, "prepare_listing_files", output_dir)
+    complete = _complete(_set_aside(LAYOUT.read(spark, text_path), outputs, origin="file"))
+    order = [F.col(name) for name in (*LAYOUT.types, "file", "position")]
+    listings = snapshot(with_rank(complete, [], order, "row_no").drop("file", "position"))
+    prepared = _prepare_and_save(listings, "row_no", outputs)
+    return listings.join(prepared.short_form(), "row_no").drop("row_no")
 
 
-def _prepare(parsed: DataFrame, outputs: Outputs) -> DataFrame:
-    judged = _set_aside(parsed, outputs)
-    listings = complete_rows(judged.where(F.col("status") == OK).drop("status"))
-    prepared = prepare(listings, "line_no", "target", stratify=["target"])
+def _complete(judged: DataFrame) -> DataFrame:
+    return complete_rows(judged.where(F.col("status") == OK).drop("status"))
+
+
+def _prepare_and_save(listings: DataFrame, key: str, outputs: Outputs) -> Prepared:
+    prepared = prepare(listings, key, "target", stratify=["target"])
     outputs.save_all(prepared.tables())
-    return prepared.long_form()
+    return prepared
 
 
 JOBS = (delimited_scan, listing_prepare_classification, prepare_listing_files)

@@ -49,6 +49,13 @@ class Prepared:
             "fields": self.encoder.field_table(),
         }
 
+    def short_form(self) -> DataFrame:
+        """One row per key: each category's `_active` indicator, `split` and `_scaled` numbers."""
+        rows = self.scaler.transform(self.encoder.with_active(self.placed), "_scaled")
+        active = [f"{name}_active" for name in self.encoder.widths]
+        scaled = [f"{name}_scaled" for name in self.scaler.features]
+        return rows.select(all_quoted([self.key, *active, "split", *scaled]))
+
     def long_form(self) -> DataFrame:
         """One row per key and `feature`: its `value`, the target, the `split` and `scaled`."""
         keep = [self.key, self.target, "split"]

@@ -82,26 +82,34 @@ def test_listings_are_split_within_each_class(spark, rough_dir, tmp_path):
     assert bad.line.notna().all()
 
 
-def test_listings_are_prepared_from_text_files(spark, tmp_path):
-    header = ";".join(listings.LAYOUT.types)
-    (tmp_path / "a.txt").write_text(f"{header}\n50;2;9;1;gas;good;sold\nbroken\n")
-    (tmp_path / "b.txt").write_text(f"{header}\n70;3;9;1;oil;good;sold\n")
-    long = listings.prepare_listing_files(spark, str(tmp_path / "*.txt"), str(tmp_path))
-    cells = long.where("feature in ('area', 'heating_oil')").select("line_no", "value")
-    assert_rows(cells, [(2, 50.0), (2, 0.0), (5, 70.0), (5, 1.0)])
-    bad = saved_tables(spark, tmp_path / "prepare_listing_files")["bad_lines"]
-    assert bad.to_numpy().tolist() == [[3, "broken", "bad_shape"]]
-
-
-def test_customers_are_given_their_raw_and_scaled_centres(spark, rough_dir, members):
+def test_text_files_are_prepared_alike_however_their_lines_are_spread(spark, tmp_path):
+    def prepared(name, *contents):
+        (tmp_path / name).mkdir()
+        for number, lines in enumerate(contents):
+            text = "\n".join([";".join(listings.LAYOUT.types), *lines])
+            (tmp_path / name / f"{number}.txt").write_text(text)
+        return listings.prepare_listing_files(spark, str(tmp_path / name), str(tmp_path))
+
+    lines = [f"{at};2;9;1;gas;good;sold" for at in range(10)] + ["5;3;9;1;oil;good;sold"] * 20
+    first = prepared("one", lines)
+    laws.assert_split_sizes(first.toPandas().split)
+    assert_rows(prepared("two", lines[:6:-1], ["broken", *lines[:7]]), rows_of(first))
+    saved = saved_tables(spark, tmp_path / "prepare_listing_files")
+    assert saved["bad_lines"][["line", "reason"]].to_numpy().tolist() == [["broken", "bad_shape"]]
+    assert saved["encoded"].heating_oil.sum() == saved["scaled_features"].rooms.sum() == 20
+
+
+def test_train_customers_are_given_their_raw_and_scaled_centres(spark, rough_dir, members):
     found = customer_clusters.mall_cluster_points(spark, rough_dir).toPandas()
-    complete = members[NUMBERS].dropna().astype(float)
-    assert len(found) == 2 * len(complete)
-    for space, points in (("raw", complete), ("scaled", laws.min_max(complete))):
-        rows = found[found.space == space].set_index("customer_id").loc[points.index]
-        assert rows[NUMBERS].to_numpy() == pytest.approx(points.to_numpy())
-        centres = rows.groupby("cluster").first().filter(like="centre_")
-        assert rows.cluster.tolist() == laws.distances_to(points, centres).argmin(axis=1).tolist()
+    train = found.query("split == 'train'").dropna(subset=NUMBERS)
+    assert len(found) == len(members) and set(found.iloc[:, 5:].count()) == {len(train)}
+    scaled = laws.min_max(train[NUMBERS])
+    assert train.iloc[:, 5:8].to_numpy() == pytest.approx(scaled.to_numpy())
+    for space, points in (("raw", train[NUMBERS]), ("scaled", scaled)):
+        labels = train[f"cluster_{space}"]
+        centres = train.groupby(labels).first().filter(like=f"{space}_centre_")
+        assert labels.tolist() == laws.distances_to(points, centres).argmin(axis=1).tolist()
+        laws.assert_good_clustering(points, labels, 5)
 
 
 def test_exploration_uses_the_prepared_train_rows(spark, rough_dir, prepared_split, tmp_path):

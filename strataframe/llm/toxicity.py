@@ -33,7 +33,7 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, LONGEST_WORD)
 MOST_VOTES = 3
 
 # So many misspelt insults are added as toxic sentences of their own (virtual support vectors).
-MISSPELLINGS = 600
+MISSPELLINGS = 2000
 
 # The machine is solved on a working set, which takes in so many of the worst sentences at a time.
 SENTENCES_PER_PASS = 1500

@@ -36,6 +36,13 @@ def size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def stamp(spark: SparkSession, path: str) -> str | None:
+    """Return a file's size and change time as text, or None for a folder."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getLen()} {status.getModificationTime()}" if status.isFile() else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder; none if the folder is missing."""
     file_system, location = _locate(spark, folder)

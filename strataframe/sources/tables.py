@@ -6,7 +6,7 @@ A source folder holds each table as `<name>.parquet`, which may be one file or a
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -79,24 +79,25 @@ class SourceTable:
 
 
 def listing_digests(
-    spark: SparkSession, source_dir: str, tables: Iterable[SourceTable]
+    spark: SparkSession, source_dir: str, tables: Sequence[SourceTable]
 ) -> dict[str, str]:
     """Per table that is there, a digest of its files' names, sizes and change times.
 
-    One Spark job digests the listings, and no file is opened.
+    One Spark job digests the listings of all folders, and no file is opened.
     """
+    paths = {table.name: table.path(source_dir) for table in tables}
+    stamps = {name: files.stamp(spark, at) for name, at in paths.items() if files.exists(spark, at)}
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     entry = "xxhash64(path, length, modificationTime) as entry"
-    present = [table for table in tables if files.exists(spark, table.path(source_dir))]
     listings = [
         reader.load(table.pattern(source_dir)).selectExpr(f"{text_sql(table.name)} as name", entry)
-        for table in present
+        for table in tables
+        if stamps.get(table.name, "") is None
     ]
-    if not listings:
-        return {}
-    entries = reduce(DataFrame.union, listings).coalesce(spark.sparkContext.defaultParallelism)
-    found = dict(entries.groupBy("name").agg(F.hex(F.bit_xor("entry"))).collect())
-    return {table.name: found.get(table.name, "") for table in present}
+    if listings:
+        entries = reduce(DataFrame.union, listings).coalesce(spark.sparkContext.defaultParallelism)
+        stamps |= dict(entries.groupBy("name").agg(F.hex(F.bit_xor("entry"))).collect())
+    return {name: stamp or "empty" for name, stamp in stamps.items()}
 
 
 def _typed_sql(name: str, dtype: str) -> str:

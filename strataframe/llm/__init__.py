@@ -5,9 +5,10 @@ every input row once, with all of its columns, replacing any that has the name o
 Fits and intermediate tables are computed when the operator is called.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Task code travels with the task, so the executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import strataframe
+
+# Task code travels with the task, so the executors need not have the library installed. That
+# includes the general helpers to which a model's class refers.
+cloudpickle.register_pickle_by_value(strataframe)

@@ -1,12 +1,15 @@
 """The quality, language and toxicity classifiers on held-out rows, and their parts."""
 
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from strataframe.llm import ftrl, string_kernel
@@ -39,6 +42,12 @@ def test_samples_are_bounded_balanced_and_independent_of_layout(table):
     assert fetched == fetch_texts(balanced_sample(labelled.repartition(7), "text", 400), 1005)
 
 
+def test_classifiers_load_where_the_library_is_not_installed():
+    sent = cloudpickle.dumps([QualityClassifier, LanguageIdentifier, ToxicityClassifier])
+    load = "import pickle, sys; sys.modules['strataframe'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=sent, check=True)
+
+
 def test_text_features_have_their_plain_meaning():
     row = dict(zip(FEATURES, text_features(pa.array(["x", "Go go go!\nGo go go!\n#1 #1 #1"]))[1]))
     assert row == pytest.approx(

@@ -9,8 +9,9 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strataframe import files
@@ -47,6 +48,20 @@ class SourceTable:
         require_columns(stored, self.types, f"The source table {self.name}")
         return self.conform(stored.where(where)).where(where)
 
+    def read_except(self, spark: SparkSession, source_dir: str, known: DataFrame) -> DataFrame:
+        """Scan the table's files other than those whose URI is a `path` of `known`."""
+        listed = self.listing(spark, source_dir).selectExpr("_metadata.file_path as path")
+        new = listed.join(known, _comparable(listed["path"]) == _comparable(known["path"]), "anti")
+        paths = [_escaped(unquote(row.path)) for row in new.collect()]
+        if not paths:
+            return self.read(spark, source_dir).limit(0)
+        return self.conform(spark.read.parquet(*paths))
+
+    def listing(self, spark: SparkSession, source_dir: str) -> DataFrame:
+        """A row per file of the table. No file is opened unless `content` is selected."""
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        return reader.load(self.pattern(source_dir))
+
     def stream(self, spark: SparkSession, source_dir: str, options: Mapping[str, str]) -> DataFrame:
         """Read the table's files as a stream, with the given file source options."""
         stored = self._stored(spark, source_dir)
@@ -75,7 +90,7 @@ class SourceTable:
 
     def pattern(self, source_dir: str) -> str:
         """The table's path as Spark's readers take it, with wildcards escaped."""
-        return re.sub(r"[*?\[\]{}]", r"\\\g<0>", self.path(source_dir))
+        return _escaped(self.path(source_dir))
 
 
 def listing_digests(
@@ -87,10 +102,9 @@ def listing_digests(
     """
     paths = {table.name: table.path(source_dir) for table in tables}
     stamps = {name: files.stamp(spark, at) for name, at in paths.items() if files.exists(spark, at)}
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     entry = "xxhash64(path, length, modificationTime) as entry"
     listings = [
-        reader.load(table.pattern(source_dir)).selectExpr(f"{text_sql(table.name)} as name", entry)
+        table.listing(spark, source_dir).selectExpr(f"{text_sql(table.name)} as name", entry)
         for table in tables
         if stamps.get(table.name, "") is None
     ]
@@ -100,6 +114,15 @@ def listing_digests(
     return {name: stamp or "empty" for name, stamp in stamps.items()}
 
 
+def _escaped(path: str) -> str:
+    return re.sub(r"[*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _comparable(uri: Column) -> Column:
+    """Spark writes a URI without a host both as `file:/a` and as `file:///a`."""
+    return F.regexp_replace(uri, ":///", ":/")
+
+
 def _typed_sql(name: str, dtype: str) -> str:
     value = number_sql(name) if dtype == "double" else f"cast({quoted(name)} as {dtype})"
     return f"{value} as {quoted(name)}"

@@ -17,6 +17,9 @@ from strataframe.sources.tables import SourceTable
 # Options of Spark's file source that bound a batch: here, a terabyte of files.
 BATCH_LIMIT = {"maxBytesPerTrigger": str(2**40)}
 
+# What Spark records in a stream's progress for each file that a batch takes.
+_TAKEN_FILE = "path string, batchId long"
+
 
 class ForeignTableError(RuntimeError):
     """A table was filled by another stream, so going on with it would skip or double rows."""
@@ -49,6 +52,20 @@ class StreamRun:
         """A source table as a stream."""
         return table.stream(self.outputs.spark, self.source_dir, self.batch_limit)
 
+    def pending(self, table: SourceTable) -> DataFrame:
+        """The rows that this run has yet to stream, as a batch: a scan of the new files alone.
+
+        They serve to plan the run, so that planning costs no more as the history grows.
+        """
+        spark, progress = self.outputs.spark, self.outputs.path("progress")
+        commits = files.list_names(spark, files.join_path(progress, "commits"))
+        finished = [int(name) for name in commits if name.isdigit()]
+        if not finished:
+            return table.read(spark, self.source_dir)
+        taken = spark.read.json(files.join_path(progress, "sources", "0"), _TAKEN_FILE)
+        done = taken.where(f"batchId <= {max(finished)}").select("path")
+        return table.read_except(spark, self.source_dir, done)
+
     def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append to a Parquet table, whose own log lists the files of finished batches."""
         path = self.outputs.path(name)

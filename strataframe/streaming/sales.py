@@ -18,15 +18,14 @@ from strataframe.sources.merge_rule import MergeRule
 from strataframe.sources.merged import MergedTable
 from strataframe.sources.tables import PROPERTIES, SALES
 from strataframe.streaming.runner import BATCH_LIMIT, StreamRun
-from strataframe.workspace import snapshot
+from strataframe.workspace import settle
 
 SALE_KEYS = ("parcelid", TARGET)
 
 
-def _with_properties(sales: DataFrame, properties: DataFrame, source_dir: str) -> DataFrame:
-    """Join a stream to the properties, salting the parcels that are hot in the files so far."""
-    stored = SALES.read(properties.sparkSession, source_dir)
-    return balanced_join(sales, properties, ["parcelid"], left_like=stored)
+def _with_properties(sales: DataFrame, properties: DataFrame, run: StreamRun) -> DataFrame:
+    """Join a stream to the properties, salting the parcels that are hot in the new files."""
+    return balanced_join(sales, properties, ["parcelid"], left_like=run.pending(SALES))
 
 
 def stream_enrich_sales(
@@ -41,7 +40,7 @@ def stream_enrich_sales(
     houses = PROPERTIES.read(spark, source_dir).where(housing.IS_SINGLE_FAMILY)
     houses = housing.with_descriptions(houses, source_dir, ["heatingorsystemdesc"])
     sales = housing.in_study_year(run.arriving(SALES)).drop("loaddate")
-    enriched = _with_properties(sales, houses.select("id", "parcelid", *facts), source_dir)
+    enriched = _with_properties(sales, houses.select("id", "parcelid", *facts), run)
     return run.append(enriched.select("id", *sales.columns, *facts), "enriched")
 
 
@@ -75,12 +74,12 @@ def stream_subgroup_tests(
     run = StreamRun.of(spark, "stream_subgroup_tests", source_dir, output_dir, batch_limit)
     sales = keep_present(run.arriving(SALES), [TARGET]).select(*SALE_KEYS)
     zips = housing.read_properties(spark, source_dir, ["parcelid", "regionidzip"])
-    totals = moments(_with_properties(sales, zips, source_dir), TARGET, ["regionidzip"])
+    totals = moments(_with_properties(sales, zips, run), TARGET, ["regionidzip"])
     return run.replace(totals, "tests", _zip_tests)
 
 
 def _zip_tests(totals: DataFrame) -> DataFrame:
-    totals = snapshot(totals)
+    totals = settle(totals)
     overall = totals.selectExpr("sum(mean * n) / sum(n) as overall_mean")
     zips = keep_present(totals, ["regionidzip"])
     return against_overall_mean(with_group_figures(zips, overall, by=()))

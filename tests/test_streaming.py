@@ -10,7 +10,7 @@ from strataframe.cli import find_jobs, main
 from strataframe.sources.saved import SavedTable
 from strataframe.sources.tables import CUSTOMERS, LISTING_LINES, PROPERTIES, SALES, SOURCE_TABLES
 from strataframe.specifications import job_specifications
-from strataframe.streaming.runner import ForeignTableError
+from strataframe.streaming.runner import ForeignTableError, StreamRun
 from tests import laws
 from tests.comparing import assert_same_table, frame_of, run_sql, saved_tables
 
@@ -58,6 +58,28 @@ def test_no_row_is_lost_or_doubled(interrupted, rough_dir, name, streamed):
     assert_same_table(interrupted(name, streamed), run_sql(job_specifications()[name], rough_dir))
 
 
+def test_only_the_files_of_unfinished_batches_are_pending(spark, rough_dir, tmp_path):
+    sources, name = str(tmp_path / "new [1] 100%"), "stream_latest_sales"
+    folder, parts = Path(SALES.path(sources)), sorted(Path(SALES.path(rough_dir)).iterdir())
+    folder.mkdir(parents=True)
+    run = StreamRun.of(spark, name, sources, str(tmp_path), ONE_FILE_PER_BATCH)
+
+    def pending():
+        scanned = run.pending(SALES).selectExpr("input_file_name()").distinct().collect()
+        return sorted(Path(row[0]).name for row in scanned)
+
+    for part in parts[:2]:
+        shutil.copy(part, folder)
+    os.utime(folder / parts[0].name, (LONG_AGO, LONG_AGO))
+    assert pending() == [part.name for part in parts[:2]]
+    run.append(run.arriving(SALES), "copied")
+    assert pending() == []
+    os.utime(shutil.copy(parts[2], folder), (LONG_AGO, LONG_AGO))
+    assert pending() == [parts[2].name]
+    (tmp_path / name / "progress" / "commits" / "1").unlink()
+    assert pending() == [part.name for part in parts[1:]]
+
+
 def test_the_upserted_table_reads_back_whole(spark, interrupted, tmp_path, capsys):
     returned = interrupted("stream_latest_sales", SALES)
     folder = str(tmp_path / "stream_latest_sales" / "latest_sales")

@@ -19,6 +19,7 @@ from strataframe.session import build_session
 from strataframe.sources.database import Database
 from strataframe.sources.saved import SavedTable
 from strataframe.sources.tables import SOURCE_TABLES
+from strataframe.workspace import scratch_scope
 
 Job = Callable[..., DataFrame]
 
@@ -34,11 +35,11 @@ def find_jobs() -> dict[str, Job]:
 
 
 def run_job(spark: SparkSession, job: Job, source: str, output_dir: str) -> SavedTable:
-    """Run a job and save its main result as `<output_dir>/<job>/result`."""
+    """Run a job, save its main result as `<output_dir>/<job>/result`, and free its scratch."""
     saves_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, source, output_dir) if saves_tables else job(spark, source)
     saved = SavedTable(spark, files.join_path(output_dir, job.__name__, "result"))
-    saved.write(result)
+    with scratch_scope(spark):
+        saved.write(job(spark, source, output_dir) if saves_tables else job(spark, source))
     return saved
 
 

@@ -26,6 +26,9 @@ MOST_INLINE_ROWS = 20_000
 # The usual size of a Parquet row group.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# The property of a thread that names the folder of its innermost `scratch_scope`.
+_SCOPE = "strataframe.scratchScope"
+
 Result = TypeVar("Result")
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -46,15 +49,33 @@ def shared_folder(spark: SparkSession, *names: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under the shared folder, to be removed when the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark, "scratch"))
+    """Make a new shared folder that lasts as long as the `scratch_scope`, or the application."""
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or shared_folder(spark, "scratch")
+    return files.make_temporary_folder(spark, parent)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the snapshots that a block makes when it ends, so that jobs in a row don't pile up.
+
+    Results that are made in the block must be saved in it. It covers the steps of `run_together`
+    and the streams that it starts, but not the work of other threads.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with files.temporary_folder(spark, shared_folder(spark, "scratch")) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 def snapshot(table: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a table once into the shared folder and return a scan of that copy.
 
     The copy outlives any executor, lets later passes read only the columns they need, and has a
-    measured size. It is removed when the application ends.
+    measured size. It is removed when its `scratch_scope` ends, or else with the application.
     """
     return _copy_to(scratch_folder(table.sparkSession), table, compression)
 

@@ -3,6 +3,8 @@ from unittest.mock import Mock
 import pytest
 
 from strataframe import workspace
+from strataframe.cli import run_job
+from strataframe.files import exists
 from tests.comparing import assert_rows
 
 
@@ -37,6 +39,32 @@ def test_snapshots_lie_in_the_shared_folder(spark):
     assert files and all(root in file for file in files)
 
 
+def test_a_scope_removes_its_own_snapshots_and_no_others(spark):
+    def made_file():
+        return workspace.snapshot(spark.range(3, numPartitions=1)).inputFiles()[0]
+
+    before = made_file()
+    with workspace.scratch_scope(spark):
+        with pytest.raises(LookupError), workspace.scratch_scope(spark):
+            inner = made_file()
+            raise LookupError
+        outer = workspace.run_together(spark, {"step": made_file})["step"]
+        assert exists(spark, outer) and not exists(spark, inner)
+    assert exists(spark, before) and exists(spark, made_file()) and not exists(spark, outer)
+
+
+def test_a_job_leaves_its_result_but_no_snapshot(spark, tmp_path):
+    made = []
+
+    def numbers(session, _):
+        table = workspace.snapshot(session.range(3))
+        made.extend(table.inputFiles())
+        return table
+
+    assert_rows(run_job(spark, numbers, "", str(tmp_path)).read(), [(0,), (1,), (2,)])
+    assert made and not any(exists(spark, file) for file in made)
+
+
 @pytest.mark.parametrize("extra_rows", [0, 1])
 def test_figures_are_written_out_once_they_are_many(spark, extra_rows):
     rows = workspace.MOST_INLINE_ROWS + extra_rows

@@ -6,9 +6,10 @@ they keep the nearest that they have met. A list in which every entry reaches th
 saturated, and is enlarged to hold all that do. The passes end when one finds no new link. Recall is
 then audited by brute force, and more trees are added if it falls short.
 
-Two things keep a dense cluster cheap. Enlarged lists that lead to the same hub are introduced in
-one pool rather than list by list. And nodes within half the threshold's angle of their hub form a
-core: they are linked by the triangle inequality, so their pairs are neither compared nor stored.
+Two things keep a dense cluster cheap. Saturated lists that lead to the same hub are enlarged to one
+shared pool, whose inner links are tallied once, inside the tasks, and never become rows. And nodes
+within half the threshold's angle of their hub form its core: they are linked by the triangle
+inequality, so their pairs are not even compared.
 """
 
 from __future__ import annotations
@@ -112,8 +113,9 @@ class _Graph:
     """The state of the descent, all of it in written tables.
 
     `lists` has each node's nearest neighbours. `links` has each pair that reaches the threshold
-    outside a core, which is what saturated lists are enlarged by. An entry is `fresh` if the last
-    step found it. `hubs` has the `hub` and the `core` of the nodes that the first trees linked.
+    and is not inside a pool. An entry is `fresh` if the last step found it. `hubs` has the `hub`,
+    `core` and `pool` of the nodes that the first trees linked, and `tallies` sums up the links
+    inside the pools.
     """
 
     def __init__(self, nodes: DataFrame, threshold: float, width: int, keep: Keep):
@@ -121,7 +123,7 @@ class _Graph:
         self.vectors = nodes.select("node", "vector")
         self.lists = nodes.selectExpr("node", "node other", "0d cosine", "true fresh").limit(0)
         self.links = self.lists.drop("cosine")
-        self.hubs = None
+        self.hubs = self.tallies = None
 
     def seed(self, trees: range) -> None:
         """Take in the neighbours that some trees suggest."""
@@ -135,6 +137,7 @@ class _Graph:
         found = self.keep(ordered.mapInArrow(search, vectors.NEIGHBOURS))
         if self.hubs is None:
             self.hubs = self.keep(self._hubs(found))
+            self.tallies = self.keep(self._tallies())
         self._absorb(found)
 
     def refine(self) -> bool:
@@ -150,8 +153,9 @@ class _Graph:
         return not self.links.where("fresh").isEmpty()
 
     def connections(self) -> DataFrame:
-        """Pairs of nodes that connect everything that the links and the cores do."""
-        return self.links.select("node", "other").union(self.hubs.select("node", "core"))
+        """Pairs of nodes that connect everything that the links, the pools and the cores do."""
+        inside = self.hubs.select("node", "core").union(self.tallies.select("node", "reached"))
+        return self.links.select("node", "other").union(inside)
 
     def degrees(self) -> DataFrame:
         """Per node, the other nodes (`degree`) and the other rows (`n_links`) linked with it."""
@@ -163,6 +167,7 @@ class _Graph:
         sums = (
             weights.selectExpr("node", "0L degree", "copies - 1 n_links")
             .union(in_core.selectExpr("node", "n - 1", "rows - copies"))
+            .union(self.tallies.select("node", "degree", "n_links"))
             .union(outside.selectExpr("node", "1L", "copies"))
             .groupBy("node")
             .agg(F.sum("degree").alias("degree"), F.sum("n_links").alias("n_links"))
@@ -170,11 +175,16 @@ class _Graph:
         return self.nodes.select("node", "key", "id").join(sums, "node")
 
     def _hubs(self, found: DataFrame) -> DataFrame:
-        """A node's hub is the most listed node of its cluster, or a neighbour if that is far."""
+        """A node's hub is the most listed node of its cluster, or a neighbour if that is far.
+
+        The node is in the hub's pool if it is in the core or its list is saturated.
+        """
         close = found.where(F.col("cosine") >= self.threshold).select("node", "other")
         ends = close.selectExpr("stack(2, node, other, 0, other, node, 1) as (node, other, listed)")
         linked = ends.groupBy("node").agg(
-            F.sum("listed").alias("listed"), F.min(F.least("node", "other")).alias("neighbour")
+            F.sum("listed").alias("listed"),
+            F.min(F.least("node", "other")).alias("neighbour"),
+            (F.count_distinct("other") >= self.width).alias("saturated"),
         )
         members = self.keep(with_component(linked, connected_components(close, self.keep)))
         middles = members.groupBy("component").agg(F.max_by("node", "listed").alias("middle"))
@@ -192,18 +202,30 @@ class _Graph:
         closeness, middle = cosine("vector", "centre"), F.col("middle")
         hub = F.when(closeness >= math.cos(2 * angle), middle).otherwise(F.col("neighbour"))
         core = F.when(closeness >= math.cos(angle / 2) + 1e-12, middle).otherwise(F.col("node"))
-        return pairs.select("node", hub.alias("hub"), core.alias("core"))
+        placed = pairs.select("node", hub.alias("hub"), core.alias("core"), "saturated")
+        pool = F.expr("if(saturated or core = hub, hub, null)")
+        return placed.withColumn("pool", pool).drop("saturated")
+
+    def _tallies(self) -> DataFrame:
+        """Compare each pair of a pool once, except those of its core."""
+        pooled = self.hubs.where("pool is not null")
+        members = pooled.selectExpr("pool group", "node", "1 load", "core = pool settled")
+        points = self.nodes.select("node", "vector", "copies")
+        tiles = deal_tiles(members, self.keep).join(points, "node")
+        tally = partial(vectors.tile_tallies, threshold=self.threshold)
+        ordered = tiles.repartition("tile").sortWithinPartitions("tile")
+        return ordered.mapInArrow(tally, vectors.TALLIES)
 
     def _absorb(self, found: DataFrame) -> None:
         entries = _merged(self.lists, found, F.max("cosine").alias("cosine"))
         self.lists = self.keep(_nearest(entries, "node", "other", self.width))
 
-        cores = self.hubs.select("node", "core")
+        pools = self.hubs.select("node", "pool")
         pairs = found.where(F.col("cosine") >= self.threshold)
         across = (
-            pairs.join(cores, "node", "left")
-            .join(cores.toDF("other", "other_core"), "other", "left")
-            .where("coalesce(core != other_core, true)")
+            pairs.join(pools, "node", "left")
+            .join(pools.toDF("other", "other_pool"), "other", "left")
+            .where("coalesce(pool != other_pool, true)")
             .selectExpr("least(node, other) node", "greatest(node, other) other")
         )
         self.links = self.keep(_merged(self.links, across))
@@ -219,14 +241,14 @@ class _Graph:
         return due.selectExpr("xxhash64('list', host) group", "node", "false settled")
 
     def _pools(self) -> DataFrame:
-        """For each hub: its core, and the enlarged lists of the nodes that lead to it."""
+        """For each hub: its pool, and the enlarged lists of the nodes that lead to it."""
         hits = self.lists.where(F.col("cosine") >= self.threshold).groupBy("node").count()
         saturated = hits.where(F.col("count") == self.width)
-        leading = saturated.join(self.hubs, "node", "full").where("count > 0 or core = hub")
+        leading = saturated.join(self.hubs, "node", "full").where("count > 0 or pool = hub")
         hosts = leading.selectExpr("node", "coalesce(hub, node) host")
         listed = _both_ways(self.links).join(hosts, "node").select("other", "host")
         guests = hosts.union(listed).distinct().join(self.hubs, "node", "left")
-        return guests.selectExpr("xxhash64('pool', host) group", "node", "core <=> host settled")
+        return guests.selectExpr("xxhash64('pool', host) group", "node", "pool <=> host settled")
 
 
 def _merged(known: DataFrame, found: DataFrame, *figures: Column) -> DataFrame:

@@ -16,6 +16,7 @@ from strataframe.llm.arrays import offsets_of, ranges, run_offsets
 from strataframe.llm.tasks import whole_groups
 
 NEIGHBOURS = "node long, other long, cosine double"
+TALLIES = "node long, reached long, degree long, n_links long"
 TREE_DEPTH = 62
 LEAF_SIZE = 128
 
@@ -95,6 +96,27 @@ def tile_neighbours(
                 found, held = [], 0
 
 
+def tile_tallies(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """For rows sorted by tile: one row that sums up all of a member's links there.
+
+    `degree` counts the partners that reach the threshold, `n_links` adds up their `copies`, and
+    `reached` is the least node that the tile's links lead to.
+    """
+    for rows in whole_groups(batches, "tile"):
+        units = UnitVectors(rows["vector"])
+        sides, nodes, copies = (rows[name].to_numpy() for name in ("side", "node", "copies"))
+        reached, degrees, n_links = np.zeros((3, len(rows)), np.int64)
+        for start, end in pairwise(run_offsets(rows["tile"].to_numpy()).tolist()):
+            members = np.arange(start, end)
+            matrix, are_partners = units.matrix(members), sides[members, None] == -sides[members]
+            linked = np.triu(are_partners & (matrix @ matrix.T >= threshold), 1)
+            linked = linked | linked.T
+            degrees[members], n_links[members] = linked.sum(axis=1), linked @ copies[members]
+            reached[members] = _least_reached(linked, nodes[members])
+        tallies = {"node": nodes, "reached": reached, "degree": degrees, "n_links": n_links}
+        yield pa.record_batch(tallies).filter(pa.array(degrees > 0))
+
+
 def exact_degrees(
     batches: Iterator[pa.RecordBatch], queries: pa.RecordBatch, threshold: float
 ) -> Iterator[pa.RecordBatch]:
@@ -139,6 +161,14 @@ def _nearest(
     return askers[rows], others[columns], cosines[cells]
 
 
+def _least_reached(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    while True:
+        lower = np.where(linked, nodes, nodes[:, None]).min(axis=1)
+        if np.array_equal(lower, nodes):
+            return nodes
+        nodes = lower
+
+
 def _as_batch(rows: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
     askers, others, cosines = map(np.concatenate, zip(*found))
     nodes = rows["node"].to_numpy()

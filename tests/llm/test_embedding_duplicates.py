@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strataframe.llm.components import connected_components
 from strataframe.llm.embedding_duplicates import embedding_duplicates
 from tests.llm.made_up import CLASHING
 from tests.llm.test_graphs import least_reached
@@ -37,6 +38,21 @@ def test_lone_pairs_chains_copies_and_dense_clusters_are_found(table, monkeypatc
     assert search(table, vectors, labels) == (all_pairs(vectors, labels), 1.0)
 
 
+def test_the_pairs_of_a_dense_cluster_without_a_core_never_become_rows(table, monkeypatch):
+    normal, edges = np.random.default_rng(4).standard_normal, []
+
+    def counting(links, keep):
+        edges.append(links.count())
+        return connected_components(links, keep)
+
+    monkeypatch.setattr("strataframe.llm.embedding_duplicates.connected_components", counting)
+    vectors, labels = 1 + 0.135 * normal((900, 64)), np.zeros(930, int)
+    vectors = np.vstack([vectors, vectors[:30]])
+    found, _ = search(table, vectors, labels)
+    assert found == all_pairs(vectors, labels)
+    assert edges[-1] < 10_000 and sum(row.n_links for row in found) > 400_000
+
+
 def test_the_descent_completes_poor_seeds_and_the_audit_measures_it(table, monkeypatch):
     monkeypatch.setattr("strataframe.llm.vectors.LEAF_SIZE", 8)
     vectors, labels = np.random.default_rng(2).standard_normal((1200, 3)), np.zeros(1200, int)

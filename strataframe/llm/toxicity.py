@@ -33,7 +33,10 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, LONGEST_WORD)
 MOST_VOTES = 3
 
 # So many misspelt insults are added as toxic sentences of their own (virtual support vectors).
-MISSPELLINGS = 2000
+MISSPELLINGS = 3000
+
+# A shorter word that lacks a letter is too often another word.
+FEWEST_LETTERS_FOR_GAP = 5
 
 # The machine is solved on a working set, which takes in so many of the worst sentences at a time.
 SENTENCES_PER_PASS = 1500
@@ -101,7 +104,8 @@ class ToxicityClassifier:
     def score(self, documents: DataFrame, threshold: float = 0.3, text: str = "text") -> DataFrame:
         """Add `score` (0 to 1) and `predicted` (1 from `threshold` up) for every whole text.
 
-        A text that is null or has no letter scores 0. Equal texts score the same.
+        A text that is null or has no letter scores 0. Equal texts score the same. An insult with
+        one letter inserted or missing is mostly caught; one with two inserted letters often isn't.
         """
         function = partial(self.probabilities, cache=WordCache(self._word_margins))
         score = per_text(documents.sparkSession, function, text, "double", 4 << 20)
@@ -171,18 +175,16 @@ def _top(values: np.ndarray, count: int) -> np.ndarray:
 def _with_misspellings(
     sentences: Sentences, signs: np.ndarray, strengths: np.ndarray
 ) -> tuple[Sentences, np.ndarray]:
-    """Add toxic one-word sentences: cues that no clean text has, with one letter inserted."""
+    """Add toxic one-word sentences: cues that no clean text has, misspelt."""
     words, sign = sentences.vocabulary, signs[sentences.owners]
     toxic_uses, clean_uses = (np.bincount(sentences.codes, sign == s, len(words)) for s in (1, -1))
     # Rare cues are mostly inflections of a stem, which vary enough as they are.
     weights = toxic_uses**3 * (strengths >= 1) * (clean_uses == 0)
     if not weights.any():
         return sentences, signs
-    random, misspelt = np.random.default_rng(0), []
+    random = np.random.default_rng(0)
     chosen = random.choice(len(words), MISSPELLINGS, p=weights / weights.sum())
-    for word in words.take(chosen).to_pylist():
-        place = random.integers(len(word) + 1)
-        misspelt.append(word[:place] + random.choice(list(ascii_lowercase)) + word[place:])
+    misspelt = [_misspelt(word, random) for word in words.take(chosen).to_pylist()]
     added = np.arange(MISSPELLINGS)
     widened = Sentences(
         pa.concat_arrays([words, pa.array(misspelt, words.type)]),
@@ -193,6 +195,17 @@ def _with_misspellings(
     return widened, np.append(signs, np.ones_like(added))
 
 
+def _misspelt(word: str, random: np.random.Generator) -> str:
+    """The word with an inner letter left out, or with one or two letters inserted."""
+    letters, insertions = list(word), random.integers(3)
+    if not insertions and len(word) >= FEWEST_LETTERS_FOR_GAP:
+        del letters[random.integers(1, len(word) - 1)]
+    else:
+        for letter in random.choice(list(ascii_lowercase), max(insertions, 1)):
+            letters.insert(random.integers(len(letters) + 1), letter)
+    return "".join(letters)
+
+
 def _train(
     sentences: Sentences, signs: np.ndarray, kernel: LandmarkKernel, cost: float
 ) -> tuple[np.ndarray, float, np.ndarray]:

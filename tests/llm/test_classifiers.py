@@ -193,3 +193,19 @@ def test_disguised_insults_are_caught_at_the_end_of_long_texts(toxicity, corpus,
     clean = prose(draw, 20_000)
     found = scores(toxicity[0], corpus([clean, *(f"{clean} ta {word}" for word in disguised)]))
     assert found[0] < 0.3 <= min(found[1:])
+
+
+def share_caught(classifier, draw, disguise):
+    """Try a corrupted spelling, made up for the test, at every inner letter of every insult."""
+    cuts = [(word[:at], word[at:]) for word in INSULTS for at in range(1, len(word) - 1)]
+    texts = pa.array([f"{prose(draw, 8)} {head}{disguise(tail)}" for head, tail in cuts])
+    return (classifier.probabilities(texts).to_numpy() >= 0.3).mean()
+
+
+def test_insults_with_a_gap_are_caught(toxicity, draw):
+    assert share_caught(toxicity[0], draw, lambda tail: f"*{tail[1:]}") >= 0.9
+
+
+@pytest.mark.xfail(strict=True, reason="Short words keep too few of their subsequences")
+def test_insults_with_two_inserted_letters_are_caught(toxicity, draw):
+    assert share_caught(toxicity[0], draw, lambda tail: f"x{tail[0]}q{tail[1:]}") >= 0.9

@@ -17,7 +17,7 @@ from strataframe.llm.near_duplicates import near_duplicates
 from strataframe.llm.packing import pack_sequences
 from strataframe.llm.quality_classifier import QualityClassifier
 from strataframe.llm.training import in_fold
-from strataframe.workspace import passing_snapshots, snapshot
+from strataframe.workspace import passing_snapshots, scratch_scope, snapshot
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,5 +69,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, last = [stage for _, stage in STAGES]
     with passing_snapshots(spark) as keep:
         for stage in earlier:
-            docs = keep(stage(spark, docs, sf_dir))
+            with scratch_scope(spark):
+                docs = keep(stage(spark, docs, sf_dir))
         return snapshot(last(spark, docs, sf_dir))

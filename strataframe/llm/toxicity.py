@@ -2,15 +2,15 @@
 
 The kernel of two sentences is the sum of the subsequence kernel over their pairs of words. It is
 approximated through landmark words (Nyström), so a sentence's margin is a sum of one number per
-word, and a worker computes that number once per distinct word. A document is as toxic as its worst
-sentence, however long the rest of it is.
+word, and a worker computes that number once per distinct word. The kernel is jittered: a disguised
+insult takes the row of its landmark. A document is as toxic as its worst sentence, however long the
+rest of it is.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strataframe.llm.arrays import distinct_pairs, logistic, offsets_of, ranges
+from strataframe.llm.jitter import Jitter
 from strataframe.llm.sentences import LONGEST_WORD, Sentences, sentences_of
 from strataframe.llm.string_kernel import LandmarkKernel
 from strataframe.llm.svm import fit_sigmoid, fit_svm
@@ -32,12 +33,6 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, LONGEST_WORD)
 # A text vouches for a stem at most so many times.
 MOST_VOTES = 3
 
-# So many misspelt insults are added as toxic sentences of their own (virtual support vectors).
-MISSPELLINGS = 3000
-
-# A shorter word that lacks a letter is too often another word.
-FEWEST_LETTERS_FOR_GAP = 5
-
 # The machine is solved on a working set, which takes in so many of the worst sentences at a time.
 SENTENCES_PER_PASS = 1500
 MOST_PASSES = 6
@@ -48,6 +43,7 @@ class ToxicityClassifier:
     """Landmark words with their coefficients, and the calibration of a document's worst margin."""
 
     kernel: LandmarkKernel
+    jitter: Jitter
     coefficients: np.ndarray
     bias: float
     slope: float
@@ -87,7 +83,8 @@ class ToxicityClassifier:
         sentences = sentences_of(sample["text"].combine_chunks())
         in_toxic = toxic[sentences.texts]
         if in_toxic.all() or not in_toxic.any():
-            return cls(LandmarkKernel(sentences.vocabulary[:0]), np.zeros(0), 0.0, 0.0, -np.inf)
+            none = sentences.vocabulary[:0]
+            return cls(LandmarkKernel(none), Jitter(none, none), np.zeros(0), 0.0, 0.0, -np.inf)
 
         strengths = _cue_strengths(sentences, toxic)
         cues = _greatest(sentences.owners, strengths[sentences.codes], len(in_toxic))
@@ -95,17 +92,18 @@ class ToxicityClassifier:
         signs = np.where(in_toxic, cues >= enough[sentences.texts], -1)
 
         kernel = _choose_landmarks(sentences, signs, strengths, landmarks)
-        widened = _with_misspellings(sentences, signs, strengths)
-        coefficients, bias, margins = _train(*widened, kernel, cost)
-        worst = _greatest(sentences.texts, margins[: len(signs)].clip(max=1), len(toxic))
+        coefficients, bias, margins = _train(sentences, signs, kernel, cost)
+        worst = _greatest(sentences.texts, margins.clip(max=1), len(toxic))
         read = np.isfinite(worst)
-        return cls(kernel, coefficients, bias, *fit_sigmoid(worst[read], toxic[read]))
+        jitter = _fit_jitter(sentences, signs, strengths, kernel)
+        return cls(kernel, jitter, coefficients, bias, *fit_sigmoid(worst[read], toxic[read]))
 
     def score(self, documents: DataFrame, threshold: float = 0.3, text: str = "text") -> DataFrame:
         """Add `score` (0 to 1) and `predicted` (1 from `threshold` up) for every whole text.
 
-        A text that is null or has no letter scores 0. Equal texts score the same. An insult with
-        one letter inserted or missing is mostly caught; one with two inserted letters often isn't.
+        A text that is null or has no letter scores 0. Equal texts score the same. A distinctive
+        insult scores the same with up to two letters inserted or, if it has five or more, with an
+        inner one missing.
         """
         function = partial(self.probabilities, cache=WordCache(self._word_margins))
         score = per_text(documents.sparkSession, function, text, "double", 4 << 20)
@@ -121,7 +119,8 @@ class ToxicityClassifier:
         return pa.array(_greatest(sentences.texts[read], chances[read], len(texts)).clip(min=0))
 
     def _word_margins(self, words: pa.Array) -> pa.Array:
-        return pa.array(self.kernel.weighted_sums(words, self.coefficients))
+        plain = self.jitter.restored(words)
+        return pa.array(self.kernel.weighted_sums(plain, self.coefficients))
 
 
 def _greatest(owners: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -156,8 +155,7 @@ def _choose_landmarks(
     sentences: Sentences, signs: np.ndarray, strengths: np.ndarray, count: int
 ) -> LandmarkKernel:
     """The strongest cues of toxic sentences, and the clean words most easily taken for them."""
-    words, sign = sentences.vocabulary, signs[sentences.owners]
-    toxic_uses, clean_uses = (np.bincount(sentences.codes, sign == s, len(words)) for s in (1, -1))
+    words, (toxic_uses, clean_uses) = sentences.vocabulary, _uses(sentences, signs)
     merit = (strengths + 1e-3) * toxic_uses / (toxic_uses + clean_uses + 1)
     cues = _top(merit, count * 2 // 3)
     likeness = LandmarkKernel(words.take(cues)).weighted_sums(words, merit[cues])
@@ -172,38 +170,21 @@ def _top(values: np.ndarray, count: int) -> np.ndarray:
     return positive[np.argsort(-values[positive], kind="stable")[:count]]
 
 
-def _with_misspellings(
-    sentences: Sentences, signs: np.ndarray, strengths: np.ndarray
-) -> tuple[Sentences, np.ndarray]:
-    """Add toxic one-word sentences: cues that no clean text has, misspelt."""
-    words, sign = sentences.vocabulary, signs[sentences.owners]
-    toxic_uses, clean_uses = (np.bincount(sentences.codes, sign == s, len(words)) for s in (1, -1))
-    # Rare cues are mostly inflections of a stem, which vary enough as they are.
-    weights = toxic_uses**3 * (strengths >= 1) * (clean_uses == 0)
-    if not weights.any():
-        return sentences, signs
-    random = np.random.default_rng(0)
-    chosen = random.choice(len(words), MISSPELLINGS, p=weights / weights.sum())
-    misspelt = [_misspelt(word, random) for word in words.take(chosen).to_pylist()]
-    added = np.arange(MISSPELLINGS)
-    widened = Sentences(
-        pa.concat_arrays([words, pa.array(misspelt, words.type)]),
-        np.append(sentences.owners, len(signs) + added),
-        np.append(sentences.codes, len(words) + added),
-        np.append(sentences.texts, np.full(MISSPELLINGS, -1)),
-    )
-    return widened, np.append(signs, np.ones_like(added))
-
-
-def _misspelt(word: str, random: np.random.Generator) -> str:
-    """The word with an inner letter left out, or with one or two letters inserted."""
-    letters, insertions = list(word), random.integers(3)
-    if not insertions and len(word) >= FEWEST_LETTERS_FOR_GAP:
-        del letters[random.integers(1, len(word) - 1)]
-    else:
-        for letter in random.choice(list(ascii_lowercase), max(insertions, 1)):
-            letters.insert(random.integers(len(letters) + 1), letter)
-    return "".join(letters)
+def _fit_jitter(
+    sentences: Sentences, signs: np.ndarray, strengths: np.ndarray, kernel: LandmarkKernel
+) -> Jitter:
+    """Look for disguises of the landmarks that are significant cues and in no clean text."""
+    words, (toxic_uses, clean_uses) = sentences.vocabulary, _uses(sentences, signs)
+    is_landmark = pc.is_in(words, kernel.landmarks).to_numpy(zero_copy_only=False)
+    insults = np.flatnonzero(is_landmark & (strengths >= 1) & (clean_uses == 0) & (toxic_uses > 0))
+    harmless = words.take(np.flatnonzero(clean_uses))
+    return Jitter.fit(words.take(insults), toxic_uses[insults], harmless)
+
+
+def _uses(sentences: Sentences, signs: np.ndarray) -> list[np.ndarray]:
+    """For each word, the number of toxic sentences that have it, and that of clean ones."""
+    sign = signs[sentences.owners]
+    return [np.bincount(sentences.codes, sign == s, len(sentences.vocabulary)) for s in (1, -1)]
 
 
 def _train(

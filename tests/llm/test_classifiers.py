@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strataframe.llm import ftrl, string_kernel
 from strataframe.llm.additive_model import AdditiveModel
+from strataframe.llm.jitter import Jitter, sources_of
 from strataframe.llm.language import LanguageIdentifier
 from strataframe.llm.quality_classifier import FEATURES, QualityClassifier, text_features
 from strataframe.llm.svm import fit_svm
@@ -158,6 +159,32 @@ def test_the_kernel_and_its_nystrom_map_match_enumerated_subsequences():
     assert mapped @ mapped.T == pytest.approx(expected, abs=1e-5)
 
 
+def test_jittering_matches_enumerated_insertions_and_gaps(draw):
+    def disguises(word, landmark):
+        size = len(landmark)
+        inside = len(word) <= size + 2 and tuple(landmark) in combinations(word, size)
+        gapped = word in (landmark[:at] + landmark[at + 1 :] for at in range(1, size - 1))
+        return (inside and size >= 4) or (gapped and size >= 5)
+
+    landmarks = ["aßc", "aßca", "ccaßß", "ßaaccaß"]
+    words = ["".join(draw.choices("aßc", k=draw.randint(0, 11))) for _ in range(9000)] + landmarks
+    sources = sources_of(pa.array(words), pa.array(landmarks))
+    assert 100 < (sources >= 0).sum() and list(sources[-4:]) == [-1, 1, 2, 3]
+    for word, source in zip(words, sources):
+        assert source in ([at for at, own in enumerate(landmarks) if disguises(word, own)] or [-1])
+
+
+def test_jittering_spares_harmless_words_and_landmarks_that_many_resemble():
+    harmless = pa.array(["flood", "footle", "formol"])
+    jitter = Jitter.fit(pa.array(["fool", "dunce"]), np.array([60, 60]), harmless)
+    assert jitter.landmarks.to_pylist() == ["dunce"]
+    jitter = Jitter.fit(pa.array(["fool", "dunce"]), np.array([600, 60]), harmless)
+    # Deliberately corrupted spellings, made up for the test.
+    restored = jitter.restored(pa.array(["footle", "foxoql", "dnce", "flood", ""]))
+    assert restored.to_pylist() == ["footle", "fool", "dunce", "flood", ""]
+    assert jitter.restored(harmless[:0]).to_pylist() == []
+
+
 def test_the_machine_ends_where_its_gradient_vanishes():
     rows = np.random.default_rng(0).standard_normal((300, 6))
     signs = np.sign(rows[:, 0] - rows[:, 1] ** 2 + 0.5)
@@ -206,6 +233,5 @@ def test_insults_with_a_gap_are_caught(toxicity, draw):
     assert share_caught(toxicity[0], draw, lambda tail: f"*{tail[1:]}") >= 0.9
 
 
-@pytest.mark.xfail(strict=True, reason="Short words keep too few of their subsequences")
 def test_insults_with_two_inserted_letters_are_caught(toxicity, draw):
     assert share_caught(toxicity[0], draw, lambda tail: f"x{tail[0]}q{tail[1:]}") >= 0.9
